@@ -1,0 +1,4 @@
+"""Reference SQL (DuckDB dialect) stating what some reports return, used to
+test the Spark reports; tables are views named after the stored tables."""
+
+ORACLE_SQL: dict[str, str] = {}
