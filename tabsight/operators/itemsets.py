@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabsight.session import materialize
+
 
 def frequent_itemsets(transactions: DataFrame, items: str = "items",
                       min_support: float = 0.1) -> DataFrame:
@@ -136,10 +138,8 @@ def frequent_items(elements: DataFrame, item: str = "item",
     summaries = (elements.select(F.col(item).alias("item"))
                  .where(F.col("item").isNotNull())
                  .mapInPandas(_misra_gries_partition(k), "item string, count bigint"))
-    from tabsight.session import checkpoint_root
-    checkpoint_root(elements.sparkSession)
-    totals = (summaries.groupBy("item").agg(F.sum("count").alias("count_est"))
-              .checkpoint(eager=True))
+    totals = materialize(summaries.groupBy("item").agg(F.sum("count").alias("count_est")),
+                         "item-summaries")
     n = totals.where(F.col("item").isNull()).agg(F.sum("count_est")).first()[0] or 0
     floor = (report_fraction - error_fraction) * n
     return (totals.where(F.col("item").isNotNull()

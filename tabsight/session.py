@@ -69,3 +69,13 @@ def output_dir(spark: SparkSession, name: str) -> str:
     if base:
         return f"{base.rstrip('/')}/{name}"
     return work_dir(spark, name)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table in a new folder under the
+    checkpoint root and return it read back: later branches read the table
+    instead of recomputing the lineage, and lost executors cost nothing."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -23,10 +23,12 @@ quotes elsewhere are plain characters.  Empty fields become NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsight.functions.scan import running_last, running_sum
+from tabsight.session import materialize
+
 
 SEPARATORS = {"csv": ",", "txt": "\t"}
 LINES_PER_CHUNK = 4096
@@ -60,9 +62,11 @@ def closed_from_inside(sep: str) -> str:
 
 
 def split_fields(text: Column, sep: str) -> Column:
-    """Split one record's text into its raw fields (quotes still on)."""
+    """Split one record's text into its raw fields (quotes still on).
+    Text without any double quote takes a plain split."""
     pattern = f"({_field(sep, True)}){_esc(sep)}"
-    return F.regexp_extract_all(F.concat(text, F.lit(sep)), F.lit(pattern), 1)
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(sep)), F.lit(pattern), 1)
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, _esc(sep), -1))
 
 
 def unquote(raw: Column) -> Column:
@@ -85,27 +89,35 @@ def fields_by_type(text: Column, ftype: Column) -> Column:
     return expr
 
 
+def clean_text(line_no: Column, line: Column) -> Column:
+    """One trailing CR removed; a byte-order mark at the start of line 1
+    removed."""
+    text = F.regexp_replace(line, "\r\\z", "")
+    return F.when(line_no == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Lines once per (upload_id, line_no), one trailing CR removed and a
-    byte-order mark at the start of line 1 removed."""
+    """Lines once per (upload_id, line_no), cleaned with :func:`clean_text`."""
     once = lines.dropDuplicates(["upload_id", "line_no"])
-    text = F.regexp_replace(F.col("line"), "\r\\z", "")
-    text = F.when(F.col("line_no") == 1,
-                  F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
-    return once.select("upload_id", "line_no", text.alias("line"))
+    return once.select("upload_id", "line_no",
+                       clean_text(F.col("line_no"), F.col("line")).alias("line"))
 
 
 def delimited_lines(intake: DataFrame, lines: DataFrame,
                     types: tuple[str, ...] = ("csv", "txt")) -> DataFrame:
-    """Clean lines of the uploads whose file type is one of ``types``."""
-    uploads = intake.where(F.col("file_type").isin(*types)).select(
-        "upload_id", "file_type")
-    return clean_lines(lines).join(uploads, "upload_id")
+    """Cleaned lines of the uploads whose file type is one of ``types``,
+    with ``file_type``; repeated lines are still present (they are dropped
+    where the lines are partitioned anyway)."""
+    uploads = (intake.where(F.col("file_type").isin(*types))
+               .select("upload_id", "file_type").distinct())
+    return lines.join(uploads, "upload_id").select(
+        "upload_id", "file_type", "line_no",
+        clean_text(F.col("line_no"), F.col("line")).alias("line"))
 
 
 def headers(dlines: DataFrame) -> DataFrame:
     """One row per delimited upload with a line 1: its header fields."""
-    head = dlines.where(F.col("line_no") == 1)
+    head = dlines.where(F.col("line_no") == 1).dropDuplicates(["upload_id"])
     raw = fields_by_type(F.col("line"), F.col("file_type"))
     return head.select("upload_id", "file_type",
                        F.transform(raw, lambda x: F.coalesce(unquote(x), F.lit("")))
@@ -115,63 +127,137 @@ def headers(dlines: DataFrame) -> DataFrame:
 def normalise_headers(heads: DataFrame) -> DataFrame:
     """Column names a header gives: '_c<pos>' for an empty name, '<name><pos>'
     for a name repeated in the header (ignoring case), else the name."""
-    fields = heads.select("upload_id", F.posexplode("header").alias("position", "raw_name"))
-    lowered = heads.select("upload_id", F.transform(
-        "header", lambda x: F.lower(x)).alias("__lower"))
-    joined = fields.join(lowered, "upload_id")
+    lowered = F.transform("header", lambda x: F.lower(x))
+    fields = heads.select("upload_id", lowered.alias("__lower"),
+                          F.posexplode("header").alias("position", "raw_name"))
     repeats = F.size(F.filter("__lower", lambda x: x == F.lower(F.col("raw_name"))))
     name = (F.when(F.col("raw_name") == "", F.concat(F.lit("_c"), F.col("position")))
             .when(repeats > 1, F.concat(F.col("raw_name"), F.col("position")))
             .otherwise(F.col("raw_name")))
-    return joined.select("upload_id", F.col("position").cast("int").alias("position"),
+    return fields.select("upload_id", F.col("position").cast("int").alias("position"),
                          "raw_name", name.alias("column_name"))
 
 
-def _line_states(body: DataFrame) -> DataFrame:
-    """Add ``state``: 1 when the line starts inside a quoted field."""
+def _exit_states(file_type: Column, line: Column) -> tuple[Column, Column]:
+    """Quote state after the line (1 = inside a quoted field) when it is
+    entered outside (first) or inside (second) a quoted field."""
     out_ok = F.lit(False)
     in_ok = F.lit(False)
     for kind, sep in SEPARATORS.items():
-        is_kind = F.col("file_type") == kind
-        out_ok = F.when(is_kind, F.col("line").rlike(closed_from_outside(sep))).otherwise(out_ok)
-        in_ok = F.when(is_kind, F.col("line").rlike(closed_from_inside(sep))).otherwise(in_ok)
-    # Exit state for each entry state (0 = outside quotes, 1 = inside).
-    e0 = F.when(out_ok, 0).otherwise(1)
-    e1 = F.when(in_ok, 0).otherwise(1)
-    rows = (body.withColumn("__e0", e0).withColumn("__e1", e1)
-            .withColumn("__chunk", (F.col("line_no") / LINES_PER_CHUNK).cast("long")))
-    is_swap = ((F.col("__e0") == 1) & (F.col("__e1") == 0)).cast("long")
-    is_const = F.col("__e0") == F.col("__e1")
-    keys, order = ["upload_id"], ["line_no"]
-    rows = running_sum(rows, keys, "__chunk", order, is_swap, "__swaps", inclusive=False)
-    rows = running_last(rows, keys, "__chunk", order,
-                        F.when(is_const, F.struct(F.col("__e0").alias("v"),
-                                                  F.col("__swaps").alias("s"))),
-                        "__const", inclusive=False)
-    base = F.coalesce(F.col("__const.v"), F.lit(0))
-    since = F.col("__swaps") - F.coalesce(F.col("__const.s"), F.lit(0))
-    state = ((base + since) % 2).cast("int")
-    return rows.withColumn("state", state).drop("__e0", "__e1", "__swaps", "__const")
+        is_kind = file_type == kind
+        out_ok = F.when(is_kind, line.rlike(closed_from_outside(sep))).otherwise(out_ok)
+        in_ok = F.when(is_kind, line.rlike(closed_from_inside(sep))).otherwise(in_ok)
+    # Without a double quote a line is closed when entered outside and stays
+    # open when entered inside; only lines with quotes need the patterns.
+    plain = ~line.contains('"')
+    return (F.when(plain | out_ok, 0).otherwise(1),
+            F.when(plain, 1).when(in_ok, 0).otherwise(1))
+
+
+# Fold over a chunk's lines, run for both entry states at once: the state
+# after each line and the number of record-start lines seen so far.
+_CHUNK_FOLD = """aggregate(array_sort(__steps),
+  named_struct('s0', 0, 's1', 1, 'n0', 0L, 'n1', 0L),
+  (acc, x) -> named_struct(
+    's0', IF(acc.s0 = 0, x.e0, x.e1),
+    's1', IF(acc.s1 = 0, x.e0, x.e1),
+    'n0', acc.n0 + IF(acc.s0 = 0 AND NOT x.empty, 1L, 0L),
+    'n1', acc.n1 + IF(acc.s1 = 0 AND NOT x.empty, 1L, 0L)))"""
+
+
+def _chunk_carries(steps: DataFrame) -> DataFrame:
+    """Per (upload_id, __chunk): the quote state entering the chunk
+    (``__entry``), entering the next chunk (``__next``) and the number of
+    records started before it (``__offset``).
+
+    Each chunk's effect is folded over its (bounded) lines; the chunks of an
+    upload are then scanned in order - one small row per chunk."""
+    summary = (steps.groupBy("upload_id", "__chunk")
+               .agg(F.collect_list(F.struct("line_no", "e0", "e1", "empty"))
+                    .alias("__steps"))
+               .select("upload_id", "__chunk", F.expr(_CHUNK_FOLD).alias("f")))
+    w = (Window.partitionBy("upload_id").orderBy("__chunk")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    # A chunk maps the entry state to an exit state: constant, identity or
+    # swap.  The entry state of a chunk is the value of the last constant
+    # chunk before it, flipped once per swap chunk since then.
+    const = F.col("f.s0") == F.col("f.s1")
+    swap = (F.col("f.s0") == 1) & (F.col("f.s1") == 0)
+    w_all = Window.partitionBy("upload_id").orderBy("__chunk")
+    cur = (summary
+           .withColumn("__swaps", F.coalesce(F.sum(swap.cast("int")).over(w), F.lit(0)))
+           .withColumn("__swaps_in", F.col("__swaps") + swap.cast("int"))
+           .withColumn("__const", F.last(F.when(const, F.struct(
+               F.col("f.s0").alias("v"), F.col("__swaps_in").alias("s"))),
+               ignorenulls=True).over(w)))
+    entry = ((F.coalesce(F.col("__const.v"), F.lit(0))
+              + F.col("__swaps") - F.coalesce(F.col("__const.s"), F.lit(0))) % 2)
+    cur = cur.withColumn("__entry", entry.cast("int"))
+    started = F.when(F.col("__entry") == 0, F.col("f.n0")).otherwise(F.col("f.n1"))
+    exit_state = F.when(F.col("__entry") == 0, F.col("f.s0")).otherwise(F.col("f.s1"))
+    return (cur.withColumn("__offset", F.coalesce(F.sum(started).over(w), F.lit(0)))
+            .withColumn("__next", F.coalesce(
+                F.lead("__entry").over(w_all), exit_state))
+            .select("upload_id", "__chunk", "__entry", "__next", "__offset"))
 
 
 def records(dlines: DataFrame) -> DataFrame:
-    """One row per record of every delimited upload that has a header:
+    """One row per record after the header line of every delimited upload:
     ``upload_id, file_type, record_no`` (from 1 in file order), ``raw`` (the
     record's lines joined with newlines) and ``raw_fields`` (split, quotes
-    still on).  Lines that are empty outside quotes are skipped."""
-    has_header = dlines.where(F.col("line_no") == 1).select("upload_id")
-    body = dlines.where(F.col("line_no") > 1).join(has_header, "upload_id", "left_semi")
-    states = _line_states(body)
-    starts = ((F.col("state") == 0) & (F.col("line") != "")).cast("long")
-    numbered = running_sum(states, ["upload_id"], "__chunk", ["line_no"],
-                           starts, "record_no", inclusive=True)
-    kept = numbered.where(~((F.col("state") == 0) & (F.col("line") == ""))
-                          & (F.col("record_no") > 0))
-    grouped = (kept.groupBy("upload_id", "file_type", "record_no")
-               .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__ls")))
-    raw = F.array_join(F.transform("__ls", lambda x: x["line"]), "\n")
-    return grouped.select("upload_id", "file_type", "record_no", raw.alias("raw")) \
-        .withColumn("raw_fields", fields_by_type(F.col("raw"), F.col("file_type")))
+    still on).  Lines that are empty outside quotes are skipped.
+
+    The lines are shuffled once, by (upload_id, line chunk); repeated lines
+    are dropped and every line's quote state and record number are found
+    within its chunk from small per-chunk carries.  Only the lines of
+    multi-line records are shuffled again to be joined."""
+    body = (dlines.where(F.col("line_no") > 1)
+            .withColumn("__chunk", (F.col("line_no") / LINES_PER_CHUNK).cast("long"))
+            .repartition("upload_id", "__chunk")
+            .dropDuplicates(["upload_id", "__chunk", "line_no"]))
+    e0, e1 = _exit_states(F.col("file_type"), F.col("line"))
+    steps = body.select("upload_id", "__chunk", "line_no", "file_type", "line",
+                        e0.alias("e0"), e1.alias("e1"),
+                        (F.col("line") == "").alias("empty"))
+    # The steps feed both the chunk carries and the per-line scan; they are
+    # kept for the one job that writes the line table, then released.
+    steps = steps.persist(StorageLevel.MEMORY_AND_DISK)
+    carries = _chunk_carries(steps)
+    w = Window.partitionBy("upload_id", "__chunk").orderBy("line_no")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    const = F.col("e0") == F.col("e1")
+    swap = ((F.col("e0") == 1) & (F.col("e1") == 0)).cast("int")
+    lines = (steps.join(carries, ["upload_id", "__chunk"])
+             .withColumn("__swaps", F.coalesce(F.sum(swap).over(before), F.lit(0)))
+             .withColumn("__const", F.last(F.when(const, F.struct(
+                 F.col("e0").alias("v"), F.col("__swaps").alias("s"))),
+                 ignorenulls=True).over(before)))
+    base = F.when(F.col("__const").isNull(), F.col("__entry")).otherwise(F.col("__const.v"))
+    since = F.col("__swaps") - F.coalesce(F.col("__const.s"), F.lit(0))
+    lines = lines.withColumn("state", ((base + since) % 2).cast("int"))
+    start = (F.col("state") == 0) & ~F.col("empty")
+    lines = (lines.withColumn("record_no", F.col("__offset")
+                              + F.sum(start.cast("long")).over(upto))
+             .withColumn("__next_state", F.coalesce(F.lead("state").over(w),
+                                                    F.col("__next")))
+             .where(start | (F.col("state") == 1))
+             .select("upload_id", "file_type", "record_no", "line_no", "line",
+                     "state", "empty", "__next_state"))
+    # The line table feeds two branches; writing it once to the checkpoint
+    # folder keeps the scan and shuffle from running twice and cuts lineage.
+    lines = materialize(lines, "line-states")
+    steps.unpersist()
+    single = lines.where(start & (F.col("__next_state") == 0)).select(
+        "upload_id", "file_type", "record_no", F.col("line").alias("raw"))
+    multi = (lines.where(~(start & (F.col("__next_state") == 0)))
+             .groupBy("upload_id", "file_type", "record_no")
+             .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__ls"))
+             .select("upload_id", "file_type", "record_no",
+                     F.array_join(F.transform("__ls", lambda x: x["line"]), "\n")
+                     .alias("raw")))
+    return (single.unionByName(multi)
+            .withColumn("raw_fields", fields_by_type(F.col("raw"), F.col("file_type"))))
 
 
 def aligned_records(recs: DataFrame, heads: DataFrame) -> DataFrame:
