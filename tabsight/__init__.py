@@ -14,3 +14,17 @@ on the caller's SparkSession:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so the pandas UDFs it
+    defines run on executors where the package is not installed."""
+    import sys
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
