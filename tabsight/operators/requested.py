@@ -247,3 +247,78 @@ def kmeans_results(runs: DataFrame, cells: DataFrame, complete: DataFrame,
                    .alias("centres")))
     return per_run.select("run_id", "n_rows",
                           F.to_json(F.struct("centres", "cost")).alias("result"))
+
+
+def tree_results(runs: DataFrame, cells: DataFrame, complete: DataFrame,
+                 bins: int = 32, sample: int = 15) -> DataFrame:
+    """Per Decision Tree run: a regression tree (variance impurity, up to
+    ``bins`` quantile thresholds per feature, depth ``max_depth``) grown on
+    the training side of a keyed 80/20 split of the complete rows, for all
+    runs at once, level by level; the held-out rows are scored and a sample
+    of ``sample`` predictions (in record order) is returned."""
+    from tabsight.functions.columns import md5_bucket
+    depth = runs.select("run_id", F.coalesce(
+        F.get_json_object("params", "$.max_depth").try_cast("int"), F.lit(3)).alias("depth")) \
+        if "params" in runs.columns else runs.select("run_id", F.lit(3).alias("depth"))
+    rows = _numeric_rows(runs, cells, complete, with_target=True)
+    rows = (rows.withColumn("train", md5_bucket(F.col("record_no")) < 80)
+            .withColumn("node", F.lit(1)).join(depth, "run_id"))
+    rows = materialize(rows, "tree-rows")
+    probs = [i / bins for i in range(1, bins)]
+    thresholds = (rows.where("train").select("run_id", F.posexplode("x").alias("j", "v"))
+                  .groupBy("run_id", "j")
+                  .agg(F.array_distinct(F.percentile_approx("v", probs, 10000)).alias("thr")))
+    thresholds = materialize(thresholds, "tree-thresholds")
+    max_depth = depth.agg(F.max("depth")).first()[0] or 0
+    for level in range(max_depth):
+        active = rows.where(F.col("train") & (F.col("depth") > level)
+                            & (F.col("node") >= 2 ** level))
+        binned = (active.select("run_id", "node", "y", F.posexplode("x").alias("j", "v"))
+                  .join(thresholds, ["run_id", "j"])
+                  .withColumn("b", F.size(F.filter("thr", lambda t: t < F.col("v")))))
+        hist = binned.groupBy("run_id", "node", "j", "b").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"),
+            F.sum(F.col("y") * F.col("y")).alias("q"))
+        w_cum = (Window.partitionBy("run_id", "node", "j").orderBy("b")
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        w_all = Window.partitionBy("run_id", "node", "j")
+        cum = hist.select(
+            "run_id", "node", "j", "b",
+            F.sum("n").over(w_cum).alias("ln"), F.sum("s").over(w_cum).alias("ls"),
+            F.sum("q").over(w_cum).alias("lq"), F.sum("n").over(w_all).alias("tn"),
+            F.sum("s").over(w_all).alias("ts"), F.sum("q").over(w_all).alias("tq"))
+
+        def sse(n: Column, s: Column, q: Column) -> Column:
+            return q - s * s / n
+
+        rn, rs, rq = (F.col("tn") - F.col("ln"), F.col("ts") - F.col("ls"),
+                      F.col("tq") - F.col("lq"))
+        gain = (sse(F.col("tn"), F.col("ts"), F.col("tq"))
+                - sse(F.col("ln"), F.col("ls"), F.col("lq")) - sse(rn, rs, rq))
+        cands = cum.where((F.col("ln") > 0) & (rn > 0)).withColumn("gain", gain)
+        best = (cands.where(F.col("gain") > 1e-12)
+                .groupBy("run_id", "node")
+                .agg(F.max_by(F.struct("j", "b"), F.struct("gain", -F.col("j"), -F.col("b")))
+                     .alias("split"))
+                .select("run_id", "node", F.col("split.j").alias("sj"),
+                        F.col("split.b").alias("sb"))
+                .join(thresholds.withColumnRenamed("j", "sj"), ["run_id", "sj"])
+                .select("run_id", "node", "sj",
+                        F.element_at("thr", F.col("sb") + 1).alias("t")))
+        moved = (rows.join(best, ["run_id", "node"], "left")
+                 .withColumn("node", F.when(F.col("t").isNull(), F.col("node"))
+                             .otherwise(F.col("node") * 2
+                                        + (F.element_at("x", F.col("sj") + 1) > F.col("t"))
+                                        .cast("int")))
+                 .drop("sj", "t"))
+        rows = materialize(moved, "tree-rows")
+    leaves = (rows.where("train").groupBy("run_id", "node")
+              .agg(F.avg("y").alias("prediction")))
+    scored = rows.where(~F.col("train")).join(leaves, ["run_id", "node"], "left")
+    w = Window.partitionBy("run_id").orderBy("record_no")
+    picked = (scored.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= sample)
+              .groupBy("run_id").agg(F.to_json(F.array_sort(F.collect_list(F.struct(
+                  "record_no", F.col("x").alias("features"), "prediction")))).alias("result")))
+    n = rows.groupBy("run_id").agg(F.count_if("train").alias("n_rows"))
+    return n.join(picked, "run_id", "left").select(
+        "run_id", "n_rows", F.coalesce("result", F.lit("[]")).alias("result"))

@@ -80,19 +80,19 @@ def run_requested_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
                                                           cells, complete),
         "FPGrowth": lambda: R.itemset_results(of("FPGrowth"), cells, complete),
         "K-Means": lambda: R.kmeans_results(of("K-Means"), cells, complete),
+        "Decision Tree": lambda: R.tree_results(
+            of("Decision Tree").join(runs.select("run_id", "params"), "run_id"),
+            cells, complete),
     }
     results = spark.createDataFrame([], "run_id long, n_rows long, result string")
     for job, build in branches.items():
         if job in present:
             results = results.unionByName(build())
     out = req.join(results, "run_id", "left")
-    unsupported = F.col("job_name") == "Decision Tree"
     status = (F.when(F.col("error").isNotNull(), "FAILED")
-              .when(unsupported, "FAILED")
               .when(F.col("result").isNull() | (F.col("n_rows") == 0), "FAILED")
               .otherwise("FINISHED"))
     error = (F.when(F.col("error").isNotNull(), F.col("error"))
-             .when(unsupported, "decision trees are fitted per dataset by decision_tree_job")
              .when((F.col("result").isNull() | (F.col("n_rows") == 0))
                    & (F.col("job_name") == "Statistics"), "no rows")
              .when(F.col("result").isNull() | (F.col("n_rows") == 0), "no complete rows"))

@@ -64,3 +64,20 @@ def test_all_requested_analyses(spark):
     assert len(fp) == 7
     st = json.loads(R.statistics_results(of("Statistics"), cells, cols).first().result)
     assert st["rows"] == 25 and st["columns"] == 2
+
+
+def test_requested_tree_fits_steps(spark):
+    # Made-up steps: y = 0, 10, 100, 110 for successive pairs of x.
+    cells = [(3, i * 8 + x + 1, name, str(float(v)))
+             for i in range(5) for x in range(8)
+             for name, v in [("x", x), ("y", [0.0, 10.0, 100.0, 110.0][x // 2])]]
+    c = spark.createDataFrame(cells, "upload_id long, record_no long, column string, value string")
+    t = spark.createDataFrame([(3, "x", "double"), (3, "y", "double")],
+                              "upload_id long, column string, data_type string")
+    run = spark.createDataFrame([(7, "Decision Tree", 3, '{"y": "y", "x": ["x"], "max_depth": 2}')],
+                                "run_id long, job_name string, upload_id long, params string")
+    req = R.requested_columns(run).join(run.select("run_id", "params"), "run_id")
+    out = R.tree_results(req, c, R.complete_records(c, t)).first()
+    preds = json.loads(out.result)
+    truth = {float(x): [0.0, 10.0, 100.0, 110.0][x // 2] for x in range(8)}
+    assert preds and all(math.isclose(p["prediction"], truth[p["features"][0]]) for p in preds)
