@@ -316,3 +316,23 @@ def duplicate_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("n_uploads"))
             .where(F.col("n_uploads") >= 2)
             .select("upload_ids", "n_uploads", "size"))
+
+
+def upload_outcomes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file type: registered uploads and how many of their jobs became
+    READY, FAILED, FINISHED, or are still without an outcome - where the
+    service loses uploads."""
+    from tabsight.operators.joblog import STATUS_ORDER
+    log = read_table(spark, data_dir, "job_events")
+    flags = log.groupBy("job_id").agg(*[
+        F.max(F.when(F.col("status") == s, 1).otherwise(0)).alias(s.lower())
+        for s in STATUS_ORDER])
+    reg = intake(spark, data_dir).select("upload_id", "job_id", "file_type")
+    joined = reg.join(flags, "job_id", "left")
+    none = F.coalesce(F.col("ready"), F.lit(0)) + F.coalesce(F.col("failed"), F.lit(0)) == 0
+    return joined.groupBy("file_type").agg(
+        F.count(F.lit(1)).alias("uploads"),
+        F.sum(F.coalesce("ready", F.lit(0))).cast("bigint").alias("ready"),
+        F.sum(F.coalesce("failed", F.lit(0))).cast("bigint").alias("failed"),
+        F.sum(F.coalesce("finished", F.lit(0))).cast("bigint").alias("finished"),
+        F.count_if(none).alias("no_outcome"))
