@@ -30,15 +30,16 @@ def upload_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     lines = _lines(spark, data_dir)
     dl = D.delimited_lines(reg, lines)
     heads = D.headers(dl)
-    aligned = D.aligned_records(D.records(dl), heads)
-    names = D.normalise_headers(heads)
+    aligned = materialize(D.aligned_records(D.records(dl), heads), "aligned-records")
+    names = materialize(D.normalise_headers(heads), "header-names")
     dtypes = _column_types(aligned, names)
     dcells = (aligned.select("upload_id", "record_no",
                              F.posexplode("fields").alias("position", "value"))
               .join(names.select("upload_id", "position", "column_name"),
                     ["upload_id", "position"])
               .select("upload_id", "record_no", F.col("column_name").alias("column"), "value"))
-    recs = J.document_records(J.documents(J.json_lines(reg, lines)))
+    recs = materialize(J.document_records(J.documents(J.json_lines(reg, lines))),
+                       "json-records")
     jcells = recs.select("upload_id", "record_no", F.explode(
         F.from_json("record", "map<string,string>")).alias("column", "value"))
     top = recs.select("upload_id", F.explode("keys").alias("path")).distinct()
