@@ -154,50 +154,32 @@ def _exit_states(file_type: Column, line: Column) -> tuple[Column, Column]:
             F.when(plain, 1).when(in_ok, 0).otherwise(1))
 
 
-# Fold over a chunk's lines, run for both entry states at once: the state
-# after each line and the number of record-start lines seen so far.
-_CHUNK_FOLD = """aggregate(array_sort(__steps),
-  named_struct('s0', 0, 's1', 1, 'n0', 0L, 'n1', 0L),
-  (acc, x) -> named_struct(
-    's0', IF(acc.s0 = 0, x.e0, x.e1),
-    's1', IF(acc.s1 = 0, x.e0, x.e1),
-    'n0', acc.n0 + IF(acc.s0 = 0 AND NOT x.empty, 1L, 0L),
-    'n1', acc.n1 + IF(acc.s1 = 0 AND NOT x.empty, 1L, 0L)))"""
-
-
-def _chunk_carries(steps: DataFrame) -> DataFrame:
+def _chunk_carries(summary: DataFrame) -> DataFrame:
     """Per (upload_id, __chunk): the quote state entering the chunk
     (``__entry``), entering the next chunk (``__next``) and the number of
-    records started before it (``__offset``).
-
-    Each chunk's effect is folded over its (bounded) lines; the chunks of an
-    upload are then scanned in order - one small row per chunk."""
-    summary = (steps.groupBy("upload_id", "__chunk")
-               .agg(F.collect_list(F.struct("line_no", "e0", "e1", "empty"))
-                    .alias("__steps"))
-               .select("upload_id", "__chunk", F.expr(_CHUNK_FOLD).alias("f")))
+    records started before it (``__offset``), from one summary row per chunk
+    holding the chunk's exit state and record starts for either entry state
+    (``x0, x1, n0, n1``).  The chunks of an upload are scanned in order."""
     w = (Window.partitionBy("upload_id").orderBy("__chunk")
          .rowsBetween(Window.unboundedPreceding, -1))
+    w_all = Window.partitionBy("upload_id").orderBy("__chunk")
     # A chunk maps the entry state to an exit state: constant, identity or
     # swap.  The entry state of a chunk is the value of the last constant
     # chunk before it, flipped once per swap chunk since then.
-    const = F.col("f.s0") == F.col("f.s1")
-    swap = (F.col("f.s0") == 1) & (F.col("f.s1") == 0)
-    w_all = Window.partitionBy("upload_id").orderBy("__chunk")
+    const = F.col("x0") == F.col("x1")
+    swap = (F.col("x0") == 1) & (F.col("x1") == 0)
     cur = (summary
            .withColumn("__swaps", F.coalesce(F.sum(swap.cast("int")).over(w), F.lit(0)))
-           .withColumn("__swaps_in", F.col("__swaps") + swap.cast("int"))
            .withColumn("__const", F.last(F.when(const, F.struct(
-               F.col("f.s0").alias("v"), F.col("__swaps_in").alias("s"))),
+               F.col("x0").alias("v"), F.col("__swaps").alias("s"))),
                ignorenulls=True).over(w)))
     entry = ((F.coalesce(F.col("__const.v"), F.lit(0))
               + F.col("__swaps") - F.coalesce(F.col("__const.s"), F.lit(0))) % 2)
     cur = cur.withColumn("__entry", entry.cast("int"))
-    started = F.when(F.col("__entry") == 0, F.col("f.n0")).otherwise(F.col("f.n1"))
-    exit_state = F.when(F.col("__entry") == 0, F.col("f.s0")).otherwise(F.col("f.s1"))
+    started = F.when(F.col("__entry") == 0, F.col("n0")).otherwise(F.col("n1"))
+    exit_state = F.when(F.col("__entry") == 0, F.col("x0")).otherwise(F.col("x1"))
     return (cur.withColumn("__offset", F.coalesce(F.sum(started).over(w), F.lit(0)))
-            .withColumn("__next", F.coalesce(
-                F.lead("__entry").over(w_all), exit_state))
+            .withColumn("__next", F.coalesce(F.lead("__entry").over(w_all), exit_state))
             .select("upload_id", "__chunk", "__entry", "__next", "__offset"))
 
 
@@ -207,50 +189,70 @@ def records(dlines: DataFrame) -> DataFrame:
     record's lines joined with newlines) and ``raw_fields`` (split, quotes
     still on).  Lines that are empty outside quotes are skipped.
 
-    The lines are shuffled once, by (upload_id, line chunk); repeated lines
-    are dropped and every line's quote state and record number are found
-    within its chunk from small per-chunk carries.  Only the lines of
-    multi-line records are shuffled again to be joined."""
+    The lines are shuffled once, by (upload_id, line chunk).  One ordered
+    pass per chunk gives every line's quote state and running record count
+    for both possible states at the chunk's start; one summary row per chunk
+    then fixes the actual start states, so no file is gathered in one task.
+    Only the lines of multi-line records are shuffled again to be joined."""
     body = (dlines.where(F.col("line_no") > 1)
             .withColumn("__chunk", (F.col("line_no") / LINES_PER_CHUNK).cast("long"))
-            .repartition("upload_id", "__chunk")
-            .dropDuplicates(["upload_id", "__chunk", "line_no"]))
-    e0, e1 = _exit_states(F.col("file_type"), F.col("line"))
-    steps = body.select("upload_id", "__chunk", "line_no", "file_type", "line",
-                        e0.alias("e0"), e1.alias("e1"),
-                        (F.col("line") == "").alias("empty"))
-    # The steps feed both the chunk carries and the per-line scan; they are
-    # kept for the one job that writes the line table, then released.
-    steps = steps.persist(StorageLevel.MEMORY_AND_DISK)
-    carries = _chunk_carries(steps)
+            .repartition("upload_id", "__chunk"))
     w = Window.partitionBy("upload_id", "__chunk").orderBy("line_no")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A line stored twice sorts next to its copy; the copy is made neutral
+    # (an identity that starts nothing) and dropped at the end, which avoids
+    # a separate deduplicating aggregation.
+    copy = F.coalesce(F.lag("line_no").over(w) == F.col("line_no"), F.lit(False))
+    e0, e1 = _exit_states(F.col("file_type"), F.col("line"))
+    steps = (body.withColumn("__copy", copy)
+             .select("upload_id", "__chunk", "line_no", "file_type", "line", "__copy",
+                     F.when(F.col("__copy"), 0).otherwise(e0).alias("e0"),
+                     F.when(F.col("__copy"), 1).otherwise(e1).alias("e1"),
+                     ((F.col("line") == "") | F.col("__copy")).alias("empty")))
     const = F.col("e0") == F.col("e1")
     swap = ((F.col("e0") == 1) & (F.col("e1") == 0)).cast("int")
-    lines = (steps.join(carries, ["upload_id", "__chunk"])
+    lines = (steps
              .withColumn("__swaps", F.coalesce(F.sum(swap).over(before), F.lit(0)))
              .withColumn("__const", F.last(F.when(const, F.struct(
                  F.col("e0").alias("v"), F.col("__swaps").alias("s"))),
                  ignorenulls=True).over(before)))
-    base = F.when(F.col("__const").isNull(), F.col("__entry")).otherwise(F.col("__const.v"))
     since = F.col("__swaps") - F.coalesce(F.col("__const.s"), F.lit(0))
-    lines = lines.withColumn("state", ((base + since) % 2).cast("int"))
+    for e in (0, 1):
+        state = ((F.coalesce(F.col("__const.v"), F.lit(e)) + since) % 2).cast("int")
+        lines = lines.withColumn(f"st{e}", state)
+        start = (F.col(f"st{e}") == 0) & ~F.col("empty")
+        lines = (lines.withColumn(f"c{e}", F.sum(start.cast("long")).over(upto))
+                 .withColumn(f"nx{e}", F.lead(f"st{e}").over(w)))
+    # The per-line table feeds the chunk summary and the final pass; it is
+    # kept for the one job that writes the line table, then released.
+    lines = lines.drop("__swaps", "__const").persist(StorageLevel.MEMORY_AND_DISK)
+    last = F.max_by(F.struct("st0", "st1", "e0", "e1"), F.col("line_no"))
+    summary = (lines.groupBy("upload_id", "__chunk")
+               .agg(last.alias("l"), F.max("c0").alias("n0"), F.max("c1").alias("n1"))
+               .select("upload_id", "__chunk",
+                       F.when(F.col("l.st0") == 0, F.col("l.e0")).otherwise(F.col("l.e1"))
+                       .alias("x0"),
+                       F.when(F.col("l.st1") == 0, F.col("l.e0")).otherwise(F.col("l.e1"))
+                       .alias("x1"), "n0", "n1"))
+    carries = _chunk_carries(summary)
+    first = F.col("__entry") == 0
+    chosen = (lines.join(carries, ["upload_id", "__chunk"])
+              .select("upload_id", "file_type", "line_no", "line", "empty", "__copy",
+                      F.when(first, F.col("st0")).otherwise(F.col("st1")).alias("state"),
+                      (F.col("__offset") + F.when(first, F.col("c0")).otherwise(F.col("c1")))
+                      .alias("record_no"),
+                      F.coalesce(F.when(first, F.col("nx0")).otherwise(F.col("nx1")),
+                                 F.col("__next")).alias("__next_state")))
     start = (F.col("state") == 0) & ~F.col("empty")
-    lines = (lines.withColumn("record_no", F.col("__offset")
-                              + F.sum(start.cast("long")).over(upto))
-             .withColumn("__next_state", F.coalesce(F.lead("state").over(w),
-                                                    F.col("__next")))
-             .where(start | (F.col("state") == 1))
-             .select("upload_id", "file_type", "record_no", "line_no", "line",
-                     "state", "empty", "__next_state"))
+    chosen = chosen.where(~F.col("__copy") & (start | (F.col("state") == 1)))
     # The line table feeds two branches; writing it once to the checkpoint
     # folder keeps the scan and shuffle from running twice and cuts lineage.
-    lines = materialize(lines, "line-states")
-    steps.unpersist()
-    single = lines.where(start & (F.col("__next_state") == 0)).select(
+    chosen = materialize(chosen, "line-states")
+    lines.unpersist()
+    single = chosen.where(start & (F.col("__next_state") == 0)).select(
         "upload_id", "file_type", "record_no", F.col("line").alias("raw"))
-    multi = (lines.where(~(start & (F.col("__next_state") == 0)))
+    multi = (chosen.where(~(start & (F.col("__next_state") == 0)))
              .groupBy("upload_id", "file_type", "record_no")
              .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__ls"))
              .select("upload_id", "file_type", "record_no",
