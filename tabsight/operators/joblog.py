@@ -101,7 +101,9 @@ def failed_jobs(log: DataFrame) -> DataFrame:
     stored = F.min(F.when(st == "STORED", F.struct(
         F.col("ts"), F.get_json_object("detail", "$.file_type").isNull().alias("n"),
         F.get_json_object("detail", "$.file_type").alias("file_type"))))
-    per_job = log.groupBy("job_id").agg(
+    # Only three statuses matter; the filter reaches the Parquet scan.
+    relevant = log.where(st.isin("FAILED", "STORED", "READY"))
+    per_job = relevant.groupBy("job_id").agg(
         failed.alias("f"), stored.alias("s"),
         F.max(F.when(st == "READY", F.col("ts"))).alias("last_ready"))
     return (per_job.where(F.col("f").isNotNull())
