@@ -200,7 +200,7 @@ def test_delimited_records_against_sequential_reading(spark, small_dir):
             if not (g.line_no == 1).any():
                 continue
             text = [x[:-1] if x.endswith("\r") else x for x in g.line]
-            text[0] = text[0].removeprefix("﻿")
+            text[0] = text[0].removeprefix("\ufeff")
             width = len(_fields_by_hand(text[0], sep))
             for no, rec in enumerate(_records_by_hand(text[1:], sep), 1):
                 fields = (_fields_by_hand(rec, sep) + [None] * width)[:width]
