@@ -45,10 +45,15 @@ def field_kind(v: Column) -> Column:
 def column_kinds(values: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     """Join the field kinds of ``value`` per ``keys`` into one type name
     (``data_type``)."""
-    kind = field_kind(F.col(value))
+    # The kind is projected once per value, then only compared in the
+    # aggregation (referenced from nine aggregates it would be re-evaluated).
+    kinds = values.select(*keys, field_kind(F.col(value)).alias("__kind"),
+                          F.when(F.col(value).rlike(_INTEGER), digits(F.col(value)))
+                          .alias("__digits"))
+    kind = F.col("__kind")
     has = {k: F.max(F.when(kind == k, 1).otherwise(0)).alias(k) for k in KINDS}
-    prec = F.max(F.when(kind == "decimal", digits(F.col(value)))).alias("__p")
-    g = values.groupBy(*keys).agg(*has.values(), prec)
+    prec = F.max(F.when(kind == "decimal", F.col("__digits"))).alias("__p")
+    g = kinds.groupBy(*keys).agg(*has.values(), prec)
     num = F.col("int") + F.col("bigint") + F.col("decimal") + F.col("double")
     other = F.col("boolean") + F.col("date") + F.col("timestamp")
     dtype = (F.when(F.col("string") > 0, "string")

@@ -201,11 +201,12 @@ def _dist2(a: Column, b: Column) -> Column:
 
 
 def kmeans_results(runs: DataFrame, cells: DataFrame, complete: DataFrame,
-                   iterations: int = 20) -> DataFrame:
+                   iterations: int = 20, tol: float = 1e-12) -> DataFrame:
     """Per K-Means run: Lloyd's k-means on the chosen columns of complete
     rows, for all runs at once.  Starting centres are chosen farthest-first
     (at most k distinct points per run); every iteration compares each point only
-    with the k centres of its run and moves centres to their points' means."""
+    with the k centres of its run and moves centres to their points' means,
+    until no centre of any run moves by more than ``tol`` (squared)."""
     pts = _numeric_rows(runs, cells, complete, with_target=False)
     pts = materialize(pts, "kmeans-points")
     k_of = runs.select("run_id", F.coalesce("k", F.lit(3)).alias("k"))
@@ -234,7 +235,13 @@ def kmeans_results(runs: DataFrame, cells: DataFrame, complete: DataFrame,
                  .groupBy("run_id", "cid").agg(F.array_sort(F.collect_list(
                      F.struct("j", "v"))).alias("__c"))
                  .select("run_id", "cid", F.transform("__c", lambda s: s["v"]).alias("c")))
-        centres = materialize(moved, "kmeans-centres")
+        moved = materialize(moved, "kmeans-centres")
+        shift = (moved.join(centres.withColumnRenamed("c", "old"), ["run_id", "cid"], "left")
+                 .agg(F.max(F.coalesce(_dist2(F.col("c"), F.col("old")), F.lit(1.0))))
+                 .first()[0])
+        centres = moved
+        if shift is None or shift <= tol:
+            break
     d = pts.join(centres, "run_id").withColumn("d", _dist2(F.col("x"), F.col("c")))
     assigned = d.groupBy("run_id", "record_no").agg(
         F.min_by(F.struct("cid", "d"), F.struct("d", "cid")).alias("a"))
