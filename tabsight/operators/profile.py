@@ -158,6 +158,12 @@ def describe_columns(df: DataFrame) -> DataFrame:
     return _rows_from_wide(wide, structs)
 
 
+def profile(df: DataFrame) -> DataFrame:
+    """The descriptive-statistics table of ``df`` (see
+    :func:`describe_columns`)."""
+    return describe_columns(df)
+
+
 def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Exact number of distinct non-NULL values per column.
 
@@ -234,6 +240,6 @@ def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame
 
 
 __all__ = ["table_shape", "column_types", "select_numeric", "null_percentages",
-           "summary_stats", "describe_columns", "distinct_counts",
+           "summary_stats", "describe_columns", "profile", "distinct_counts",
            "approx_distinct_counts", "approx_quantiles", "drop_incomplete",
            "missing"]

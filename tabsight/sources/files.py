@@ -52,8 +52,8 @@ def load_dataset(spark: SparkSession, path: str, fmt: str | None = None) -> Data
     if kind == "jsonl":
         return read_json(spark, path, multiline=False)
     if kind == "pdf":
-        from tabsight.sources.pdf import read_pdf_files
-        return read_pdf_files(spark, path)
+        from tabsight.sources.pdf import read_pdf_pages
+        return read_pdf_pages(spark, path)
     if kind == "parquet":
         return spark.read.parquet(path)
     raise ValueError(f"unsupported file type: {kind!r}")

@@ -2,7 +2,7 @@
 
 Stored PDF contents here are UTF-8 page texts separated by form feeds, so a
 page split is a built-in ``split``.  For real PDF files on disk,
-:func:`read_pdf_files` reads them with Spark's ``binaryFile`` source and runs
+:func:`read_pdf_pages` reads them with Spark's ``binaryFile`` source and runs
 a text extractor per file on the executors.
 """
 
@@ -61,7 +61,7 @@ def _default_extractor(data: bytes) -> list[str]:
     return [page.extract_text() or "" for page in reader.pages]
 
 
-def read_pdf_files(spark: SparkSession, path: str,
+def read_pdf_pages(spark: SparkSession, path: str,
                    extractor: Callable[[bytes], Iterable[str]] | None = None) -> DataFrame:
     """Read PDF files under ``path`` into ``path, page_no, pdf_content``.
     Files are read in parallel; each file's pages are extracted by

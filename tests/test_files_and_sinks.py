@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabsight.sinks import write_result_csv, write_summary_json
 from tabsight.sources.files import load_dataset, read_csv, read_json
-from tabsight.sources.pdf import read_pdf_files
+from tabsight.sources.pdf import read_pdf_pages
 from tests.compare import diff
 
 
@@ -58,7 +58,7 @@ def test_pdf_files_use_the_given_extractor(spark, scratch):
     os.makedirs(f"{scratch}/pdfs")
     with open(f"{scratch}/pdfs/one.pdf", "wb") as f:
         f.write(b"a\x0c\x0cb")
-    df = read_pdf_files(spark, f"{scratch}/pdfs",
+    df = read_pdf_pages(spark, f"{scratch}/pdfs",
                         extractor=lambda data: data.decode("utf-8").split("\x0c"))
     assert sorted((r.page_no, r.pdf_content) for r in df.collect()) == \
         [(1, "a"), (2, ""), (3, "b")]

@@ -158,3 +158,14 @@ def test_sampled_itemsets_within_bounds(spark, small_dir):
     for items, s in est.items():
         assert exact.get(items, 0) / n >= 0.08
         assert abs(s - exact[items] / n) <= 0.02
+
+
+def test_tree_job_halves_and_keyed_split(spark):
+    rows = [(i, float(i % 8), [0.0, 10.0, 100.0, 110.0][(i % 8) // 2]) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, x double, y double")
+    model, held_out = models.tree_fit(df, "y", ["x"], max_depth=2, key_cols=["id"])
+    out = models.tree_predict(model, held_out, "y", ["x"], limit=5).collect()
+    assert len(out) == 5 and all(r.predicted_y == [0.0, 10.0, 100.0, 110.0][int(r.x) // 2]
+                                 for r in out)
+    train, test = prep.train_test_split(df, key_cols=["id"])
+    assert train.count() + test.count() == 400 and train.join(test, "id").count() == 0
