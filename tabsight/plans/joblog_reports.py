@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabsight.operators import joblog
 from tabsight.session import output_dir
+from tabsight.sinks import upsert_table
 from tabsight.sources.tables import read_table
 
 
@@ -16,9 +17,8 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_status_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's current status, written to the status table."""
     cur = joblog.current_status(events(spark, data_dir))
-    path = output_dir(spark, "job_status")
-    cur.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return upsert_table(spark, output_dir(spark, "job_status"), cur, ["job_id"],
+                        ["last_arrived_at"])
 
 
 def job_status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,3 +110,25 @@ def run_timer(spark: SparkSession, runs_dir: str, job_name: str, nodes: int):
      .write.mode("append").parquet(runs_dir))
     result.update(execution_time_sec=seconds, speedup=speedup,
                   efficiency=efficiency)
+
+
+def upsert_table(spark: SparkSession, path: str, fresh: DataFrame, keys: list[str],
+                 order: list[str]) -> DataFrame:
+    """Merge ``fresh`` into the Parquet table at ``path``: per key, the row
+    with the greatest ``order`` wins (fresh rows win ties).  The merged
+    table is written next to the old one and then copied over it, so the old
+    table is never read while it is being replaced."""
+    from pyspark.errors import AnalysisException
+    cols = fresh.columns
+    try:
+        old = spark.read.parquet(path).select(*cols)
+        both = (old.withColumn("__fresh", F.lit(0))
+                .unionByName(fresh.withColumn("__fresh", F.lit(1))))
+        win = F.max_by(F.struct(*cols), F.struct(*[F.col(o) for o in order], "__fresh"))
+        merged = both.groupBy(*keys).agg(win.alias("__row")).select("__row.*")
+    except AnalysisException:
+        merged = fresh
+    staging = f"{path.rstrip('/')}.next"
+    merged.write.mode("overwrite").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -72,3 +72,13 @@ def test_result_writers(spark, scratch):
     meta = write_summary_json(spark, {"minSupport": 0.1, "note": "é"}, scratch, "run1", "meta")
     text = "".join(r.value for r in spark.read.text(meta).collect())
     assert json.loads(text) == {"minSupport": 0.1, "note": "é"} and "é" in text
+
+
+def test_upsert_keeps_newest_row_per_key(spark, scratch):
+    from tabsight.sinks import upsert_table
+    path = f"{scratch}/table"
+    first = spark.createDataFrame([("a", 1, "x"), ("b", 5, "y")], "k string, v int, s string")
+    upsert_table(spark, path, first, ["k"], ["v"])
+    second = spark.createDataFrame([("a", 2, "z"), ("b", 3, "old")], "k string, v int, s string")
+    got = {r.k: (r.v, r.s) for r in upsert_table(spark, path, second, ["k"], ["v"]).collect()}
+    assert got == {"a": (2, "z"), "b": (5, "y")}
