@@ -38,7 +38,7 @@ def upload_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
               .join(names.select("upload_id", "position", "column_name"),
                     ["upload_id", "position"])
               .select("upload_id", "record_no", F.col("column_name").alias("column"), "value"))
-    recs = materialize(J.document_records(J.documents(J.json_lines(reg, lines))),
+    recs = materialize(J.document_records(J.json_lines(reg, lines)),
                        "json-records")
     jcells = recs.select("upload_id", "record_no", F.explode(
         F.from_json("record", "map<string,string>")).alias("column", "value"))

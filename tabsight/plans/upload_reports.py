@@ -168,8 +168,8 @@ def json_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of every JSON upload that is one document."""
-    _, docs = _json(spark, data_dir)
-    return J.document_records(docs)
+    jl, _ = _json(spark, data_dir)
+    return J.document_records(jl)
 
 
 def read_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,8 +191,8 @@ def read_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path of every JSON document upload with its merged type."""
-    _, docs = _json(spark, data_dir)
-    return J.merged_schema(J.document_records(docs))
+    jl, _ = _json(spark, data_dir)
+    return J.merged_schema(J.document_records(jl))
 
 
 def _pdf_pages(spark, data_dir) -> DataFrame:
@@ -252,7 +252,7 @@ def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     jl = J.json_lines(reg, lines)
     docs = J.documents(jl)
     kinds = J.classify(docs, J.line_checks(jl))
-    keys = (J.document_records(docs).select("upload_id", F.explode("keys").alias("k"))
+    keys = (J.document_records(jl).select("upload_id", F.explode("keys").alias("k"))
             .groupBy("upload_id").agg(F.count_distinct("k").alias("n_keys")))
     is_doc = F.col("kind") == "document"
     js = (kinds.join(keys, "upload_id", "left")

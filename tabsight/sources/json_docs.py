@@ -14,11 +14,12 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabsight.sources.delimited import clean_lines
+from tabsight.functions.scan import running_sum
+from tabsight.session import materialize
 
 
 def _reject_constant(name):
@@ -145,20 +146,239 @@ def value_kinds(records: pd.Series) -> pd.Series:
 
 def json_lines(intake: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of JSON uploads, once per line_no."""
-    uploads = intake.where(F.col("file_type") == "json").select("upload_id")
+    uploads = intake.where(F.col("file_type") == "json").select("upload_id").distinct()
     once = lines.dropDuplicates(["upload_id", "line_no"])
     return once.join(uploads, "upload_id").select("upload_id", "line_no", "line")
 
 
-def documents(jlines: DataFrame) -> DataFrame:
-    """Each JSON upload's text (lines in order joined with newlines) and its
-    strict-parse result: ``upload_id, valid, n_values, records``."""
+# A complete JSON string literal.  Valid JSON has no raw line break inside a
+# string, so every line can be scanned on its own.
+_STRING = r'"(?:[^"\\]|\\.)*"'
+
+_SEG_SCHEMA = T.StructType([
+    T.StructField("commas", T.IntegerType()),
+    T.StructField("segs", T.ArrayType(T.StructType([
+        T.StructField("i", T.IntegerType()), T.StructField("text", T.StringType())]))),
+    T.StructField("arr_opens", T.IntegerType()), T.StructField("obj_opens", T.IntegerType()),
+    T.StructField("closes", T.IntegerType()), T.StructField("junk", T.BooleanType()),
+    T.StructField("min_depth", T.IntegerType())])
+
+
+def _segments(line: str, depth: int) -> dict:
+    """Cut one line at the top-level array's element boundaries, given the
+    bracket depth before the line: the pieces of elements (with their index
+    within the line), top-level opens and closes, and any content outside
+    the top-level value."""
+    out = {"commas": 0, "segs": [], "arr_opens": 0, "obj_opens": 0, "closes": 0,
+           "junk": False, "min_depth": depth}
+    start = 0 if depth >= 1 else None
+    i, n, k = 0, len(line), 0
+    while i < n:
+        ch = line[i]
+        if ch == '"':
+            j = i + 1
+            while j < n and line[j] != '"':
+                j += 2 if line[j] == "\\" else 1
+            if depth == 0:
+                out["junk"] = True
+            i = j + 1
+            continue
+        if ch in "[{":
+            if depth == 0:
+                if ch == "[":
+                    out["arr_opens"] += 1
+                    start = i + 1
+                else:
+                    out["obj_opens"] += 1
+            depth += 1
+        elif ch in "]}":
+            depth -= 1
+            out["min_depth"] = min(out["min_depth"], depth)
+            if depth == 0 and ch == "]" and start is not None:
+                out["segs"].append({"i": k, "text": line[start:i]})
+                out["closes"] += 1
+                start = None
+        elif ch == "," and depth == 1 and start is not None:
+            out["segs"].append({"i": k, "text": line[start:i]})
+            out["commas"] += 1
+            k += 1
+            start = i + 1
+        elif depth == 0 and not ch.isspace():
+            out["junk"] = True
+        i += 1
+    if start is not None and depth >= 1:
+        out["segs"].append({"i": k, "text": line[start:]})
+    return out
+
+
+@F.pandas_udf(_SEG_SCHEMA)
+def line_segments(lines: pd.Series, depths: pd.Series) -> pd.DataFrame:
+    rows = [_segments(line, int(d)) for line, d in zip(lines, depths)]
+    return pd.DataFrame(rows, columns=[f.name for f in _SEG_SCHEMA.fields])
+
+
+_ELEM_SCHEMA = T.StructType([
+    T.StructField("blank", T.BooleanType()), T.StructField("valid", T.BooleanType()),
+    T.StructField("is_object", T.BooleanType()), T.StructField("keys", _KEYS),
+    T.StructField("record", T.StringType())])
+
+
+@F.pandas_udf(_ELEM_SCHEMA)
+def inspect_value(texts: pd.Series) -> pd.DataFrame:
+    """Per text: blank, exactly one JSON value, an object, and its record."""
+    out = {"blank": [], "valid": [], "is_object": [], "keys": [], "record": []}
+    for text in texts:
+        blank = text.strip() == ""
+        value, ok = None, False
+        if not blank:
+            try:
+                value, ok = strict_loads(text), True
+            except (ValueError, TypeError, RecursionError):
+                ok = False
+        rec = _record(value) if ok and isinstance(value, dict) else None
+        out["blank"].append(blank)
+        out["valid"].append(ok)
+        out["is_object"].append(rec is not None)
+        out["keys"].append(rec["keys"] if rec else None)
+        out["record"].append(rec["record"] if rec else None)
+    return pd.DataFrame(out)
+
+
+def _structure(jlines: DataFrame) -> DataFrame:
+    """Per line: the bracket depth before it (a chunked running sum of the
+    lines' bracket balance) and its top-level segments."""
+    stripped = F.regexp_replace("line", _STRING, "")
+
+    def count(pattern: str) -> Column:
+        return F.length(stripped) - F.length(F.regexp_replace(stripped, pattern, ""))
+
+    rows = (jlines.withColumn("__chunk", (F.col("line_no") / 4096).cast("long"))
+            .withColumn("ok", ~stripped.contains('"'))
+            .withColumn("delta", count(r"[\[{]") - count(r"[\]}]")))
+    rows = running_sum(rows, ["upload_id"], "__chunk", ["line_no"], F.col("delta"),
+                       "depth", inclusive=False)
+    return rows.withColumn("s", line_segments("line", "depth"))
+
+
+def _whole(jlines: DataFrame):
+    """(summary, records) of uploads parsed as one text each."""
     text = F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))),
-        lambda x: x["line"]), "\n")
-    docs = jlines.groupBy("upload_id").agg(text.alias("text"))
-    return docs.select("upload_id", inspect_document("text").alias("d")) \
-        .select("upload_id", "d.valid", "d.n_values", "d.records")
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n")
+    docs = (jlines.groupBy("upload_id").agg(text.alias("text"))
+            .select("upload_id", inspect_document("text").alias("d")))
+    summary = docs.select("upload_id", F.col("d.valid").alias("valid"),
+                          F.col("d.n_values").alias("n_values"))
+    recs = (docs.where("d.valid")
+            .select("upload_id", F.posexplode("d.records").alias("i", "r"))
+            .select("upload_id", (F.col("i") + 1).cast("bigint").alias("record_no"),
+                    F.col("r.keys").alias("keys"), F.col("r.record").alias("record")))
+    return summary, recs
+
+
+# Uploads up to this many bytes are parsed as one text in one task; larger
+# ones are cut into array elements first.
+WHOLE_DOCUMENT_BYTES = 32 * 1024 * 1024
+
+
+def _parse(jlines: DataFrame, whole_below: int | None = None):
+    """(summary, records) of every JSON upload as one document.  Uploads
+    below ``whole_below`` bytes (default :data:`WHOLE_DOCUMENT_BYTES`) are
+    parsed whole - a group of bounded size; larger ones take the parallel
+    element-splitting path."""
+    limit = WHOLE_DOCUMENT_BYTES if whole_below is None else whole_below
+    sizes = jlines.groupBy("upload_id").agg(
+        F.sum(F.octet_length("line") + 1).alias("__bytes"))
+    large = sizes.where(F.col("__bytes") >= limit).select("upload_id")
+    if large.limit(1).count() == 0:
+        return _whole(jlines)
+    small_s, small_r = _whole(jlines.join(large, "upload_id", "left_anti"))
+    big_s, big_r = _parse_split(jlines.join(large, "upload_id", "left_semi"))
+    return small_s.unionByName(big_s), small_r.unionByName(big_r)
+
+
+def _parse_split(jlines: DataFrame):
+    """(summary, records) of large JSON uploads.
+
+    A document that is one top-level array is cut into its elements in
+    parallel; each element is parsed on its own, so the upload is never
+    gathered in one place.  A document that is one object (a single record)
+    or one line is parsed whole.  Anything else is not one JSON document."""
+    st = _structure(jlines)
+    st = materialize(st.select("upload_id", "line_no", "__chunk", "line", "ok", "delta",
+                               "depth", "s"), "json-structure")
+    per = st.groupBy("upload_id").agg(
+        F.sum("s.commas").alias("commas"), F.sum("s.arr_opens").alias("arr_opens"),
+        F.sum("s.obj_opens").alias("obj_opens"), F.sum("s.closes").alias("closes"),
+        F.max(F.col("s.junk").cast("int")).alias("junk"), F.min("s.min_depth").alias("min_depth"),
+        F.min(F.col("ok").cast("int")).alias("ok"), F.sum("delta").alias("final"),
+        F.count_if(F.trim("line") != "").alias("non_blank"))
+    array_doc = (F.col("arr_opens") == 1) & (F.col("obj_opens") == 0)
+    shape_ok = ((F.col("closes") == 1) & (F.col("junk") == 0) & (F.col("min_depth") >= 0)
+                & (F.col("ok") == 1) & (F.col("final") == 0))
+    whole_doc = ((F.col("arr_opens") == 0)
+                 & (((F.col("obj_opens") == 1) & (F.col("junk") == 0))
+                    | ((F.col("obj_opens") == 0) & (F.col("non_blank") == 1))))
+    per = per.select("upload_id", "commas", array_doc.alias("is_array"),
+                     (array_doc & shape_ok).alias("shape_ok"), whole_doc.alias("is_whole"))
+    # Array documents: elements from segments, numbered by the commas before.
+    arrays = per.where("is_array").select("upload_id")
+    lines = st.join(arrays, "upload_id", "left_semi")
+    lines = running_sum(lines, ["upload_id"], "__chunk", ["line_no"], F.col("s.commas"),
+                        "__before", inclusive=False)
+    segs = lines.select("upload_id", "line_no", "__before", F.explode("s.segs").alias("g"))
+    elems = (segs.groupBy("upload_id", (F.col("__before") + F.col("g.i")).alias("elem"))
+             .agg(F.array_sort(F.collect_list(F.struct("line_no", F.col("g.text").alias("t"))))
+                  .alias("__p"))
+             .select("upload_id", "elem",
+                     inspect_value(F.array_join(F.transform("__p", lambda x: x["t"]), "\n"))
+                     .alias("v")))
+    elems = materialize(elems, "json-elements")
+    counts = elems.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("n_elems"),
+        F.count_if(F.col("v.valid")).alias("n_valid"),
+        F.count_if(F.col("v.blank")).alias("n_blank"))
+    valid = (F.col("shape_ok") & (
+        (F.col("n_valid") == F.col("n_elems"))
+        | ((F.col("commas") == 0) & (F.col("n_blank") == 1) & (F.col("n_elems") == 1))))
+    arr = (per.where("is_array").join(counts, "upload_id", "left")
+           .select("upload_id", F.coalesce(valid, F.lit(False)).alias("valid"),
+                   F.when(~F.coalesce(valid, F.lit(False)), 0)
+                   .when((F.col("commas") == 0) & (F.col("n_blank") == 1), 0)
+                   .otherwise(F.col("commas") + 1).cast("bigint").alias("n_values")))
+    objects = elems.where("v.is_object").withColumn("__chunk", (F.col("elem") / 4096).cast("long"))
+    objects = running_sum(objects, ["upload_id"], "__chunk", ["elem"], F.lit(1).cast("long"),
+                          "record_no", inclusive=True)
+    arr_valid = arr.where("valid").select("upload_id")
+    arr_recs = (objects.join(arr_valid, "upload_id", "left_semi")
+                .select("upload_id", F.col("record_no").cast("bigint"),
+                        F.col("v.keys").alias("keys"), F.col("v.record").alias("record")))
+    # Whole documents: one object (one record) or a single line.
+    wholes = per.where("is_whole").select("upload_id")
+    text = F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n")
+    docs = (st.join(wholes, "upload_id", "left_semi").groupBy("upload_id").agg(text.alias("text"))
+            .select("upload_id", inspect_document("text").alias("d")))
+    whole = docs.select("upload_id", F.col("d.valid").alias("valid"),
+                        F.col("d.n_values").alias("n_values"))
+    whole_recs = (docs.where("d.valid")
+                  .select("upload_id", F.posexplode("d.records").alias("i", "r"))
+                  .select("upload_id", (F.col("i") + 1).cast("bigint").alias("record_no"),
+                          F.col("r.keys").alias("keys"), F.col("r.record").alias("record")))
+    other = per.where(~F.col("is_array") & ~F.col("is_whole")).select(
+        "upload_id", F.lit(False).alias("valid"), F.lit(0).cast("bigint").alias("n_values"))
+    summary = arr.unionByName(whole).unionByName(other)
+    return summary, arr_recs.unionByName(whole_recs)
+
+
+def documents(jlines: DataFrame, whole_below: int | None = None) -> DataFrame:
+    """Each JSON upload as one document: ``upload_id, valid`` (the text is
+    exactly one JSON value) and ``n_values`` (array elements, or 1)."""
+    return _parse(jlines, whole_below)[0]
+
+
+def document_records(jlines: DataFrame, whole_below: int | None = None) -> DataFrame:
+    """Records of valid documents: ``upload_id, record_no, keys, record``."""
+    return _parse(jlines, whole_below)[1]
 
 
 def line_checks(jlines: DataFrame) -> DataFrame:
@@ -183,14 +403,6 @@ def classify(docs: DataFrame, checks: DataFrame) -> DataFrame:
     return joined.select("upload_id", kind.alias("kind"), n.cast("bigint").alias("n_values"))
 
 
-def document_records(docs: DataFrame) -> DataFrame:
-    """Records of valid documents: ``upload_id, record_no, keys, record``."""
-    return (docs.where(F.col("valid"))
-            .select("upload_id", F.posexplode("records").alias("i", "r"))
-            .select("upload_id", (F.col("i") + 1).cast("bigint").alias("record_no"),
-                    "r.keys", "r.record"))
-
-
 def merged_schema(recs: DataFrame) -> DataFrame:
     """Every field path of the records (nested ones too) with its merged
     kind: bigint with double gives double, NULL gives way to any kind,

@@ -207,3 +207,34 @@ def test_delimited_records_against_sequential_reading(spark, small_dir):
                 want.add((uid, no, tuple(fields)))
         got = {(r.upload_id, r.record_no, tuple(r.fields)) for r in report(spark, small_dir).collect()}
         assert got == want, kind
+
+
+def test_json_document_records_against_python(spark, small_dir):
+    reg = U.intake(spark, small_dir).where("file_type = 'json'").select("upload_id").toPandas()
+    lines = (spark.read.parquet(f"{small_dir}/upload_lines.parquet").toPandas()
+             .drop_duplicates(["upload_id", "line_no"]))
+    lines = lines[lines.upload_id.isin(reg.upload_id)].sort_values(["upload_id", "line_no"])
+    want = {}
+    for uid, g in lines.groupby("upload_id"):
+        try:
+            value = json.loads("\n".join(g.line),
+                               parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        except ValueError:
+            continue
+        objs = [v for v in (value if isinstance(value, list) else [value]) if isinstance(v, dict)]
+        for no, obj in enumerate(objs, 1):
+            want[(uid, no)] = (sorted(obj), json.dumps(obj, sort_keys=True))
+    got = {(r.upload_id, r.record_no): (list(r["keys"]), json.dumps(json.loads(r.record),
+                                                                     sort_keys=True))
+           for r in U.read_json_documents(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_json_split_path_matches_whole_path(spark, small_dir):
+    from tabsight.sources import json_docs as J
+    jl = J.json_lines(U.intake(spark, small_dir), spark.read.parquet(f"{small_dir}/upload_lines.parquet"))
+    for whole_s, split_s in [(J.documents(jl), J.documents(jl, 0)),
+                             (J.document_records(jl), J.document_records(jl, 0))]:
+        a = {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in whole_s.collect()}
+        b = {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in split_s.collect()}
+        assert a == b

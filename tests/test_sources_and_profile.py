@@ -114,7 +114,8 @@ def test_type_inference_joins_kinds(spark):
                    5: "timestamp", 6: "string", 7: "string", 8: "string"}
 
 
-def test_json_documents_lines_and_corrupt(spark):
+@pytest.mark.parametrize("whole_below", [None, 0])
+def test_json_documents_lines_and_corrupt(spark, whole_below):
     docs = {
         10: '[{"id": 1, "tags": ["a"], "geo": {"lat": 1.5}}, 3, {"id": 2.5, "tags": []}]',
         11: '{"a": 1}\n{"b": 2}',
@@ -124,17 +125,17 @@ def test_json_documents_lines_and_corrupt(spark):
     rows = [(uid, i + 1, line) for uid, text in docs.items()
             for i, line in enumerate(text.split("\n"))]
     jl = spark.createDataFrame(rows, "upload_id long, line_no int, line string")
-    d = J.documents(jl)
+    d = J.documents(jl, whole_below)
     kinds = {r.upload_id: (r.kind, r.n_values)
              for r in J.classify(d, J.line_checks(jl)).collect()}
     assert kinds == {10: ("document", 3), 11: ("lines", 2), 12: ("corrupt", 0),
                      13: ("document", 1)}
     recs = {(r.upload_id, r.record_no): (r["keys"], json.loads(r.record))
-            for r in J.document_records(d).collect()}
+            for r in J.document_records(jl, whole_below).collect()}
     assert recs[(10, 2)] == (["id", "tags"], {"id": 2.5, "tags": []})
     assert recs[(13, 1)][1]["ü"] == "é"
     schema = {(r.upload_id, r.path): r.data_type
-              for r in J.merged_schema(J.document_records(d)).collect()}
+              for r in J.merged_schema(J.document_records(jl, whole_below)).collect()}
     assert schema[(10, "id")] == "double"
     assert schema[(10, "tags")] == "array" and schema[(10, "tags[]")] == "string"
     assert schema[(10, "geo")] == "struct" and schema[(10, "geo.lat")] == "double"
