@@ -99,3 +99,22 @@ def test_run_metrics_stream_equals_batch(spark, small_dir, tmp):
     want = scaling.scaling_metrics(runs).select(*got.columns)
     a, b = diff(got.collect(), want.collect())
     assert not a and not b
+
+
+def test_upload_lines_ingest_equals_batch(spark, small_dir, tmp):
+    from tabsight.plans import upload_reports as U
+    from tabsight.streaming.changes import latest_group
+    lines = read_table(spark, small_dir, "upload_lines")
+    uploads = read_table(spark, small_dir, "uploads")
+
+    def start(source, root):
+        S.upload_lines_ingest(source, uploads, root)
+
+    root = run_in_two_sessions(spark, lines, "upload_lines", start, tmp)
+    got = latest_group(spark, f"{root}/records", ["upload_id"])
+    want = (U.read_csv_records(spark, small_dir).withColumn("file_type", F.lit("csv"))
+            .unionByName(U.read_tsv_records(spark, small_dir)
+                         .withColumn("file_type", F.lit("txt"))))
+    cols = ["upload_id", "file_type", "record_no", "fields"]
+    a, b = diff(got.select(*cols).collect(), want.select(*cols).collect())
+    assert not a and not b
