@@ -20,6 +20,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Additional settings for a large cluster reading tens of terabytes: many
+# shuffle partitions that adaptive execution coalesces to about 256 MB each,
+# input splits of 256 MB, skew-join splitting of partitions over 1 GB, and
+# RocksDB-backed streaming state (state lives on local disk, not the heap).
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_local_session(cores: int = 8, app: str = "tabsight",
                         shuffle_partitions: int | None = None) -> SparkSession:
     """A local session with the recommended settings (tests, benchmarks)."""
