@@ -250,9 +250,9 @@ def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.size("header").cast("int").alias("n_columns"),
                      F.lit(None).cast("string").alias("error")))
     jl = J.json_lines(reg, lines)
-    docs = J.documents(jl)
+    docs, recs = J.parse_documents(jl)
     kinds = J.classify(docs, J.line_checks(jl))
-    keys = (J.document_records(jl).select("upload_id", F.explode("keys").alias("k"))
+    keys = (recs.select("upload_id", F.explode("keys").alias("k"))
             .groupBy("upload_id").agg(F.count_distinct("k").alias("n_keys")))
     is_doc = F.col("kind") == "document"
     js = (kinds.join(keys, "upload_id", "left")

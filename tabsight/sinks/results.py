@@ -127,7 +127,8 @@ def upsert_table(spark: SparkSession, path: str, fresh: DataFrame, keys: list[st
         win = F.max_by(F.struct(*cols), F.struct(*[F.col(o) for o in order], "__fresh"))
         merged = both.groupBy(*keys).agg(win.alias("__row")).select("__row.*")
     except AnalysisException:
-        merged = fresh
+        fresh.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
     staging = f"{path.rstrip('/')}.next"
     merged.write.mode("overwrite").parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(path)

@@ -370,6 +370,12 @@ def _parse_split(jlines: DataFrame):
     return summary, arr_recs.unionByName(whole_recs)
 
 
+def parse_documents(jlines: DataFrame, whole_below: int | None = None):
+    """``(summary, records)`` of every JSON upload read as one document;
+    see :func:`documents` and :func:`document_records`."""
+    return _parse(jlines, whole_below)
+
+
 def documents(jlines: DataFrame, whole_below: int | None = None) -> DataFrame:
     """Each JSON upload as one document: ``upload_id, valid`` (the text is
     exactly one JSON value) and ``n_values`` (array elements, or 1)."""
