@@ -238,3 +238,115 @@ def test_json_split_path_matches_whole_path(spark, small_dir):
         a = {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in whole_s.collect()}
         b = {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in split_s.collect()}
         assert a == b
+
+
+def _kind_by_hand(v):
+    import datetime as dt
+    import re
+    if re.fullmatch(r"[+-]?[0-9]+", v):
+        n = int(v)
+        if -2**31 <= n < 2**31:
+            return ("int", 0)
+        if -2**63 <= n < 2**63:
+            return ("bigint", 0)
+        digits = len(v.lstrip("+-"))
+        return ("decimal", digits) if digits <= 38 else ("double", 0)
+    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity", v):
+        return ("double", 0)
+    if v.lower() in ("true", "false"):
+        return ("boolean", 0)
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
+        try:
+            dt.date.fromisoformat(v)
+            return ("date", 0)
+        except ValueError:
+            pass
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?", v):
+        try:
+            dt.datetime.strptime(v[:19], "%Y-%m-%d %H:%M:%S")
+            return ("timestamp", 0)
+        except ValueError:
+            pass
+    return ("string", 0)
+
+
+def _column_type_by_hand(values):
+    kinds = [_kind_by_hand(v) for v in values if v is not None]
+    names = {k for k, _ in kinds}
+    if not names or "string" in names:
+        return "string"
+    numeric = names & {"int", "bigint", "decimal", "double"}
+    other = names - numeric
+    if numeric and other:
+        return "string"
+    if numeric:
+        if "double" in names:
+            return "double"
+        if "decimal" in names:
+            return f"decimal({max(p for k, p in kinds if k == 'decimal')},0)"
+        return "bigint" if "bigint" in names else "int"
+    if other == {"boolean"}:
+        return "boolean"
+    if "boolean" in other:
+        return "string"
+    return "timestamp" if "timestamp" in other else "date"
+
+
+def test_per_upload_reports_against_sequential_reading(spark, small_dir):
+    import math
+    reg = U.intake(spark, small_dir).select("upload_id", "file_type").toPandas()
+    lines = (spark.read.parquet(f"{small_dir}/upload_lines.parquet").toPandas()
+             .drop_duplicates(["upload_id", "line_no"]).sort_values(["upload_id", "line_no"]))
+    names, types, profile, stats = {}, {}, {}, {}
+    for uid, kind in zip(reg.upload_id, reg.file_type):
+        if kind not in ("csv", "txt"):
+            continue
+        sep = "," if kind == "csv" else "\t"
+        g = lines[lines.upload_id == uid]
+        if not (g.line_no == 1).any():
+            continue
+        text = [x[:-1] if x.endswith("\r") else x for x in g.line]
+        text[0] = text[0].removeprefix("\ufeff")
+        header = [h or "" for h in _fields_by_hand(text[0], sep)]
+        width = len(header)
+        recs = [(_fields_by_hand(r, sep) + [None] * width)[:width]
+                for r in _records_by_hand(text[1:], sep)]
+        lowered = [h.lower() for h in header]
+        for pos, raw in enumerate(header):
+            name = f"_c{pos}" if raw == "" else (f"{raw}{pos}" if lowered.count(raw.lower()) > 1
+                                                 else raw)
+            col = [r[pos] for r in recs]
+            dtype = _column_type_by_hand(col)
+            names[(uid, pos)] = name
+            types[(uid, pos)] = dtype
+            nulls = sum(v is None for v in col)
+            profile[(uid, pos)] = (len(recs), 100.0 * nulls / len(recs) if recs else None)
+            if dtype in ("int", "bigint", "double") or dtype.startswith("decimal"):
+                xs = [float(v) for v in col if v is not None]
+                mean = sum(xs) / len(xs) if xs else None
+                sd = (math.sqrt(sum((x - mean) ** 2 for x in xs) / (len(xs) - 1))
+                      if len(xs) > 1 and not any(math.isnan(x) for x in xs) else
+                      (float("nan") if len(xs) > 1 else None))
+                stats[(uid, pos)] = (len(xs), mean, sd, min(xs) if xs else None,
+                                     max(xs, key=lambda x: (math.isnan(x), x)) if xs else None)
+    got = {(r.upload_id, r.position): r.column_name
+           for r in U.normalise_headers(spark, small_dir).collect()}
+    assert got == names
+    got = {(r.upload_id, r.position): r.data_type
+           for r in U.infer_column_types(spark, small_dir).collect()}
+    assert got == types
+    got = {(r.upload_id, r.position): (r.rows, r.null_pct)
+           for r in U.profile_per_upload(spark, small_dir).collect()}
+    assert got.keys() == profile.keys()
+    for key, (rows, pct) in profile.items():
+        assert got[key][0] == rows
+        assert (pct is None and got[key][1] is None) or math.isclose(got[key][1], pct)
+    got = {(r.upload_id, r.position): r for r in
+           U.summary_stats_per_upload(spark, small_dir).collect()}
+    assert got.keys() == stats.keys()
+    for key, (count, mean, sd, lo, hi) in stats.items():
+        r = got[key]
+        assert r["count"] == count
+        for a, b in [(r.mean, mean), (r.stddev, sd), (r.min, lo), (r.max, hi)]:
+            assert (a is None and b is None) or (math.isnan(a) and math.isnan(b)) \
+                or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
