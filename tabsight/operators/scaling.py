@@ -19,17 +19,24 @@ from tabsight.functions.scan import running_last
 def scaling_metrics(runs: DataFrame, keys: tuple[str, ...] = ("job_name",),
                     order: tuple[str, ...] = ("started_at", "run_id"),
                     nodes: str = "nodes", seconds: str = "seconds",
-                    chunk_by: str = "started_at") -> DataFrame:
+                    chunk_by: str = "started_at",
+                    prior: DataFrame | None = None) -> DataFrame:
     """Add ``speedup`` and ``efficiency`` to every run.
 
     Runs are ordered within ``keys`` by ``order``.  The running baseline is a
     chunked ordered scan (chunks are days of ``chunk_by``), so a job with a
-    huge number of runs is still scanned in parallel."""
+    huge number of runs is still scanned in parallel.  ``prior`` (``keys``
+    plus ``prior_baseline``) gives the baseline in force before the first of
+    ``runs``, for scoring only the later part of a run history."""
     secs = F.col(seconds)
     is_base = (F.col(nodes) == 1) & secs.isNotNull()
     rows = runs.withColumn("__day", utc_date(F.col(chunk_by)))
     scanned = running_last(rows, list(keys), "__day", list(order),
                            F.when(is_base, secs), "__baseline", inclusive=False)
+    if prior is not None:
+        scanned = (scanned.join(prior, list(keys), "left")
+                   .withColumn("__baseline", F.coalesce("__baseline", "prior_baseline"))
+                   .drop("prior_baseline"))
     base = F.col("__baseline")
     speedup = (F.when(secs.isNull(), 0.0)
                .when(F.col(nodes) == 1, 1.0)

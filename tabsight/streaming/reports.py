@@ -152,10 +152,12 @@ def status_counts_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_metrics_upsert(source: DataFrame, root: str) -> None:
     """Score runs as they arrive.  Every batch is appended to the run
-    history (``root/runs``, per batch, idempotent); for each job in the
-    batch, the runs from its earliest new run onwards are re-scored against
-    the history - a late run can change the baseline of later runs - and
-    written as changes keyed by run_id."""
+    history (``root/runs``, per batch, idempotent).  For each job in the
+    batch only the runs from its earliest new run onwards are re-scored - a
+    late run can change the baseline of later runs - starting from the
+    baseline in force just before that point (one keyed aggregation over the
+    earlier history); the re-scored runs are written as changes keyed by
+    run_id."""
     spark = source.sparkSession
 
     def handler(batch: DataFrame, batch_id: int) -> None:
@@ -163,10 +165,14 @@ def run_metrics_upsert(source: DataFrame, root: str) -> None:
         history = changes(spark, f"{root}/runs").drop("batch_id")
         first_new = (batch.groupBy("job_name")
                      .agg(F.min(F.struct("started_at", "run_id")).alias("__from")))
-        affected = history.join(first_new.select("job_name"), "job_name", "left_semi")
-        scored = (scaling.scaling_metrics(affected)
-                  .join(first_new, "job_name")
-                  .where(F.struct("started_at", "run_id") >= F.col("__from")))
+        point = F.struct("started_at", "run_id")
+        marked = history.join(first_new, "job_name")
+        tail = marked.where(point >= F.col("__from")).drop("__from")
+        prior = (marked.where((point < F.col("__from")) & (F.col("nodes") == 1)
+                              & F.col("seconds").isNotNull())
+                 .groupBy("job_name")
+                 .agg(F.max_by("seconds", point).alias("prior_baseline")))
+        scored = scaling.scaling_metrics(tail, prior=prior)
         write_batch(scored.select("run_id", "job_name", "nodes", "seconds", "speedup",
                                   "efficiency"), batch_id, f"{root}/table")
 
