@@ -96,13 +96,6 @@ def clean_text(line_no: Column, line: Column) -> Column:
     return F.when(line_no == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Lines once per (upload_id, line_no), cleaned with :func:`clean_text`."""
-    once = lines.dropDuplicates(["upload_id", "line_no"])
-    return once.select("upload_id", "line_no",
-                       clean_text(F.col("line_no"), F.col("line")).alias("line"))
-
-
 def delimited_lines(intake: DataFrame, lines: DataFrame,
                     types: tuple[str, ...] = ("csv", "txt")) -> DataFrame:
     """Cleaned lines of the uploads whose file type is one of ``types``,
