@@ -26,8 +26,11 @@ def frequent_itemsets(transactions: DataFrame, items: str = "items",
     data = transactions.select(
         F.array_distinct(F.filter(F.col(items), lambda x: x.isNotNull()))
         .alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support,
-                     minConfidence=1.0).fit(data)
+    # Mine in item groups spread over the cluster's cores rather than as
+    # many groups as the input happens to have partitions.
+    groups = 2 * transactions.sparkSession.sparkContext.defaultParallelism
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0,
+                     numPartitions=groups).fit(data)
     return model.freqItemsets.select(F.array_sort("items").alias("items"),
                                      F.col("freq").cast("bigint").alias("freq"))
 
