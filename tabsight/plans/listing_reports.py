@@ -203,9 +203,12 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_regression_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """One least-squares price model per normalised city."""
     rows = prep.drop_incomplete(listings(spark, data_dir))
-    fitted = models.grouped_least_squares(
-        rows, grouping_key(F.col("city")), REGRESSION_TARGET,
-        tuple(REGRESSION_FEATURES))
+    features = tuple(REGRESSION_FEATURES)
+    # Moments per raw spelling first (JVM, map-side), so the normalising UDF
+    # runs once per distinct spelling; spellings of one city are merged.
+    raw = models.group_moments(rows, F.col("city"), REGRESSION_TARGET, features)
+    merged = models.merge_moments(raw, grouping_key(F.col("group")))
+    fitted = models.least_squares_from_moments(merged, features)
     return fitted.select(F.col("group").alias("city"), "feature", "coefficient",
                          "intercept", "rows")
 
