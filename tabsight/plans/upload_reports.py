@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabsight.functions.scan import running_sum
 from tabsight.operators import uploads as U
 from tabsight.operators.inference import column_kinds
-from tabsight.session import output_dir
+from tabsight.session import materialize, output_dir
 from tabsight.sinks import record_statuses
 from tabsight.sources import delimited as D
 from tabsight.sources import json_docs as J
@@ -163,7 +163,8 @@ def _json(spark, data_dir):
 def json_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each JSON upload classified as document, JSON Lines or corrupt."""
     jl, docs = _json(spark, data_dir)
-    return J.classify(docs, J.line_checks(jl))
+    docs = materialize(docs, "json-documents")
+    return J.classify(docs, J.line_checks(J.lines_to_check(jl, docs)))
 
 
 def read_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +176,8 @@ def read_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Object lines of every JSON Lines upload."""
     jl, docs = _json(spark, data_dir)
-    checks = J.line_checks(jl).persist()
+    docs = materialize(docs, "json-documents")
+    checks = J.line_checks(J.lines_to_check(jl, docs)).persist()
     try:
         kinds = J.classify(docs, checks).where(F.col("kind") == "lines")
         rows = (checks.join(kinds.select("upload_id"), "upload_id", "left_semi")
@@ -251,7 +253,8 @@ def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.lit(None).cast("string").alias("error")))
     jl = J.json_lines(reg, lines)
     docs, recs = J.parse_documents(jl)
-    kinds = J.classify(docs, J.line_checks(jl))
+    docs = materialize(docs, "json-documents")
+    kinds = J.classify(docs, J.line_checks(J.lines_to_check(jl, docs)))
     keys = (recs.select("upload_id", F.explode("keys").alias("k"))
             .groupBy("upload_id").agg(F.count_distinct("k").alias("n_keys")))
     is_doc = F.col("kind") == "document"

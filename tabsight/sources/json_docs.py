@@ -387,6 +387,13 @@ def document_records(jlines: DataFrame, whole_below: int | None = None) -> DataF
     return _parse(jlines, whole_below)[1]
 
 
+def lines_to_check(jlines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The lines of uploads that are not one valid document - the only
+    ones whose lines decide between JSON Lines and corrupt."""
+    return jlines.join(docs.where(~F.col("valid")).select("upload_id"), "upload_id",
+                       "left_semi")
+
+
 def line_checks(jlines: DataFrame) -> DataFrame:
     """Per line: ``upload_id, line_no, blank, valid, is_object, keys, record``."""
     return jlines.select("upload_id", "line_no", inspect_line("line").alias("c")) \
@@ -400,7 +407,10 @@ def classify(docs: DataFrame, checks: DataFrame) -> DataFrame:
     per_upload = checks.groupBy("upload_id").agg(
         F.count_if(~F.col("blank")).alias("non_blank"),
         F.count_if(~F.col("blank") & F.col("valid")).alias("valid_lines"))
-    joined = docs.join(per_upload, "upload_id")
+    # Line checks are only needed (and may only be given) for uploads that
+    # are not one valid document.
+    joined = docs.join(per_upload, "upload_id", "left").fillna(
+        0, subset=["non_blank", "valid_lines"])
     is_lines = (F.col("non_blank") >= 2) & (F.col("valid_lines") == F.col("non_blank"))
     kind = (F.when(F.col("valid"), "document").when(is_lines, "lines")
             .otherwise("corrupt"))
