@@ -207,9 +207,19 @@ def upload_lines_ingest(source: DataFrame, uploads: DataFrame, root: str) -> Non
         heads = D.headers(dl)
         recs = D.records(dl)
         aligned = D.aligned_records(recs, heads)
-        write_batch(aligned.select("upload_id", "file_type", "record_no", "fields"),
-                    batch_id, f"{root}/records")
-        write_batch(D.malformed_records(recs, heads), batch_id, f"{root}/quarantine")
+        # One marker row per touched upload (record_no NULL): the batch then
+        # replaces the upload's earlier output even when no record remains.
+        markers = touched.select("upload_id", F.lit(None).cast("string").alias("file_type"),
+                                 F.lit(None).cast("bigint").alias("record_no"),
+                                 F.lit(None).cast("array<string>").alias("fields"))
+        write_batch(aligned.select("upload_id", "file_type", "record_no", "fields")
+                    .unionByName(markers), batch_id, f"{root}/records")
+        bad = D.malformed_records(recs, heads)
+        write_batch(bad.unionByName(touched.select(
+            "upload_id", *[F.lit(None).cast(t).alias(n) for n, t in
+                           [("record_no", "bigint"), ("reason", "string"),
+                            ("n_fields", "int"), ("n_header", "int"), ("raw", "string")]])),
+            batch_id, f"{root}/quarantine")
 
     run_until_caught_up(_start(source, root, handler, mode="append"))
 
@@ -219,6 +229,7 @@ def upload_lines_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = stream_root(spark, "upload_ingest")
     upload_lines_ingest(stream_table(spark, data_dir, "upload_lines"),
                         read_table(spark, data_dir, "uploads"), root)
-    return latest_group(spark, f"{root}/records", ["upload_id"],
-                        "upload_id bigint, file_type string, record_no bigint, "
-                        "fields array<string>")
+    records = latest_group(spark, f"{root}/records", ["upload_id"],
+                           "upload_id bigint, file_type string, record_no bigint, "
+                           "fields array<string>")
+    return records.where(F.col("record_no").isNotNull())

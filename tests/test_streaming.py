@@ -111,7 +111,7 @@ def test_upload_lines_ingest_equals_batch(spark, small_dir, tmp):
         S.upload_lines_ingest(source, uploads, root)
 
     root = run_in_two_sessions(spark, lines, "upload_lines", start, tmp)
-    got = latest_group(spark, f"{root}/records", ["upload_id"])
+    got = latest_group(spark, f"{root}/records", ["upload_id"]).where("record_no IS NOT NULL")
     want = (U.read_csv_records(spark, small_dir).withColumn("file_type", F.lit("csv"))
             .unionByName(U.read_tsv_records(spark, small_dir)
                          .withColumn("file_type", F.lit("txt"))))
