@@ -7,10 +7,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def write_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+def write_batch(batch: DataFrame, batch_id: int, table: str,
+                partition_by: str | None = None) -> None:
     """Write one micro-batch's changes; a replayed batch overwrites its own
-    folder, which makes the sink idempotent."""
-    batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    folder, which makes the sink idempotent.  ``partition_by`` lays the rows
+    out by that column so later reads can prune to the parts they need."""
+    writer = batch.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{table}/batch_id={batch_id}")
+
+
+def history_of(spark: SparkSession, table: str, column: str, values: list) -> DataFrame:
+    """Rows of a partitioned change table whose partition ``column`` is one
+    of ``values`` (only those folders are read)."""
+    df = changes(spark, table)
+    return df.where(F.col(column).isin(values)).drop("batch_id")
 
 
 def changes(spark: SparkSession, table: str) -> DataFrame | None:

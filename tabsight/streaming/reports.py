@@ -18,7 +18,11 @@ from tabsight.session import work_dir
 from tabsight.sources import delimited as D
 from tabsight.sources.tables import read_table, stream_table
 from tabsight.streaming.changes import (
-    changes, latest_by_key, latest_group, run_until_caught_up, write_batch)
+    history_of, latest_by_key, latest_group, run_until_caught_up, write_batch)
+
+# Stored upload lines are laid out in this many buckets of upload_id, so a
+# batch re-reads only the buckets of the uploads it touched.
+UPLOAD_BUCKETS = 1024
 
 
 def stream_root(spark: SparkSession, name: str) -> str:
@@ -152,7 +156,8 @@ def status_counts_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_metrics_upsert(source: DataFrame, root: str) -> None:
     """Score runs as they arrive.  Every batch is appended to the run
-    history (``root/runs``, per batch, idempotent).  For each job in the
+    history (``root/runs``, per batch and job, idempotent); a batch reads
+    back only the history of its own jobs.  For each job in the
     batch only the runs from its earliest new run onwards are re-scored - a
     late run can change the baseline of later runs - starting from the
     baseline in force just before that point (one keyed aggregation over the
@@ -161,8 +166,9 @@ def run_metrics_upsert(source: DataFrame, root: str) -> None:
     spark = source.sparkSession
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, f"{root}/runs")
-        history = changes(spark, f"{root}/runs").drop("batch_id")
+        write_batch(batch, batch_id, f"{root}/runs", partition_by="job_name")
+        jobs = [r[0] for r in batch.select("job_name").distinct().collect()]
+        history = history_of(spark, f"{root}/runs", "job_name", jobs)
         first_new = (batch.groupBy("job_name")
                      .agg(F.min(F.struct("started_at", "run_id")).alias("__from")))
         point = F.struct("started_at", "run_id")
@@ -190,8 +196,9 @@ def run_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_lines_ingest(source: DataFrame, uploads: DataFrame, root: str) -> None:
     """Parse delimited upload lines as they arrive.  Lines are appended to
-    the line history per batch; every upload touched by a batch is parsed
-    again from its lines, and its records (and quarantined records) replace
+    the line history per batch (laid out by upload bucket); every upload
+    touched by a batch is parsed again from its lines, reading only the
+    touched buckets, and its records (and quarantined records) replace
     the upload's earlier output, so a record appears once all its lines are
     present and repeated lines add nothing."""
     spark = source.sparkSession
@@ -199,8 +206,10 @@ def upload_lines_ingest(source: DataFrame, uploads: DataFrame, root: str) -> Non
     intake = upload_intake(uploads)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, f"{root}/lines")
-        history = changes(spark, f"{root}/lines").drop("batch_id")
+        bucketed = batch.withColumn("bucket", F.pmod(F.col("upload_id"), F.lit(UPLOAD_BUCKETS)))
+        write_batch(bucketed, batch_id, f"{root}/lines", partition_by="bucket")
+        buckets = [r[0] for r in bucketed.select("bucket").distinct().collect()]
+        history = history_of(spark, f"{root}/lines", "bucket", buckets).drop("bucket")
         touched = batch.select("upload_id").distinct()
         lines = history.join(touched, "upload_id", "left_semi")
         dl = D.delimited_lines(intake, lines)
