@@ -5,16 +5,20 @@ line``).  Turning lines into records needs to know, at every line, whether a
 quoted field is still open from earlier lines.  That state is found without
 gathering a file in one place:
 
-1. Every line is classified with two anchored regular expressions: does it
-   end inside a quoted field when it starts outside one, and when it starts
-   inside one?  Each line is then a constant, an identity or a swap on the
-   two-valued state.
-2. The state at each line follows from the last constant line before it and
-   the parity of swaps since, both ordered scans chunked by line number (see
-   :mod:`tabsight.functions.scan`), so one huge upload is still parsed by many
-   tasks.
-3. Record numbers are a chunked running count of record-start lines, and a
-   record's lines are gathered by (upload_id, record_no) - a few lines each.
+1. Every line is classified with two anchored regular expressions (lines
+   without a double quote skip them): does it end inside a quoted field when
+   it starts outside one, and when it starts inside one?  Each line is then
+   a constant, an identity or a swap on the two-valued state.
+2. Lines are shuffled once by (upload_id, block of line numbers).  One
+   ordered pass per block gives each line's state - from the last constant
+   line before it and the parity of swaps since - and its running count of
+   record starts, for both possible states at the block's start.
+3. One summary row per block (its exit state and record starts for either
+   start state) is scanned per upload to fix each block's actual start state
+   and record offset; these small carries are joined back, so one huge
+   upload is still parsed by many tasks.
+4. Single-line records are complete as they are; only the lines of
+   multi-line records are gathered by (upload_id, record_no).
 
 Fields follow RFC 4180: a field that starts with a double quote may hold
 separators and line breaks, and a doubled quote inside it is one quote;
