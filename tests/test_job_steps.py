@@ -50,3 +50,26 @@ def test_kmeans_assign_picks_the_nearest_result_centre(spark, small_dir):
     nearest = F.least(*dists)
     bad = rows.where(F.abs(F.col("distance") - nearest) > 1e-9).count()
     assert bad == 0 and rows.count() > 0
+
+
+def test_upload_steps_record_statuses(spark, small_dir):
+    from tabsight.plans import upload_reports as U
+    out = tempfile.mkdtemp(prefix="tabsight-uploads-")
+    spark.conf.set("tabsight.output.dir", out)
+    try:
+        reg = U.upload_intake(spark, small_dir)
+        n_jobs = reg.select("job_id").distinct().count()
+        log = spark.read.parquet(f"{out}/intake/status")
+        per_job = log.groupBy("job_id").agg(
+            F.sort_array(F.collect_list(F.struct("ts", "status"))).alias("s"))
+        assert per_job.count() == n_jobs
+        assert all([x.status for x in r.s] == ["RECEIVED", "STORED"] for r in per_job.collect())
+        result = U.upload_validation(spark, small_dir)
+        failed = result.where("status = 'FAILED'").count()
+        vlog = spark.read.parquet(f"{out}/validation/status")
+        assert vlog.where("status = 'VALIDATING'").count() == result.count()
+        errors = vlog.where("status = 'FAILED'").select(
+            F.get_json_object("detail", "$.error").alias("e")).collect()
+        assert len(errors) == failed and all(r.e for r in errors)
+    finally:
+        spark.conf.unset("tabsight.output.dir")
