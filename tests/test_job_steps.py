@@ -73,3 +73,24 @@ def test_upload_steps_record_statuses(spark, small_dir):
         assert len(errors) == failed and all(r.e for r in errors)
     finally:
         spark.conf.unset("tabsight.output.dir")
+
+
+def test_quarantine_and_pdf_statistics_outputs(spark, small_dir):
+    from tabsight.plans import upload_reports as U
+    out = tempfile.mkdtemp(prefix="tabsight-outputs-")
+    spark.conf.set("tabsight.output.dir", out)
+    try:
+        bad = U.quarantine_malformed_rows(spark, small_dir)
+        good = spark.read.parquet(f"{out}/quarantine/parsed")
+        everything = U.read_csv_records(spark, small_dir).count() + \
+            U.read_tsv_records(spark, small_dir).count()
+        assert bad.count() + good.count() == everything
+        assert good.join(bad, ["upload_id", "record_no"]).count() == 0
+        stats = U.pdf_descriptive_statistics(spark, small_dir)
+        uploads = stats.count()
+        assert len(glob.glob(f"{out}/pdf_statistics/stats_table/upload_id=*")) == uploads
+        assert len(glob.glob(f"{out}/pdf_statistics/stats_summary/upload_id=*")) == uploads
+        log = spark.read.parquet(f"{out}/pdf_statistics/status")
+        assert log.where("status = 'RUNNING'").count() == log.where("status = 'FINISHED'").count()
+    finally:
+        spark.conf.unset("tabsight.output.dir")
