@@ -81,3 +81,23 @@ def test_requested_tree_fits_steps(spark):
     preds = json.loads(out.result)
     truth = {float(x): [0.0, 10.0, 100.0, 110.0][x // 2] for x in range(8)}
     assert preds and all(math.isclose(p["prediction"], truth[p["features"][0]]) for p in preds)
+
+
+def test_requested_statistics_agree_with_upload_profiles(spark, small_dir):
+    from tabsight.plans import requested_runs, upload_reports
+    runs = requested_runs.run_requested_jobs(spark, small_dir)
+    stats = runs.where("job_name = 'Statistics' AND status = 'FINISHED'").collect()
+    profiles = {}
+    for r in upload_reports.profile_per_upload(spark, small_dir).collect():
+        profiles.setdefault(r.upload_id, {})[r.column_name] = (r.rows, r.null_pct)
+    checked = 0
+    for r in stats:
+        if r.upload_id not in profiles:
+            continue
+        result = json.loads(r.result)
+        for col in result["stats"]:
+            rows, pct = profiles[r.upload_id][col["column"]]
+            assert result["rows"] == rows
+            assert math.isclose(col["null_pct"], pct, abs_tol=1e-9)
+            checked += 1
+    assert checked > 0
