@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabsight.functions.columns import (
-    FLOATING_TYPES, c, complete_row, is_feature_type, is_number_type, missing,
-    type_name)
+    FLOATING_TYPES, c, complete_row, is_feature_type, is_number_type, type_name)
 
 
 def _rows_from_wide(wide: DataFrame, structs: list[Column]) -> DataFrame:
@@ -246,5 +245,4 @@ def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame
 
 __all__ = ["table_shape", "column_types", "select_numeric", "null_percentages",
            "summary_stats", "describe_columns", "profile", "distinct_counts",
-           "approx_distinct_counts", "approx_quantiles", "drop_incomplete",
-           "missing"]
+           "approx_distinct_counts", "approx_quantiles", "drop_incomplete"]
