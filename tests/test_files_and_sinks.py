@@ -82,3 +82,12 @@ def test_upsert_keeps_newest_row_per_key(spark, scratch):
     second = spark.createDataFrame([("a", 2, "z"), ("b", 3, "old")], "k string, v int, s string")
     got = {r.k: (r.v, r.s) for r in upsert_table(spark, path, second, ["k"], ["v"]).collect()}
     assert got == {"a": (2, "z"), "b": (5, "y")}
+
+
+def test_command_line_runs_a_report(spark, tiny_dir, scratch):
+    from tabsight.__main__ import main
+    assert main(["table_shape", tiny_dir, f"{scratch}/shape"]) == 0
+    row = spark.read.parquet(f"{scratch}/shape").first()
+    assert row.columns == 17 and row.rows > 0
+    assert main(["encode_items", tiny_dir, f"{scratch}/items", "--format", "csv"]) == 0
+    assert spark.read.option("header", True).csv(f"{scratch}/items").count() > 0
