@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import contextlib
 import tempfile
 import uuid
 
@@ -51,9 +51,10 @@ def build_local_session(cores: int = 8, app: str = "tabsight",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint directory).  Only a local-mode session without one gets a
-    fresh folder of its own; a cluster session must name a shared folder.
+    It is read from ``spark.checkpoint.dir``, set when the session is built,
+    or else from the SparkContext's checkpoint directory.  Only a local-mode
+    session without either gets a fresh folder of its own; a cluster session
+    must name a shared folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -61,36 +62,59 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors")
+            "build the session with spark.checkpoint.dir set to a folder "
+            "shared by all executors")
     root = tempfile.mkdtemp(prefix="tabsight-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
+# Intermediate tables written by this process and not yet removed.
+_work_paths: list[str] = []
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run's output."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
+    """A new, unique path under the checkpoint root for one run's output.
+    Spark creates it when it writes there."""
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _work_paths.append(path)
     return path
 
 
+def remove_work_tables(spark: SparkSession, since: int = 0) -> None:
+    """Remove the intermediate tables that this process has written, from the
+    ``since``-th on.  Call it once the results built on them are written."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    while len(_work_paths) > since:
+        path = jvm.org.apache.hadoop.fs.Path(_work_paths.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
+@contextlib.contextmanager
+def temporary_tables(spark: SparkSession):
+    """Remove on leaving the block the intermediate tables written inside it:
+    write the block's results before it ends."""
+    since = len(_work_paths)
+    try:
+        yield
+    finally:
+        remove_work_tables(spark, since)
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
     """Where report results are written: ``tabsight.output.dir`` if set,
-    else a fresh folder under the checkpoint root."""
-    base = spark.conf.get("tabsight.output.dir", None)
-    if base:
-        return f"{base.rstrip('/')}/{name}"
-    return work_dir(spark, name)
+    else a fresh folder under the checkpoint root, which is kept."""
+    base = (spark.conf.get("tabsight.output.dir", None)
+            or f"{checkpoint_root(spark)}/out-{uuid.uuid4().hex[:12]}")
+    return f"{base.rstrip('/')}/{name}"
 
 
 def materialize(df, name: str):
     """Write ``df`` once as a Parquet table in a new folder under the
     checkpoint root and return it read back: later branches read the table
-    instead of recomputing the lineage, and lost executors cost nothing."""
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    instead of recomputing the lineage, and lost executors cost nothing.
+    The table stays until ``remove_work_tables`` or the end of the enclosing
+    ``temporary_tables`` block."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,7 +7,6 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -19,10 +18,6 @@ def spark():
     from tabsight.session import build_local_session
     session = build_local_session(4, app="tabsight-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="tabsight-tests-")
-        session.sparkContext.setCheckpointDir(root)
-        session.conf.set("spark.checkpoint.dir", root)
     yield session
     session.stop()
 
