@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsight.llm import decontaminate, main_text, quality_votes, shards, token_files
+from tabsight.llm import decontaminate, main_text, ngram_join, quality_votes, shards, token_files
 from tabsight.session import materialize, work_dir
 from tabsight.sources.tables import read_table
 
@@ -71,3 +71,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         quality_votes.base_failed().alias("base_failed"),
         quality_votes.verdict(model).alias("kept"),
         model.posterior(quality_votes.votes()).alias("good_probability"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's set size and component of near copies."""
+    return ngram_join.link_documents(read_table(spark, sf_dir, "documents"))
