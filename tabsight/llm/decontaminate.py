@@ -28,9 +28,9 @@ BLOCK_WORDS = 500_000
 
 # Bytes as they count for matching: letters folded, all that is no letter,
 # digit or part of a wider character turned into a space.
-_PLAIN = FOLDED.copy()
-_PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
-_PLAIN = _PLAIN.tobytes()
+PLAIN = FOLDED.copy()
+PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
+_PLAIN = PLAIN.tobytes()
 
 
 def plain_words(text: bytes) -> list[bytes]:

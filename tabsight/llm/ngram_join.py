@@ -4,8 +4,9 @@ Two documents link when the Jaccard similarity of their n-gram sets reaches a
 threshold.  The join is exact:
 
 1. Documents with equal sets become one node.
-2. Linked sets share a gram among the rarest fifth or so of either.  Inverted
-   lists over just those grams give the candidates.
+2. All grams are counted.  Linked sets share a gram among the rarest fifth or
+   so of either, so inverted lists over just those grams give the candidates;
+   a document with enough grams of its own is on no list.
 3. Candidates are searched as a T-occurrence problem with DivideSkip: short
    inverted lists are merged, long ones are probed for what the merge left.
 
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,17 @@ from tabsight.session import materialize
 GRAM = 5
 SIMILAR = 80        # per cent
 
-# Grams in at least this share of documents are ordered by their frequency;
-# there can be no more of them than the mean set size divided by the share.
-FREQUENT = 0.0005
+# Postings (gram, document) that one task counts at a time.
+POSTINGS = 2_000_000
+
+# Grams are counted by this many leading bits of their hashes.
+GRAM_BITS = 48
+
+# Documents of a list that all its others are compared with in one turn.
+COMPARED = 4
+
+# Cells of the bit table that tells which documents' sets are looked for.
+CELLS = 1 << 23
 
 
 def gram_sets(texts: pa.Array, n: int = GRAM) -> Iterator[np.ndarray]:
@@ -55,86 +64,115 @@ def gram_sets(texts: pa.Array, n: int = GRAM) -> Iterator[np.ndarray]:
                 yield np.array([h] if len(whole) else [], np.uint64)
 
 
-def _frequent_grams(texts: DataFrame, n: int) -> np.ndarray:
-    """Grams in many documents, from the rarest to the most frequent.
+def _digest(grams: np.ndarray) -> int:
+    """64 bits that stand for a set."""
+    return int((mixed(grams).sum() ^ np.uint64(len(grams))).view(np.int64))
 
-    They only set the order in which a document's grams are tried, never the
-    result, so counts within a task that are too small to matter are left out.
-    """
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(gram_sets(batch.column(0), n))
-            grams, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]),
-                                      return_counts=True)
-            many = counts >= max(2, FREQUENT * len(sets))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[many].view(np.int64)), pa.array(counts[many]),
-                 pa.array(np.zeros(many.sum(), np.int64))], ["gram", "docs", "rows"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([None], pa.int64()), pa.array([len(sets)]), pa.array([len(sets)])],
-                ["gram", "docs", "rows"])
-
-    counts = materialize(texts.mapInArrow(counted, "gram long, docs long, rows long")
-                         .groupBy("gram").agg(F.sum("docs").alias("docs")), "grams")
-    rows = counts.filter("gram IS NULL").first()
-    if not rows:
-        return np.zeros(0, np.uint64)
-    frequent = (counts.filter(F.col("gram").isNotNull() & (F.col("docs") >= FREQUENT * rows["docs"]))
-                .orderBy("docs", "gram").select("gram").toArrow())
-    return frequent.column(0).to_numpy().view(np.uint64)
-
-
-def _digest(grams: np.ndarray) -> bytes | None:
-    """128 bits that tell a set from all others."""
-    return np.array([grams.sum(), mixed(~grams).sum()]).tobytes() if len(grams) else None
-
-
-def _whole_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    """Sets of texts that have the digest looked for: rows may share an id."""
-    for batch in batches:
-        row = 0
-        for grams, digest in zip(gram_sets(batch.column("text"), n), batch.column("digest")):
-            if _digest(grams) == digest.as_py():
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("node").slice(row, 1),
-                     pa.array([grams.view(np.int64)], pa.list_(pa.int64()))], ["node", "grams"])
-            row += 1
-
-
-def _mark_sets(docs: DataFrame, frequent: np.ndarray, n: int, similar: int) -> DataFrame:
-    """Per document: size of its set, a 128-bit digest of it, and the grams of
-    which linked sets must share one."""
-    order = np.argsort(frequent)
-    known = frequent[order]
-
-    def rarest(grams: np.ndarray) -> np.ndarray:
-        size = len(grams)
-        keep = size - -(-similar * size // 100) + 1
-        if not len(known) or not size:
-            return grams[:keep]
-        at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-        rank = np.where(known[at] == grams, order[at] + 1, 0)
-        return grams[np.argsort(rank, kind="stable")[:keep]]
 
+def _mark_sets(docs: DataFrame, n: int) -> DataFrame:
+    """Each document's id with size and digest (its node) of its set."""
     def marked(texts: pa.Array) -> pa.Array:
-        sizes, digests, rare = [], [], []
-        for grams in gram_sets(texts, n):
-            sizes.append(len(grams))
-            digests.append(_digest(grams))
-            rare.append(rarest(grams).view(np.int64))
-        bounds = np.cumsum([0, *map(len, rare)]).astype(np.int32)
+        found = [(len(g), _digest(g) if len(g) else None) for g in gram_sets(texts, n)]
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-             pa.ListArray.from_arrays(pa.array(bounds), pa.array(
-                 np.concatenate([*rare, np.zeros(0, np.int64)])))],
-            ["size", "digest", "rare"])
+            [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["size", "node"])
 
-    kind = T.StructType([T.StructField("size", T.LongType()), T.StructField("digest", T.BinaryType()),
-                         T.StructField("rare", T.ArrayType(T.LongType()))])
+    kind = T.StructType([T.StructField("size", T.LongType()), T.StructField("node", T.LongType())])
     mark = F.arrow_udf(marked, kind).asNondeterministic()
     return docs.select("id", mark("text").alias("m")).select("id", "m.*")
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Ascending 64-bit numbers as compressed differences."""
+    steps = np.diff(numbers, prepend=np.uint64(0))
+    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(raw: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(raw, count * 8, codec="zstd", asbytes=True), np.uint8)
+    return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64)[:, 0])
+
+
+_SHIFT = np.uint64(64 - GRAM_BITS)
+
+
+def _shared_grams(texts: DataFrame, n: int, parts: int) -> DataFrame:
+    """For every node, its grams that other nodes have too: rows of (node,
+    grams), an array of (documents with the gram, gram).
+
+    Postings travel in packed runs, one for each slice of texts and range of
+    hashes.  A range is counted by one task; a gram takes one posting for each
+    different set, so a frequent one outgrows its range only when there are
+    more different documents than a task can count.
+    """
+    width = -(-(1 << GRAM_BITS) // parts)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets, size = [], 0
+            for grams in chain(gram_sets(batch.column(0), n), [None]):
+                if grams is not None and len(grams):
+                    sets.append(grams)
+                    size += len(grams)
+                if sets and (grams is None or size > POSTINGS // 4):
+                    yield run(sets)
+                    sets, size = [], 0
+
+    def run(sets: list[np.ndarray]) -> pa.RecordBatch:
+        nodes = np.array([_digest(g) for g in sets])
+        grams = np.concatenate(sets) >> _SHIFT
+        owner = np.repeat(np.arange(len(sets), dtype=np.uint32), [len(g) for g in sets])
+        order = np.argsort(grams, kind="stable")
+        grams, owner = grams[order], owner[order]
+        cuts = np.searchsorted(grams, np.arange(parts + 1, dtype=np.uint64) * np.uint64(width))
+        used = np.flatnonzero(np.diff(cuts))
+        rows = []
+        for part in used:
+            a, b = cuts[part], cuts[part + 1]
+            there, index = np.unique(owner[a:b], return_inverse=True)
+            planes = np.ascontiguousarray(index.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+            rows.append((int(part), int(b - a), _packed(grams[a:b]),
+                         pa.compress(planes.tobytes(), codec="zstd", asbytes=True),
+                         nodes[there].tobytes()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows), (
+                pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+            ["part", "count", "grams", "owners", "nodes"])
+
+    def counted(table: pa.Table) -> pa.Table:
+        grams, nodes = [], []
+        for row in table.to_pylist():
+            k = row["count"]
+            grams.append(_unpacked(row["grams"], k))
+            planes = np.frombuffer(pa.decompress(row["owners"], 4 * k, codec="zstd", asbytes=True), np.uint8)
+            owner = np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32)[:, 0]
+            nodes.append(np.frombuffer(row["nodes"], np.int64)[owner])
+        grams, nodes = np.concatenate(grams), np.concatenate(nodes)
+        order = np.lexsort((nodes, grams))
+        grams, nodes = grams[order], nodes[order]
+        new = np.ones(len(grams), bool)
+        new[1:] = (grams[1:] != grams[:-1]) | (nodes[1:] != nodes[:-1])
+        grams, nodes = grams[new], nodes[new]       # equal sets count once
+        first = np.flatnonzero(np.diff(grams, prepend=grams[:1] ^ np.uint64(1)) != 0)
+        docs = np.diff(np.append(first, len(grams)))
+        docs = np.repeat(docs, docs)
+        shared = docs > 1
+        grams, nodes, docs = grams[shared], nodes[shared], docs[shared]
+        order = np.argsort(nodes, kind="stable")
+        grams, nodes, docs = grams[order], nodes[order], docs[order]
+        first = np.flatnonzero(np.diff(nodes, prepend=nodes[:1] ^ 1) != 0)
+        return pa.Table.from_arrays(
+            [pa.array(nodes[first]), pa.ListArray.from_arrays(
+                pa.array(np.append(first, len(nodes)).astype(np.int32)),
+                pa.StructArray.from_arrays([pa.array(docs.astype(np.int64)),
+                                            pa.array(grams.view(np.int64))], ["docs", "gram"]))],
+            ["node", "grams"])
+
+    return (texts.mapInArrow(dealt, "part int, count long, grams binary, owners binary, nodes binary")
+            .groupBy("part").applyInArrow(
+                counted, "node long, grams array<struct<docs: long, gram: long>>"))
+
+
 def least_overlap(a, b, similar: int = SIMILAR):
     """Grams that sets of sizes ``a`` and ``b`` must share to link."""
     return -(-similar * (a + b) // (100 + similar))
@@ -199,55 +237,84 @@ def link_documents(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     id unless all its ids are NULL.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    frequent = _frequent_grams(rows.select("text"), n)
-    marks = materialize(_mark_sets(rows, frequent, n, similar), "marks")
-    nodes = materialize(
-        marks.filter("size > 0").groupBy("digest")
-        .agg(F.first("size").alias("size"), F.first("rare").alias("rare"), F.min("id").alias("id"))
-        .withColumn("node", F.monotonically_increasing_id()), "nodes")
-    found = _link_nodes(rows, nodes, n, similar)
-    roots = (nodes.select("digest", "node", "id").join(found, "node", "left")
-             .select("digest", "id", F.coalesce("root", "node").alias("root")))
+    marks = materialize(_mark_sets(rows, n), "marks")
+    found = _link_nodes(rows.select("text"), marks, n, similar)
+    roots = (marks.filter("size > 0").groupBy("node").agg(F.min("id").alias("id"))
+             .join(found, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root")))
     lowest = roots.groupBy("root").agg(F.min("id").alias("component_id"))
-    return (marks.select("id", "size", "digest")
-            .join(roots.join(lowest, "root").select("digest", "component_id"), "digest", "left")
+    return (marks.join(roots.join(lowest, "root").select("node", "component_id"), "node", "left")
             .select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
                     F.coalesce("component_id", "id").alias("component_id")))
 
 
-def _link_nodes(rows: DataFrame, nodes: DataFrame, n: int, similar: int) -> DataFrame:
-    """(node, root) for all nodes that link with another."""
-    by_gram = Window.partitionBy("gram")
-    lists = materialize(
-        nodes.select("node", "size", F.explode("rare").alias("gram"))
-        .withColumn("docs", F.count(F.lit(1)).over(by_gram)).filter("docs > 1").drop("docs"), "lists")
+def _whole_sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
+    """(node, grams) of the wanted nodes, found again in the texts.
+
+    A bit table of fixed size holds back nearly all other documents before
+    the exact join; with very many wanted nodes it only lets more through."""
+    cells = wanted.select(F.pmod("node", F.lit(CELLS)).cast("int").alias("cell")).distinct().toArrow()
+    bits = np.zeros(CELLS, bool)
+    bits[cells.column(0).to_numpy()] = True
+    table = np.packbits(bits).tobytes()
 
-    # Whole sets of the nodes on those lists, found again in the texts.
-    wanted = nodes.join(lists.select("node").distinct(), "node", "left_semi").select("node", "digest", "id")
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(np.frombuffer(table, np.uint8))
+        for batch in batches:
+            found = [(_digest(g), g.view(np.int64)) for g in gram_sets(batch.column(0), n)
+                     if len(g) and bits[_digest(g) % CELLS]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([d for d, _ in found], pa.int64()),
+                 pa.array([g for _, g in found], pa.list_(pa.int64()))], ["node", "grams"])
 
-    texts = (rows.withColumnRenamed("id", "_id")
-             .join(wanted, F.col("_id").eqNullSafe(F.col("id"))).select("node", "digest", "text"))
-    sets = materialize(texts.mapInArrow(partial(_whole_sets, n=n), "node long, grams array<long>")
-                       .dropDuplicates(["node"]), "sets")
+    return (texts.mapInArrow(whole, "node long, grams array<long>")
+            .join(wanted, "node", "left_semi").dropDuplicates(["node"]))
+
+
+def _link_nodes(texts: DataFrame, marks: DataFrame, n: int, similar: int) -> DataFrame:
+    """(node, root) for all nodes that link with another."""
+    sizes = marks.filter("size > 0").groupBy("node").agg(F.first("size").alias("size"))
+    postings = marks.agg(F.sum("size")).first()[0] or 0
+    shared = _shared_grams(texts, n, postings // POSTINGS + 1)
+    # A set's rarest grams come first; those that it has alone are on no list.
+    lists = materialize(
+        shared.groupBy("node").agg(F.flatten(F.collect_list("grams")).alias("grams"))
+        .join(sizes, "node")
+        .withColumn("keep", F.expr(
+            f"size - ceil({similar} * size / 100) + 1 - (size - size(grams))").cast("int"))
+        .filter("keep > 0")
+        .select("node", "size", F.explode(F.slice(F.sort_array("grams"), F.lit(1), F.col("keep"))).alias("g"))
+        .select("node", "size", "g.gram"), "lists")
+    sets = materialize(_whole_sets(texts, lists.select("node").distinct(), n), "sets")
 
     def close(one: str, other: str):
         return F.expr(f"100 * least({one}, {other}) >= {similar} * greatest({one}, {other})")
 
-    # Compare every document on a list with the list's first.
-    first = F.min(F.struct("node", "size")).over(by_gram)
-    pairs = (lists.withColumn("first", first).filter("node <> first.node")
-             .filter(close("size", "first.size"))
-             .select(F.col("first.node").alias("one"), F.col("node").alias("other")).distinct())
-    links = materialize(_search(pairs, sets, similar), "found")
-    found = components(links, "one", "other")
+    links = found = None
+    rooted = lists.withColumn("root", F.col("node"))
+    for turn in count():
+        # Compare every document on a list with a few of the list's, other
+        # ones each turn, for as long as that links more documents.
+        order = Window.partitionBy("gram").orderBy(F.xxhash64("node", F.lit(turn)), "node")
+        few = (rooted.withColumn("place", F.row_number().over(order)).filter(f"place <= {COMPARED}")
+               .select("gram", F.col("node").alias("one"), F.col("size").alias("one_size"),
+                       F.col("root").alias("one_root")))
+        pairs = (few.join(rooted, "gram").filter("root <> one_root").filter(close("size", "one_size"))
+                 .select(F.least("one", "node").alias("one"), F.greatest("one", "node").alias("other"))
+                 .distinct())
+        more = materialize(_search(pairs, sets, similar), "found")
+        if more.isEmpty():
+            break
+        links = links.union(more) if links else more
+        found = components(links, "one", "other")
+        rooted = materialize(lists.join(found, "node", "left")
+                             .withColumn("root", F.coalesce("root", "node")), "rooted")
 
     # What is left are pairs between components.  Each list's largest
-    # component is only compared with the others, never with itself.
-    rooted = materialize(lists.join(found, "node", "left")
-                         .withColumn("root", F.coalesce("root", "node")), "rooted")
-    sizes = rooted.groupBy("gram", "root").agg(F.count(F.lit(1)).alias("docs"))
-    largest = (sizes.groupBy("gram").agg(F.max_by("root", F.struct("docs", "root")).alias("largest"),
-                                         F.count(F.lit(1)).alias("parts"))
+    # component is only compared with the others, never with itself, and a
+    # pair must be on enough lists together for the rest to make up the total.
+    counts = rooted.groupBy("gram", "root").agg(F.count(F.lit(1)).alias("docs"))
+    largest = (counts.groupBy("gram").agg(F.max_by("root", F.struct("docs", "root")).alias("largest"),
+                                          F.count(F.lit(1)).alias("parts"))
                .filter("parts > 1").drop("parts"))
     split = rooted.join(largest, "gram")
     minor = split.filter("root <> largest").select(
@@ -255,9 +322,15 @@ def _link_nodes(rows: DataFrame, nodes: DataFrame, n: int, similar: int) -> Data
     pairs = (minor.join(split, "gram")
              .filter("root <> one_root AND (root = largest OR node > one)")
              .filter(close("size", "one_size"))
-             .select("one", F.col("node").alias("other")).distinct())
+             .groupBy(F.least("one", "node").alias("one"), F.greatest("one", "node").alias("other"))
+             .agg(F.count(F.lit(1)).alias("lists"), F.first("size").alias("a"), F.first("one_size").alias("b"))
+             .filter(f"lists + ceil({similar} * greatest(a, b) / 100) - 1"
+                     f" >= ceil({similar} * (a + b) / {100 + similar})")
+             .select("one", "other"))
     more = materialize(_search(pairs, sets, similar), "found")
-    return components(links.union(more), "one", "other") if not more.isEmpty() else found
+    if more.isEmpty():
+        return found if found else lists.select("node", F.col("node").alias("root")).distinct()
+    return components(links.union(more) if links else more, "one", "other")
 
 
 def one_per_group(docs: DataFrame, *, id_column: str = "doc_id", **options) -> DataFrame:

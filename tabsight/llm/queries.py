@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsight.llm import decontaminate, main_text, ngram_join, quality_votes, shards, token_files
+from tabsight.llm import (decontaminate, main_text, mixing, ngram_join, quality_votes, shards,
+                          token_files, toxicity)
 from tabsight.session import materialize, work_dir
 from tabsight.sources.tables import read_table
 
@@ -76,3 +77,50 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's set size and component of near copies."""
     return ngram_join.link_documents(read_table(spark, sf_dir, "documents"))
+
+
+# Terms by which toxic documents are told apart: attacks on a person's wits or
+# worth, and contempt for people as such.
+INSULTS = ["clown", "idiot", "loser", "moron", "stupid"]
+CONTEMPT = ["disgusting", "pathetic", "scum", "trash", "worthless"]
+LANGUAGES = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity categories, predicted from the labelled ones."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    toxic = (labels.filter("toxic = 1").join(docs.select("doc_id", "text"), "doc_id")
+             .select("doc_id", *(F.lower("text").rlike(rf"\b({'|'.join(terms)})\b").alias(name)
+                                 for name, terms in (("insult", INSULTS), ("contempt", CONTEMPT)))))
+    known = (labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").join(toxic, "doc_id", "left")
+             .select("doc_id", "insult", "contempt", (F.col("toxic") == 1).alias("toxic")))
+    chain = toxicity.fit_chain(docs, known, ["insult", "contempt", "toxic"])
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), chain).select(
+        "doc_id", (F.col("toxicity.toxic") >= 0.5).alias("is_toxic"), "toxicity.*")
+
+
+def _domain_members(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents with their languages' probabilities, learnt from well-written
+    labelled documents."""
+    known = (docs.join(labels.filter("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+             .filter(F.col("lang").isin(list(LANGUAGES)))
+             .select("doc_id", F.col("lang").alias("domain")))
+    return mixing.add_domains(docs, known, list(LANGUAGES))
+
+
+def language_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often to use each document so that languages get their shares."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    members = materialize(_domain_members(docs, read_table(spark, sf_dir, "labels"))
+                          .select("doc_id", "membership"), "members")
+    rate, _ = mixing.fit_rates(members, list(LANGUAGES.values()))
+    return members.select("doc_id", F.col("membership.tokens").alias("n_tokens"), rate.alias("rate"),
+                          *(F.col("membership.domains")[i].alias(f"p_{name}")
+                            for i, name in enumerate(LANGUAGES)))
+
+
+def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents with scarce languages repeated; none is dropped."""
+    members = materialize(_domain_members(docs, labels), "members")
+    rate, _ = mixing.fit_rates(members, list(LANGUAGES.values()), least=1.0)
+    return mixing.mix(docs, members, rate)
