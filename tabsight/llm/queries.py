@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsight.llm import (decontaminate, main_text, mixing, ngram_join, quality_votes, shards,
-                          token_files, toxicity)
+from tabsight.llm import (decontaminate, fuzzy_lines, main_text, mixing, ngram_join, quality_votes,
+                          shards, surrogates, token_files, toxicity)
 from tabsight.session import materialize, work_dir
 from tabsight.sources.tables import read_table
 
@@ -124,3 +124,14 @@ def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     members = materialize(_domain_members(docs, labels), "members")
     rate, _ = mixing.fit_rates(members, list(LANGUAGES.values()), least=1.0)
     return mixing.mix(docs, members, rate)
+
+
+def fuzzy_line_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's lines that repeat an earlier line of the corpus."""
+    return fuzzy_lines.repeated_lines(read_table(spark, sf_dir, "documents"))
+
+
+def private_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents with surrogates for personal data and secrets."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key="corpus")
