@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tabsight.llm.decontaminate import PLAIN
 from tabsight.llm.texts import find_words, text_slices
 
-FEATURES = 1500
+FEATURES = 500
 
 
 def word_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, int]]:
@@ -93,29 +93,30 @@ class Linear:
 
 def fit_logistic(features: np.ndarray, truth: np.ndarray, penalty: float = 1e-3,
                  tolerance: float = 1e-4) -> Linear:
-    """Regularised logistic regression by accelerated gradient steps."""
+    """Regularised logistic regression by Newton steps, each no longer than it
+    improves the fit."""
     n, k = features.shape
     share = (truth.sum() + .5) / (n + 1)
-    model = Linear(np.zeros(k, np.float32), float(np.log(share / (1 - share))))
+    start = Linear(np.zeros(k, np.float32), float(np.log(share / (1 - share))))
     if not n or truth.all() or not truth.any():
-        return model
-    v = np.ones(k, np.float32)
-    for _ in range(20):         # largest eigenvalue, for the step size
-        v = features.T @ (features @ v)
-        size = float(np.linalg.norm(v)) or 1.0
-        v /= size
-    step = 1 / (size / n / 4 + 0.25 + penalty)
-    ahead, pace = model, 1.0
+        return start
+    x = np.column_stack([features, np.ones(n, np.float32)]).astype(np.float32)
+    ridge = np.append(np.full(k, penalty * n), 1e-6 * n)
+    w = np.append(start.weights, start.constant).astype(float)
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w.astype(np.float32)
+        return float((np.logaddexp(0, z) - truth * z).sum() + ridge @ (w * w) / 2)
+
+    now = loss(w)
     while True:
-        wrong = ahead(features) - truth
-        slope = features.T @ wrong / n + penalty * ahead.weights
-        new = Linear(ahead.weights - step * slope, ahead.constant - step * float(wrong.mean()))
-        if max(np.abs(slope).max(initial=0), abs(wrong.mean())) < tolerance:
-            return new
-        pace, last = (1 + np.sqrt(1 + 4 * pace * pace)) / 2, pace
-        push = (last - 1) / pace
-        if slope @ (new.weights - model.weights) > 0:
-            pace, push = 1.0, 0.0
-        ahead = Linear(new.weights + push * (new.weights - model.weights),
-                       new.constant + push * (new.constant - model.constant))
-        model = new
+        p = 1 / (1 + np.exp(-np.clip(x @ w.astype(np.float32), -30, 30)))
+        slope = x.T @ (p - truth) + ridge * w
+        bend = (x * (p * (1 - p)).astype(np.float32)[:, None]).T @ x + np.diag(ridge)
+        step = np.linalg.solve(bend, slope)
+        size = 1.0
+        while size > 1e-3 and loss(w - size * step) > now:
+            size /= 2
+        w, before, now = w - size * step, now, loss(w - size * step)
+        if before - now <= tolerance * n * 0.01:
+            return Linear(w[:-1].astype(np.float32), float(w[-1]))

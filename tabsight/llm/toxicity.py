@@ -20,7 +20,7 @@ from tabsight.llm.classifier import (Linear, fit_logistic, labelled_sample, pres
                                      telling_words, word_sets)
 
 # Labelled documents that a chain is fitted on at most.
-SAMPLE = 6000
+SAMPLE = 4000
 FOLDS = 4
 
 
