@@ -86,13 +86,13 @@ def measure_texts(docs: DataFrame, text_column: str = "text") -> DataFrame:
 # for the text.  Elsewhere, as when a rule's own fault is merely absent, the
 # rule abstains.
 RULES = {
-    "symbols": ("n_symbols / n_words", 0.10, None),
-    "repeats": ("n_repeat_words / n_words", 0.30, None),
-    "duplicate_lines": ("n_dup_lines / n_lines", 0.40, None),
+    "symbols": ("n_symbols / greatest(n_words, 1)", 0.10, None),
+    "repeats": ("n_repeat_words / greatest(n_words, 1)", 0.30, None),
+    "duplicate_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.40, None),
     "capitals": ("n_capitals / greatest(n_letters, 1)", 0.40, (0.002, 0.08)),
-    "long_words": ("word_chars / n_words", 14.0, (3.5, 7.0)),
-    "short_words": ("n_words / word_chars", 0.50, None),
-    "brevity": ("50 / n_words", 1.01, (0.0, 0.5)),
+    "long_words": ("word_chars / greatest(n_words, 1)", 14.0, (3.5, 7.0)),
+    "short_words": ("n_words / greatest(word_chars, 1)", 0.50, None),
+    "brevity": ("50 / greatest(n_words, 1)", 1.01, (0.0, 0.5)),
 }
 
 # A rule's bounds are set so that at most this share of good documents breaks
