@@ -90,11 +90,19 @@ def statistics_results(runs: DataFrame, cells: DataFrame, columns: DataFrame) ->
     """Per Statistics run: rows, columns and every column's NULL share,
     count, mean, stddev, min and max (as JSON)."""
     rows = cells.groupBy("upload_id").agg(F.count_distinct("record_no").alias("rows"))
+    number = F.col("value").try_cast("double")
+
+    def extreme_value(extreme):
+        """By value in columns of numbers, else by text."""
+        ranked = F.when(number.isNotNull(), F.struct(number.alias("number"), "value"))
+        return (F.when(F.count(number) == F.count("value"), extreme(ranked)["value"])
+                .otherwise(extreme("value")))
+
     per_col = (cells.groupBy("upload_id", "column").agg(
         F.count("value").alias("count"),
         F.avg(F.col("value").try_cast("double")).alias("mean"),
         F.stddev_samp(F.col("value").try_cast("double")).alias("stddev"),
-        F.min("value").alias("min"), F.max("value").alias("max")))
+        extreme_value(F.min).alias("min"), extreme_value(F.max).alias("max")))
     per_col = (per_col.join(rows, "upload_id")
                .withColumn("null_pct", F.lit(100.0) * (F.col("rows") - F.col("count"))
                            / F.col("rows")))

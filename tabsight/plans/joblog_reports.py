@@ -17,8 +17,7 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_status_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's current status, written to the status table."""
     cur = joblog.current_status(events(spark, data_dir))
-    return upsert_table(spark, output_dir(spark, "job_status"), cur, ["job_id"],
-                        ["last_arrived_at"])
+    return upsert_table(spark, output_dir(spark, "job_status"), cur, ["job_id"], ["ts"])
 
 
 def job_status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,12 @@ import json
 import time
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabsight.operators.scaling import scaling_metrics
+
 
 def _flatten_for_csv(df: DataFrame) -> DataFrame:
     cols = []
@@ -92,44 +93,43 @@ def run_timer(spark: SparkSession, runs_dir: str, job_name: str, nodes: int):
     t0 = time.perf_counter()
     yield result
     seconds = time.perf_counter() - t0
-    baseline = None
-    try:
-        log = spark.read.parquet(runs_dir)
-        row = (log.where((F.col("job_name") == job_name) & (F.col("nodes") == 1))
-               .orderBy(F.desc("started_at")).select("seconds").first())
-        baseline = row[0] if row else None
-    except AnalysisException:
-        baseline = None
-    if nodes == 1:
-        speedup, efficiency = 1.0, 1.0
-    elif baseline and seconds > 0:
-        speedup = baseline / seconds
-        efficiency = speedup / nodes
-    else:
-        speedup, efficiency = 0.0, 0.0
     (spark.createDataFrame([(job_name, nodes, started, seconds)], _RUN_SCHEMA)
      .write.mode("append").parquet(runs_dir))
-    result.update(execution_time_sec=seconds, speedup=speedup,
-                  efficiency=efficiency)
+    runs = spark.read.parquet(runs_dir).where(F.col("job_name") == job_name)
+    scored = scaling_metrics(runs, order=("started_at",))
+    score = scored.where(F.col("started_at") == F.lit(started)).first()
+    result.update(execution_time_sec=seconds, speedup=score["speedup"],
+                  efficiency=score["efficiency"])
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Complete versions of a table kept by ``upsert_table``, oldest first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(path, "v*/_SUCCESS"))
+    return sorted(f.getPath().getParent().toString() for f in done or [])
 
 
 def upsert_table(spark: SparkSession, path: str, fresh: DataFrame, keys: list[str],
                  order: list[str]) -> DataFrame:
-    """Merge ``fresh`` into the Parquet table at ``path``: per key, the row
-    with the greatest ``order`` wins (fresh rows win ties).  The merged
-    table is written next to the old one and then copied over it, so the old
-    table is never read while it is being replaced."""
-    cols = fresh.columns
-    try:
-        old = spark.read.parquet(path).select(*cols)
+    """Merge ``fresh`` into the table kept under ``path``: per key, the row
+    with the greatest ``order`` wins (fresh rows win ties).
+
+    Every merge writes a new version beside the old one and returns it.  A
+    version counts once it is complete, so a crash loses nothing.  Rows whose
+    columns differ from the table's are refused."""
+    versions = _versions(spark, path)
+    merged = fresh
+    if versions:
+        old = spark.read.parquet(versions[-1])
+        if dict(old.dtypes) != dict(fresh.dtypes):
+            raise ValueError(f"columns {fresh.dtypes} don't match the table's {old.dtypes}")
+        cols = fresh.columns
         both = (old.withColumn("__fresh", F.lit(0))
                 .unionByName(fresh.withColumn("__fresh", F.lit(1))))
         win = F.max_by(F.struct(*cols), F.struct(*[F.col(o) for o in order], "__fresh"))
         merged = both.groupBy(*keys).agg(win.alias("__row")).select("__row.*")
-    except AnalysisException:
-        fresh.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    staging = f"{path.rstrip('/')}.next"
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    number = int(versions[-1].rsplit("/v", 1)[1]) + 1 if versions else 1
+    version = f"{path.rstrip('/')}/v{number:010d}"
+    merged.write.mode("overwrite").parquet(version)
+    return spark.read.parquet(version)

@@ -48,7 +48,7 @@ def _field(sep: str, open_end: bool) -> str:
     plain = f'(?!")[^{s}]*+'
     if open_end:
         # A quoted field left open runs to the end of the record.
-        return f'(?:{quoted}|"(?:[^"]|"")*(?={s}\\z)|{plain})'
+        return f'(?:{quoted}|"(?:[^"{s}]|""|{s}(?!\\z))*+|{plain})'
     return f"(?:{quoted}|{plain})"
 
 
@@ -76,8 +76,8 @@ def split_fields(text: Column, sep: str) -> Column:
 def unquote(raw: Column) -> Column:
     """The value of a raw field: quotes removed and doubled quotes undone;
     empty fields become NULL."""
-    quoted = F.regexp_extract(raw, r'(?s)^"((?:[^"]|"")*)(?:"(.*))?\z', 1)
-    tail = F.regexp_extract(raw, r'(?s)^"((?:[^"]|"")*)(?:"(.*))?\z', 2)
+    quoted = F.regexp_extract(raw, r'(?s)^"((?:[^"]|"")*+)(?:"(.*))?\z', 1)
+    tail = F.regexp_extract(raw, r'(?s)^"((?:[^"]|"")*+)(?:"(.*))?\z', 2)
     value = F.when(raw.startswith('"'),
                    F.concat(F.regexp_replace(quoted, '""', '"'), tail)).otherwise(raw)
     return F.when(value != "", value)

@@ -31,9 +31,14 @@ def strict_loads(text):
     return json.loads(text, parse_constant=_reject_constant)
 
 
+def _encodable(text: str) -> str:
+    """``text`` with lone surrogates, which UTF-8 can't hold, left escaped."""
+    return text.encode("utf-8", "backslashreplace").decode("utf-8")
+
+
 def _record(obj) -> dict:
-    return {"keys": sorted(obj.keys()),
-            "record": json.dumps(obj, ensure_ascii=False)}
+    return {"keys": sorted(map(_encodable, obj)),
+            "record": _encodable(json.dumps(obj, ensure_ascii=False))}
 
 
 _KEYS = T.ArrayType(T.StringType())
@@ -147,13 +152,13 @@ def value_kinds(records: pd.Series) -> pd.Series:
 def json_lines(intake: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of JSON uploads, once per line_no."""
     uploads = intake.where(F.col("file_type") == "json").select("upload_id").distinct()
-    once = lines.dropDuplicates(["upload_id", "line_no"])
-    return once.join(uploads, "upload_id").select("upload_id", "line_no", "line")
+    return (lines.join(uploads, "upload_id").select("upload_id", "line_no", "line")
+            .dropDuplicates(["upload_id", "line_no"]))
 
 
 # A complete JSON string literal.  Valid JSON has no raw line break inside a
 # string, so every line can be scanned on its own.
-_STRING = r'"(?:[^"\\]|\\.)*"'
+_STRING = r'"(?:[^"\\]|\\.)*+"'
 
 _SEG_SCHEMA = T.StructType([
     T.StructField("commas", T.IntegerType()),
