@@ -16,7 +16,7 @@ _MALE = "Mr|Herr|Señor|Monsieur|г-н"
 _FEMALE = "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|г-жа"
 
 KINDS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
     "card": r"\b\d{4}(?:[ -]?\d{4}){3}\b",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}\b",
     "address": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
@@ -78,9 +78,17 @@ def _identity(entity: Column, kind: Column) -> Column:
 
 def surrogate(entity: Column, key: str, turn: Column) -> Column:
     """The entity's surrogate; each ``turn`` gives another one."""
-    kind = kind_of(entity)
-    seed = F.concat_ws("|", F.lit(key), kind, _identity(entity, kind), turn.cast("string"))
-    stream = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("+")), 256))
+    # Names bound in one-element arrays are computed once for each entity.
+    kinds = F.array(F.struct(kind_of(entity).alias("kind"), entity.alias("entity"), turn.alias("turn")))
+    seeds = F.transform(kinds, lambda e: F.struct(e["kind"].alias("kind"), e["entity"].alias("entity"), F.concat_ws(
+        "|", F.lit(key), e["kind"], _identity(e["entity"], e["kind"]), e["turn"].cast("string")).alias("seed")))
+    bound = F.transform(seeds, lambda e: F.struct(e["kind"].alias("kind"), e["entity"].alias("entity"), F.concat(
+        F.sha2(e["seed"], 256), F.sha2(F.concat(e["seed"], F.lit("+")), 256)).alias("stream")))
+    return F.element_at(F.transform(bound, lambda e: _made(e["entity"], e["kind"], e["stream"])), 1)
+
+
+def _made(entity: Column, kind: Column, stream: Column) -> Column:
+    """An entity's surrogate from a stream of keyed hex digits."""
     label = F.regexp_extract(entity, r"""^\w+\s*[=:]\s*["']?""", 0)
     value = F.substr(entity, F.length(label) + 1)
 
