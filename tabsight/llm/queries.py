@@ -89,10 +89,12 @@ LANGUAGES = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity categories, predicted from the labelled ones."""
     docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
-    toxic = (labels.filter("toxic = 1").join(docs.select("doc_id", "text"), "doc_id")
+    labels = (labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.SAMPLE))
+    toxic = (docs.select("doc_id", "text").join(F.broadcast(labels.filter("toxic = 1")), "doc_id")
              .select("doc_id", *(F.lower("text").rlike(rf"\b({'|'.join(terms)})\b").alias(name)
                                  for name, terms in (("insult", INSULTS), ("contempt", CONTEMPT)))))
-    known = (labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").join(toxic, "doc_id", "left")
+    known = (labels.join(toxic, "doc_id", "left")
              .select("doc_id", "insult", "contempt", (F.col("toxic") == 1).alias("toxic")))
     chain = toxicity.fit_chain(docs, known, ["insult", "contempt", "toxic"])
     return toxicity.score_toxicity(docs.select("doc_id", "text"), chain).select(
