@@ -34,8 +34,8 @@ def field_kind(v: Column) -> Column:
     return (F.when(v.isNull(), F.lit(None))
             .when(is_int & v.try_cast("int").isNotNull(), F.lit("int"))
             .when(is_int & v.try_cast("bigint").isNotNull(), F.lit("bigint"))
-            .when(is_int & (digits(v) <= 38), F.lit("decimal"))
-            .when(is_int | v.rlike(_DOUBLE), F.lit("double"))
+            .when(is_int, F.lit("decimal"))
+            .when(v.rlike(_DOUBLE), F.lit("double"))
             .when(F.lower(v).isin("true", "false"), F.lit("boolean"))
             .when(v.rlike(_DATE) & date_ok.isNotNull(), F.lit("date"))
             .when(v.rlike(_TIMESTAMP) & ts_ok.isNotNull(), F.lit("timestamp"))

@@ -183,35 +183,18 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return out
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.02,
-                           exact_below: int = 200) -> DataFrame:
-    """Estimated distinct non-NULL values per column in one HyperLogLog++
-    pass (relative standard deviation ``rsd``; 0.02 keeps every estimate
-    within 10% with a five-sigma margin).
-
-    Rows are unpivoted into (column, 64-bit value hash) pairs and one sketch
-    is kept per column, so the aggregation has a single sketch buffer rather
-    than one per column.  Columns whose estimate is at most ``exact_below``
-    are recounted exactly: such columns have few distinct values, so the
-    recount is a tiny aggregation, and small counts come out exact."""
-    fields = df.schema.fields
-    pairs = F.array(*[F.struct(F.lit(i).alias("i"),
+def approx_distinct_counts(df: DataFrame, lg_size: int = 12) -> DataFrame:
+    """Estimated distinct non-NULL values per column in one pass.
+
+    Rows are unpivoted into (column, 64-bit value hash) pairs and one
+    HyperLogLog sketch of ``2 ** lg_size`` cells is kept per column (relative
+    standard deviation 1.6 % at 12).  A sketch lists its first values one by
+    one, so small counts come out exact.  Columns without values have 0."""
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("column"),
                                F.when(c(f.name).isNotNull(), F.xxhash64(c(f.name))).alias("h"))
-                      for i, f in enumerate(fields)])
-    sketches = (df.select(F.inline(pairs)).where(F.col("h").isNotNull())
-                .groupBy("i").agg(F.approx_count_distinct("h", rsd).alias("e")))
-    found = {r["i"]: int(r["e"]) for r in sketches.collect()}
-    estimates = {f.name: found.get(i, 0) for i, f in enumerate(fields)}
-    small = [name for name, e in estimates.items() if e <= exact_below]
-    spark = df.sparkSession
-    est = spark.createDataFrame(
-        [(name, e) for name, e in estimates.items() if name not in small],
-        "column string, n_distinct_est bigint")
-    if not small:
-        return est
-    exact = distinct_counts(df, small).withColumnRenamed(
-        "n_distinct", "n_distinct_est")
-    return est.unionByName(exact)
+                      for f in df.schema.fields])
+    return (df.select(F.inline(pairs)).groupBy("column")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("h", lg_size)).alias("n_distinct_est")))
 
 
 def approx_quantiles(df: DataFrame, probabilities=(0.25, 0.5, 0.75),

@@ -27,10 +27,10 @@ def read_tsv(spark: SparkSession, path: str, **options) -> DataFrame:
 
 
 def read_json(spark: SparkSession, path: str, multiline: bool = True,
-              schema: StructType | None = None) -> DataFrame:
+              schema: StructType | None = None, **options) -> DataFrame:
     """JSON: each file one document (``multiline=True``) or JSON Lines.
     Nesting is kept.  A file that only yields corrupt records raises."""
-    reader = spark.read.option("multiLine", multiline)
+    reader = spark.read.options(**options).option("multiLine", multiline)
     if schema:
         reader = reader.schema(schema)
     df = reader.json(path)
@@ -39,18 +39,22 @@ def read_json(spark: SparkSession, path: str, multiline: bool = True,
     return df
 
 
-def load_dataset(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def load_dataset(spark: SparkSession, path: str, fmt: str | None = None,
+                 schema: StructType | None = None, **options) -> DataFrame:
     """Read an upload by its type (default: the lower-cased last extension):
-    csv, txt (tab-separated), json, jsonl, pdf or parquet."""
+    csv, txt (tab-separated), json, jsonl, pdf or parquet.
+
+    CSV, txt and JSON take a ``schema`` instead of inferring one, and Spark's
+    reader options, such as ``multiLine=True`` for quoted line breaks."""
     kind = (fmt or path.rsplit(".", 1)[-1]).lower()
     if kind == "csv":
-        return read_csv(spark, path)
+        return read_csv(spark, path, schema=schema, **options)
     if kind == "txt":
-        return read_tsv(spark, path)
-    if kind == "json":
-        return read_json(spark, path, multiline=True)
-    if kind == "jsonl":
-        return read_json(spark, path, multiline=False)
+        return read_tsv(spark, path, schema=schema, **options)
+    if kind in ("json", "jsonl"):
+        return read_json(spark, path, multiline=kind == "json", schema=schema, **options)
+    if schema or options:
+        raise ValueError(f"{kind} files take no schema or options")
     if kind == "pdf":
         from tabsight.sources.pdf import read_pdf_pages
         return read_pdf_pages(spark, path)
