@@ -40,7 +40,8 @@ POSTINGS = 2_000_000
 # Grams are counted by this many leading bits of their hashes.
 GRAM_BITS = 48
 
-# Documents of a list that all its others are compared with in one turn.
+# Documents of a list that all its others are compared with in the first turn;
+# each later turn takes that many times more.
 COMPARED = 4
 
 # Cells of the bit table that tells which documents' sets are looked for.
@@ -290,24 +291,29 @@ def _link_nodes(texts: DataFrame, marks: DataFrame, n: int, similar: int) -> Dat
         return F.expr(f"100 * least({one}, {other}) >= {similar} * greatest({one}, {other})")
 
     links = found = None
+    most = 0
     rooted = lists.withColumn("root", F.col("node"))
     for turn in count():
         # Compare every document on a list with a few of the list's, other
-        # ones each turn, for as long as that links more documents.
+        # ones each turn, for as long as that links many documents.
         order = Window.partitionBy("gram").orderBy(F.xxhash64("node", F.lit(turn)), "node")
-        few = (rooted.withColumn("place", F.row_number().over(order)).filter(f"place <= {COMPARED}")
+        few = (rooted.withColumn("place", F.row_number().over(order)).filter(f"place <= {COMPARED ** (turn + 1)}")
                .select("gram", F.col("node").alias("one"), F.col("size").alias("one_size"),
                        F.col("root").alias("one_root")))
         pairs = (few.join(rooted, "gram").filter("root <> one_root").filter(close("size", "one_size"))
                  .select(F.least("one", "node").alias("one"), F.greatest("one", "node").alias("other"))
                  .distinct())
         more = materialize(_search(pairs, sets, similar), "found")
-        if more.isEmpty():
+        linked = more.count()
+        if not linked:
             break
         links = links.union(more) if links else more
         found = components(links, "one", "other")
         rooted = materialize(lists.join(found, "node", "left")
                              .withColumn("root", F.coalesce("root", "node")), "rooted")
+        most = max(most, linked)
+        if 10 * linked < most:      # the rest is cheaper to find pair by pair
+            break
 
     # What is left are pairs between components.  Each list's largest
     # component is only compared with the others, never with itself, and a
