@@ -283,8 +283,9 @@ def _link_nodes(texts: DataFrame, marks: DataFrame, n: int, similar: int) -> Dat
         .withColumn("keep", F.expr(
             f"size - ceil({similar} * size / 100) + 1 - (size - size(grams))").cast("int"))
         .filter("keep > 0")
-        .select("node", "size", F.explode(F.slice(F.sort_array("grams"), F.lit(1), F.col("keep"))).alias("g"))
-        .select("node", "size", "g.gram"), "lists")
+        .select("node", "size", "keep",
+                F.posexplode(F.slice(F.sort_array("grams"), F.lit(1), F.col("keep"))).alias("place", "g"))
+        .select("node", "size", (F.col("keep") - F.col("place")).alias("left"), "g.gram"), "lists")
     sets = materialize(_whole_sets(texts, lists.select("node").distinct(), n), "sets")
 
     def close(one: str, other: str):
@@ -316,23 +317,24 @@ def _link_nodes(texts: DataFrame, marks: DataFrame, n: int, similar: int) -> Dat
             break
 
     # What is left are pairs between components.  Each list's largest
-    # component is only compared with the others, never with itself, and a
-    # pair must be on enough lists together for the rest to make up the total.
+    # component is only compared with the others, never with itself.  Grams
+    # off the lists can't make up a pair's total, so it must share several
+    # lists: on the first of these, both documents have that many left.
     counts = rooted.groupBy("gram", "root").agg(F.count(F.lit(1)).alias("docs"))
     largest = (counts.groupBy("gram").agg(F.max_by("root", F.struct("docs", "root")).alias("largest"),
                                           F.count(F.lit(1)).alias("parts"))
                .filter("parts > 1").drop("parts"))
     split = rooted.join(largest, "gram")
     minor = split.filter("root <> largest").select(
-        "gram", F.col("node").alias("one"), F.col("size").alias("one_size"), F.col("root").alias("one_root"))
+        "gram", F.col("node").alias("one"), F.col("size").alias("one_size"), F.col("root").alias("one_root"),
+        F.col("left").alias("one_left"))
     pairs = (minor.join(split, "gram")
              .filter("root <> one_root AND (root = largest OR node > one)")
              .filter(close("size", "one_size"))
-             .groupBy(F.least("one", "node").alias("one"), F.greatest("one", "node").alias("other"))
-             .agg(F.count(F.lit(1)).alias("lists"), F.first("size").alias("a"), F.first("one_size").alias("b"))
-             .filter(f"lists + ceil({similar} * greatest(a, b) / 100) - 1"
-                     f" >= ceil({similar} * (a + b) / {100 + similar})")
-             .select("one", "other"))
+             .filter(f"least(left, one_left) + ceil({similar} * greatest(size, one_size) / 100) - 1"
+                     f" >= ceil({similar} * (size + one_size) / {100 + similar})")
+             .select(F.least("one", "node").alias("one"), F.greatest("one", "node").alias("other"))
+             .distinct())
     more = materialize(_search(pairs, sets, similar), "found")
     if more.isEmpty():
         return found if found else lists.select("node", F.col("node").alias("root")).distinct()
