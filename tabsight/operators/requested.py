@@ -8,10 +8,10 @@ is computed for all runs together, keyed by ``run_id``:
 * Statistics - per (run, column) aggregates.
 * Linear Regression - per-run normal equations from summed cross products,
   solved per run on the executors (a small p x p system per run).
-* FPGrowth - column-value items of complete rows; with c chosen columns a row
-  holds at most 2^c - 1 itemsets, which are counted exactly.
+* FPGrowth - column-value items of complete rows; itemsets grow item by item
+  from the best ones so far, for any number of chosen columns.
 * K-Means - Lloyd's iterations for all runs at once: each point is compared
-  with the k centres of its own run only.
+  with the k centres of its own run only, where it lies.
 
 Like the service, a model job uses only complete rows: rows with a value in
 every column of the dataset (and no NaN in a numeric column).
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from tabsight.session import materialize
 
 NUMERIC = ["int", "bigint", "double", "float"]
-MAX_ITEM_COLUMNS = 12
 
 
 def _names(params: Column, key: str) -> Column:
@@ -80,9 +79,7 @@ def check_runs(req: DataFrame, columns: DataFrame) -> DataFrame:
     not_numeric = F.exists(wanted, lambda n: ~F.element_at(types, n).isin(*NUMERIC))
     error = (F.when(types.isNull(), "dataset not readable")
              .when((F.col("job_name") != "Statistics") & unknown, "unknown column")
-             .when(numeric_job & not_numeric, "column is not numeric")
-             .when((F.col("job_name") == "FPGrowth")
-                   & (F.size("features") > MAX_ITEM_COLUMNS), "too many item columns"))
+             .when(numeric_job & not_numeric, "column is not numeric"))
     return joined.withColumn("error", error).drop("__types")
 
 
@@ -138,66 +135,78 @@ def _numeric_rows(runs: DataFrame, cells: DataFrame, complete: DataFrame,
 
 
 def _solve_normal_equations(pdf: pd.DataFrame) -> pd.DataFrame:
-    run_id = int(pdf["run_id"].iloc[0])
-    n = float(pdf["n"].iloc[0])
-    p = int(pdf["i"].max()) + 1
-    sxx = np.zeros((p + 1, p + 1))
-    sxy = np.zeros(p + 1)
-    for i, j, v, vy in zip(pdf["i"], pdf["j"], pdf["sxx"], pdf["sxy"]):
-        sxx[i + 1, j + 1] = v
-        sxy[i + 1] = vy
-    sxx[0, 0] = n
-    sx = pdf.groupby("i")["sx"].first()
-    for i, v in sx.items():
-        sxx[0, i + 1] = sxx[i + 1, 0] = v
-    sxy[0] = float(pdf["sy"].iloc[0])
-    beta, _, rank, _ = np.linalg.lstsq(sxx, sxy, rcond=None)
-    result = {"intercept": float(beta[0]), "coefficients": [float(b) for b in beta[1:]],
-              "unique": bool(rank == p + 1)}
-    return pd.DataFrame({"run_id": [run_id], "n_rows": [int(n)],
+    """Coefficients of one run from its centred sums of products."""
+    first = pdf.iloc[0]
+    p = len(first["x_mean"])
+    sxx, sxy = np.zeros((p, p)), np.zeros(p)
+    sxx[pdf["i"], pdf["j"]] = pdf["sxx"]
+    sxy[pdf["i"]] = pdf["sxy"]
+    # Columns of any magnitude weigh the same.
+    scale = np.sqrt(np.diag(sxx))
+    scale[scale == 0] = 1.0
+    beta, _, rank, _ = np.linalg.lstsq(sxx / np.outer(scale, scale), sxy / scale, rcond=1e-12)
+    beta /= scale
+    result = {"intercept": float(first["y_mean"] - beta @ np.asarray(first["x_mean"])),
+              "coefficients": [float(b) for b in beta], "unique": bool(rank == p)}
+    return pd.DataFrame({"run_id": [int(first["run_id"])], "n_rows": [int(first["n"])],
                          "result": [json.dumps(result)]})
 
 
 def regression_results(runs: DataFrame, cells: DataFrame, complete: DataFrame) -> DataFrame:
     """Per Linear Regression run: least squares with intercept of the target
-    on the features (JSON with intercept and coefficients in order)."""
-    rows = _numeric_rows(runs, cells, complete, with_target=True)
-    pairs = rows.select("run_id", "y", F.posexplode("x").alias("i", "xi"), "x") \
-        .select("run_id", "y", "i", "xi", F.posexplode("x").alias("j", "xj"))
-    stats = pairs.groupBy("run_id", "i", "j").agg(
-        F.sum(F.col("xi") * F.col("xj")).alias("sxx"),
-        F.sum(F.when(F.col("i") == F.col("j"), F.col("xi") * F.col("y"))).alias("sxy"),
-        F.sum(F.when(F.col("i") == F.col("j"), F.col("xi"))).alias("sx"))
-    totals = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"))
-    small = stats.join(totals, "run_id")
-    small = small.withColumn("sxy", F.first("sxy", ignorenulls=True).over(
-        Window.partitionBy("run_id", "i"))).withColumn(
-        "sx", F.first("sx", ignorenulls=True).over(Window.partitionBy("run_id", "i")))
-    return small.groupBy("run_id").applyInPandas(
+    on the features (JSON with intercept and coefficients in order).  Values
+    are centred on their means first, so large ones keep their precision."""
+    rows = materialize(_numeric_rows(runs, cells, complete, with_target=True), "regression-rows")
+    x_mean = (rows.select("run_id", F.posexplode("x").alias("i", "v"))
+              .groupBy("run_id", "i").agg(F.avg("v").alias("v"))
+              .groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("i", "v"))).alias("m"))
+              .select("run_id", F.transform("m", lambda m: m["v"]).alias("x_mean")))
+    means = materialize(rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("y_mean"))
+                        .join(x_mean, "run_id"), "regression-means")
+    sums = (rows.join(means, "run_id")
+            .select("run_id", (F.col("y") - F.col("y_mean")).alias("y"),
+                    F.zip_with("x", "x_mean", lambda v, m: v - m).alias("x"))
+            .select("run_id", "y", "x", F.posexplode("x").alias("i", "xi"))
+            .select("run_id", "y", "i", "xi", F.posexplode("x").alias("j", "xj"))
+            .groupBy("run_id", "i", "j").agg(F.sum(F.col("xi") * F.col("xj")).alias("sxx"),
+                                             F.sum(F.col("xi") * F.col("y")).alias("sxy")))
+    return sums.join(means, "run_id").groupBy("run_id").applyInPandas(
         _solve_normal_equations, "run_id long, n_rows long, result string")
 
 
 def itemset_results(runs: DataFrame, cells: DataFrame, complete: DataFrame,
                     min_support: float = 0.1, top: int = 15) -> DataFrame:
     """Per FPGrowth run: the ``top`` most frequent itemsets over the chosen
-    columns of complete rows, counted exactly over all subsets of a row."""
-    wanted = runs.select("run_id", "upload_id", F.posexplode("features").alias("i", "column"))
-    items = (cells.join(complete, ["upload_id", "record_no"], "left_semi")
-             .join(wanted, ["upload_id", "column"])
-             .groupBy("run_id", "record_no")
-             .agg(F.array_distinct(F.collect_list(F.concat(F.col("column"), F.lit("-"),
-                                                             F.col("value")))).alias("t")))
-    n = items.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
-    subsets = items.select("run_id", F.explode(F.expr(
-        "transform(sequence(1, cast(pow(2, size(t)) as int) - 1), "
-        "m -> array_sort(filter(t, (x, i) -> shiftright(m, i) % 2 = 1)))")).alias("items"))
-    counts = subsets.groupBy("run_id", "items").agg(F.count(F.lit(1)).alias("freq"))
-    frequent = (counts.join(n, "run_id")
-                .where(F.col("freq") >= F.ceil(F.lit(min_support) * F.col("n"))))
-    w = Window.partitionBy("run_id").orderBy(F.desc("freq"), F.asc("items"))
-    ranked = frequent.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= top)
-    found = ranked.groupBy("run_id").agg(F.to_json(F.array_sort(F.collect_list(
-        F.struct(F.col("__r").alias("rank"), "items", "freq")))).alias("result"))
+    columns of complete rows; ties go by the sorted items.
+
+    A set is never more frequent than the set without its last item, and sorts
+    after it.  So only sets among the best so far can grow into better ones,
+    and each level extends at most ``top`` sets of a run."""
+    wanted = runs.select("run_id", "upload_id", F.explode("features").alias("column"))
+    rows = materialize(
+        cells.join(complete, ["upload_id", "record_no"], "left_semi")
+        .join(wanted, ["upload_id", "column"])
+        .groupBy("run_id", "record_no")
+        .agg(F.array_sort(F.collect_set(F.concat("column", F.lit("-"), "value"))).alias("row")), "item-rows")
+    n = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("run_id").orderBy(F.desc("freq"), F.asc("items"))
+    best, size = None, 1
+    grown = rows.select("run_id", F.explode("row").alias("item")).select("run_id", F.array("item").alias("items"))
+    while True:
+        found = (grown.groupBy("run_id", "items").agg(F.count(F.lit(1)).alias("freq"))
+                 .join(n, "run_id").where(F.col("freq") >= F.ceil(F.lit(min_support) * F.col("n")))
+                 .select("run_id", "items", "freq"))
+        best = materialize((best.drop("rank").unionByName(found) if best else found)
+                           .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top), "itemsets")
+        longest = best.where(F.size("items") == size).select("run_id", "items")
+        if longest.isEmpty():
+            break
+        grown = (rows.join(longest, "run_id").where("forall(items, i -> array_contains(row, i))")
+                 .select("run_id", "items", F.explode(F.expr("filter(row, i -> i > element_at(items, -1))")).alias("item"))
+                 .select("run_id", F.concat("items", F.array("item")).alias("items")))
+        size += 1
+    found = best.groupBy("run_id").agg(F.to_json(F.array_sort(F.collect_list(
+        F.struct("rank", "items", "freq")))).alias("result"))
     return n.join(found, "run_id", "left").select(
         "run_id", F.col("n").alias("n_rows"),
         F.coalesce("result", F.lit("[]")).alias("result"))
@@ -208,60 +217,54 @@ def _dist2(a: Column, b: Column) -> Column:
                        F.lit(0.0), lambda acc, d: acc + d)
 
 
+def _nearest(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """Points with ``near``, the distance (squared) and number of the nearest
+    centre of their run.  Each run's few centres travel to its points."""
+    per_run = centres.groupBy("run_id").agg(F.collect_list(F.struct("cid", "c")).alias("centres"))
+    near = F.array_min(F.transform("centres", lambda k: F.struct(
+        _dist2(F.col("x"), k["c"]).alias("d"), k["cid"].alias("cid"))))
+    return points.join(per_run, "run_id").withColumn("near", near).drop("centres")
+
+
 def kmeans_results(runs: DataFrame, cells: DataFrame, complete: DataFrame,
-                   iterations: int = 20, tol: float = 1e-12) -> DataFrame:
+                   iterations: int = 100, tol: float = 1e-12) -> DataFrame:
     """Per K-Means run: Lloyd's k-means on the chosen columns of complete
     rows, for all runs at once.  Starting centres are chosen farthest-first
-    (at most k distinct points per run); every iteration compares each point only
-    with the k centres of its run and moves centres to their points' means,
-    until no centre of any run moves by more than ``tol`` (squared)."""
-    pts = _numeric_rows(runs, cells, complete, with_target=False)
-    pts = materialize(pts, "kmeans-points")
+    (at most k distinct points per run); centres then move to their points'
+    means until none moves by more than ``tol`` (squared).  ``converged``
+    tells whether a run's centres came to rest within ``iterations``."""
+    pts = materialize(_numeric_rows(runs, cells, complete, with_target=False), "kmeans-points")
     k_of = runs.select("run_id", F.coalesce("k", F.lit(3)).alias("k"))
-    # Farthest-first start: the point with the smallest hash, then, one
-    # grouped pass per centre, the point farthest from the centres so far.
-    h = F.xxhash64("x")
-    centres = (pts.groupBy("run_id").agg(F.min_by("x", F.struct(h, "record_no")).alias("c"))
-               .select("run_id", F.lit(0).alias("cid"), "c"))
-    centres = materialize(centres, "kmeans-centres")
-    k_max = k_of.agg(F.max("k")).first()[0] or 0
-    for i in range(1, k_max):
-        near = (pts.join(centres, "run_id")
-                .withColumn("d", _dist2(F.col("x"), F.col("c")))
-                .groupBy("run_id", "record_no", "x").agg(F.min("d").alias("d")))
-        far = (near.join(k_of.where(F.col("k") > i), "run_id")
-               .where(F.col("d") > 0)
-               .groupBy("run_id").agg(F.max_by("x", F.struct("d", "record_no")).alias("c"))
+    # Farthest-first start: the point with the smallest hash, then the point
+    # farthest from the centres so far.
+    centres = materialize(
+        pts.groupBy("run_id").agg(F.min_by("x", F.struct(F.xxhash64("x"), "record_no")).alias("c"))
+        .select("run_id", F.lit(0).alias("cid"), "c"), "kmeans-centres")
+    for i in range(1, k_of.agg(F.max("k")).first()[0] or 0):
+        far = (_nearest(pts.join(k_of.where(F.col("k") > i), "run_id", "left_semi"), centres)
+               .where("near.d > 0")
+               .groupBy("run_id").agg(F.max_by("x", F.struct("near.d", "record_no")).alias("c"))
                .select("run_id", F.lit(i).alias("cid"), "c"))
         centres = materialize(centres.unionByName(far), "kmeans-centres")
+    centres = centres.withColumn("shift", F.lit(None).cast("double"))
     for _ in range(iterations):
-        d = pts.join(centres, "run_id").withColumn("d", _dist2(F.col("x"), F.col("c")))
-        best = F.min_by("cid", F.struct("d", "cid"))
-        assigned = d.groupBy("run_id", "record_no", "x").agg(best.alias("cid"))
-        moved = (assigned.select("run_id", "cid", F.posexplode("x").alias("j", "v"))
+        means = (_nearest(pts, centres).select("run_id", "near.cid", F.posexplode("x").alias("j", "v"))
                  .groupBy("run_id", "cid", "j").agg(F.avg("v").alias("v"))
-                 .groupBy("run_id", "cid").agg(F.array_sort(F.collect_list(
-                     F.struct("j", "v"))).alias("__c"))
-                 .select("run_id", "cid", F.transform("__c", lambda s: s["v"]).alias("c")))
-        moved = materialize(moved, "kmeans-centres")
-        shift = (moved.join(centres.withColumnRenamed("c", "old"), ["run_id", "cid"], "left")
-                 .agg(F.max(F.coalesce(_dist2(F.col("c"), F.col("old")), F.lit(1.0))))
-                 .first()[0])
-        centres = moved
-        if shift is None or shift <= tol:
+                 .groupBy("run_id", "cid").agg(F.array_sort(F.collect_list(F.struct("j", "v"))).alias("m"))
+                 .select("run_id", "cid", F.transform("m", lambda m: m["v"]).alias("c")))
+        old = centres.select("run_id", "cid", F.col("c").alias("old"))
+        centres = materialize(means.join(old, ["run_id", "cid"])
+                              .select("run_id", "cid", "c", _dist2(F.col("c"), F.col("old")).alias("shift")),
+                              "kmeans-centres")
+        if (centres.agg(F.max("shift")).first()[0] or 0.0) <= tol:
             break
-    d = pts.join(centres, "run_id").withColumn("d", _dist2(F.col("x"), F.col("c")))
-    assigned = d.groupBy("run_id", "record_no").agg(
-        F.min_by(F.struct("cid", "d"), F.struct("d", "cid")).alias("a"))
-    sizes = assigned.groupBy("run_id", F.col("a.cid").alias("cid")).agg(
-        F.count(F.lit(1)).alias("size"), F.sum("a.d").alias("cost"))
-    per_run = (centres.join(sizes, ["run_id", "cid"])
-               .groupBy("run_id").agg(
-                   F.sum("size").alias("n_rows"), F.sum("cost").alias("cost"),
-                   F.array_sort(F.collect_list(F.struct(F.col("c").alias("centre"), "size")))
-                   .alias("centres")))
-    return per_run.select("run_id", "n_rows",
-                          F.to_json(F.struct("centres", "cost")).alias("result"))
+    sizes = (_nearest(pts, centres).groupBy("run_id", "near.cid")
+             .agg(F.count(F.lit(1)).alias("size"), F.sum("near.d").alias("cost")))
+    return (centres.join(sizes, ["run_id", "cid"]).groupBy("run_id").agg(
+                F.sum("size").alias("n_rows"), F.sum("cost").alias("cost"),
+                F.coalesce(F.max("shift") <= tol, F.lit(False)).alias("converged"),
+                F.array_sort(F.collect_list(F.struct(F.col("c").alias("centre"), "size"))).alias("centres"))
+            .select("run_id", "n_rows", F.to_json(F.struct("centres", "cost", "converged")).alias("result")))
 
 
 def tree_results(runs: DataFrame, cells: DataFrame, complete: DataFrame,

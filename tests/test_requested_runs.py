@@ -55,6 +55,7 @@ def test_all_requested_analyses(spark):
     km = json.loads(R.kmeans_results(of("K-Means"), cells, complete).first().result)
     centres = sorted(tuple(c["centre"]) for c in km["centres"])
     assert centres == [(0.0, 0.0), (10.0, 10.0), (20.0, 0.0)] and math.isclose(km["cost"], 24.0)
+    assert km["converged"]
     lr = json.loads(R.regression_results(of("Linear Regression"), cells, complete).first().result)
     assert math.isclose(lr["intercept"], 3.0, abs_tol=1e-9)
     assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(lr["coefficients"], [2.0, -0.5]))
@@ -66,6 +67,47 @@ def test_all_requested_analyses(spark):
     assert st["rows"] == 25 and st["columns"] == 2
 
 
+def long_table(spark, columns):
+    """Cells and types of one made-up upload, number 5, given by column."""
+    cells = [(5, i, name, str(v)) for name, values in columns.items() for i, v in enumerate(values)]
+    kinds = [(5, name, "double" if isinstance(values[0], (int, float)) else "string")
+             for name, values in columns.items()]
+    return (spark.createDataFrame(cells, "upload_id long, record_no long, column string, value string"),
+            spark.createDataFrame(kinds, "upload_id long, column string, data_type string"))
+
+
+def request(spark, job, params):
+    row = spark.createDataFrame([(1, job, 5, json.dumps(params))],
+                                "run_id long, job_name string, upload_id long, params string")
+    return R.requested_columns(row)
+
+
+def test_itemsets_over_many_columns_match_all_subsets(spark):
+    import itertools
+    import random
+    draw = random.Random(3)
+    columns = {f"c{i:02}": [draw.choice("aab" if i % 3 else "a") for _ in range(30)] for i in range(14)}
+    cells, kinds = long_table(spark, columns)
+    got = json.loads(R.itemset_results(request(spark, "FPGrowth", {"cols": list(columns)}), cells,
+                                       R.complete_records(cells, kinds)).first().result)
+    rows = [{f"{name}-{values[i]}" for name, values in columns.items()} for i in range(30)]
+    items = sorted(set().union(*rows))
+    counts = [(-sum(r.issuperset(s) for r in rows), s)
+              for size in (1, 2, 3, 4, 5, 6) for s in itertools.combinations(items, size)]
+    assert [(-s["freq"], tuple(s["items"])) for s in got] == sorted(counts)[:15]
+
+
+def test_regression_keeps_the_precision_of_large_values(spark):
+    x = [10**9 + i for i in range(40)]
+    z = [(i * 7 % 11) / 1000 for i in range(40)]
+    columns = {"x": x, "z": z, "y": [2.0 * (a - 10**9) + 50 * b for a, b in zip(x, z)]}
+    cells, kinds = long_table(spark, columns)
+    fit = json.loads(R.regression_results(request(spark, "Linear Regression", {"y": "y", "x": ["x", "z"]}), cells,
+                                          R.complete_records(cells, kinds)).first().result)
+    assert fit["unique"] and math.isclose(fit["coefficients"][0], 2, rel_tol=1e-9)
+    assert math.isclose(fit["coefficients"][1], 50, rel_tol=1e-6)
+
+
 def test_requested_tree_fits_steps(spark):
     # Made-up steps: y = 0, 10, 100, 110 for successive pairs of x.
     cells = [(3, i * 8 + x + 1, name, str(float(v)))
