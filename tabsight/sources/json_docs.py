@@ -2,8 +2,8 @@
 
 A JSON upload is either one document (an object, or an array whose object
 elements are the records) or JSON Lines (one value per line).  Line-level
-checks run per line; a document is assembled per upload from its lines (in
-line order) and checked with a strict parser: Spark's own JSON parsing
+checks run per line; an array is cut into its elements, so no file is gathered
+in one place, and each element checked with a strict parser: Spark's own JSON parsing
 accepts trailing content after the first value, so it cannot tell a document
 from JSON Lines, and it reads 3.0 back as 3.  The strict parse runs as an
 Arrow-batched pandas UDF on the executors.
@@ -12,6 +12,7 @@ Arrow-batched pandas UDF on the executors.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,9 @@ from tabsight.functions.scan import running_sum
 from tabsight.session import materialize
 
 
+WHITE = " \t\r\n"       # the only white space that JSON knows
+
+
 def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
@@ -80,10 +84,10 @@ _LINE_SCHEMA = T.StructType([T.StructField("blank", T.BooleanType()),
 
 @F.pandas_udf(_LINE_SCHEMA)
 def inspect_line(lines: pd.Series) -> pd.DataFrame:
-    """Per line: blank, exactly one JSON value, an object, and its record."""
+    """Per text: blank, exactly one JSON value, an object, and its record."""
     out = {"blank": [], "valid": [], "is_object": [], "keys": [], "record": []}
     for line in lines:
-        blank = line.strip() == ""
+        blank = line.strip(WHITE) == ""
         out["blank"].append(blank)
         value, ok = None, False
         if not blank:
@@ -152,7 +156,8 @@ def value_kinds(records: pd.Series) -> pd.Series:
 def json_lines(intake: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of JSON uploads, once per line_no."""
     uploads = intake.where(F.col("file_type") == "json").select("upload_id").distinct()
-    return (lines.join(uploads, "upload_id").select("upload_id", "line_no", "line")
+    return (lines.join(uploads, "upload_id")
+            .select("upload_id", "line_no", F.coalesce("line", F.lit("")).alias("line"))
             .dropDuplicates(["upload_id", "line_no"]))
 
 
@@ -160,6 +165,9 @@ def json_lines(intake: DataFrame, lines: DataFrame) -> DataFrame:
 # string, so every line can be scanned on its own.
 _STRING = r'"(?:[^"\\]|\\.)*+"'
 
+# The same, or an unfinished one, and the marks that structure a document.
+_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*+"?|[\[\]{},]')
+
 _SEG_SCHEMA = T.StructType([
     T.StructField("commas", T.IntegerType()),
     T.StructField("segs", T.ArrayType(T.StructType([
@@ -177,42 +185,32 @@ def _segments(line: str, depth: int) -> dict:
     out = {"commas": 0, "segs": [], "arr_opens": 0, "obj_opens": 0, "closes": 0,
            "junk": False, "min_depth": depth}
     start = 0 if depth >= 1 else None
-    i, n, k = 0, len(line), 0
-    while i < n:
-        ch = line[i]
-        if ch == '"':
-            j = i + 1
-            while j < n and line[j] != '"':
-                j += 2 if line[j] == "\\" else 1
-            if depth == 0:
-                out["junk"] = True
-            i = j + 1
-            continue
-        if ch in "[{":
+    seen = 0
+    for token in _TOKEN.finditer(line):
+        at, mark = token.start(), token[0][0]
+        if depth == 0 and (mark in '",' or line[seen:at].strip(WHITE)):
+            out["junk"] = True
+        seen = token.end()
+        if mark in "[{":
             if depth == 0:
-                if ch == "[":
-                    out["arr_opens"] += 1
-                    start = i + 1
-                else:
-                    out["obj_opens"] += 1
+                out["arr_opens" if mark == "[" else "obj_opens"] += 1
+                start = seen if mark == "[" else start
             depth += 1
-        elif ch in "]}":
+        elif mark in "]}":
             depth -= 1
             out["min_depth"] = min(out["min_depth"], depth)
-            if depth == 0 and ch == "]" and start is not None:
-                out["segs"].append({"i": k, "text": line[start:i]})
+            if depth == 0 and mark == "]" and start is not None:
+                out["segs"].append({"i": out["commas"], "text": line[start:at]})
                 out["closes"] += 1
                 start = None
-        elif ch == "," and depth == 1 and start is not None:
-            out["segs"].append({"i": k, "text": line[start:i]})
+        elif mark == "," and depth == 1 and start is not None:
+            out["segs"].append({"i": out["commas"], "text": line[start:at]})
             out["commas"] += 1
-            k += 1
-            start = i + 1
-        elif depth == 0 and not ch.isspace():
-            out["junk"] = True
-        i += 1
+            start = seen
+    if depth == 0 and line[seen:].strip(WHITE):
+        out["junk"] = True
     if start is not None and depth >= 1:
-        out["segs"].append({"i": k, "text": line[start:]})
+        out["segs"].append({"i": out["commas"], "text": line[start:]})
     return out
 
 
@@ -222,33 +220,6 @@ def line_segments(lines: pd.Series, depths: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in _SEG_SCHEMA.fields])
 
 
-_ELEM_SCHEMA = T.StructType([
-    T.StructField("blank", T.BooleanType()), T.StructField("valid", T.BooleanType()),
-    T.StructField("is_object", T.BooleanType()), T.StructField("keys", _KEYS),
-    T.StructField("record", T.StringType())])
-
-
-@F.pandas_udf(_ELEM_SCHEMA)
-def inspect_value(texts: pd.Series) -> pd.DataFrame:
-    """Per text: blank, exactly one JSON value, an object, and its record."""
-    out = {"blank": [], "valid": [], "is_object": [], "keys": [], "record": []}
-    for text in texts:
-        blank = text.strip() == ""
-        value, ok = None, False
-        if not blank:
-            try:
-                value, ok = strict_loads(text), True
-            except (ValueError, TypeError, RecursionError):
-                ok = False
-        rec = _record(value) if ok and isinstance(value, dict) else None
-        out["blank"].append(blank)
-        out["valid"].append(ok)
-        out["is_object"].append(rec is not None)
-        out["keys"].append(rec["keys"] if rec else None)
-        out["record"].append(rec["record"] if rec else None)
-    return pd.DataFrame(out)
-
-
 def _structure(jlines: DataFrame) -> DataFrame:
     """Per line: the bracket depth before it (a chunked running sum of the
     lines' bracket balance) and its top-level segments."""
@@ -257,7 +228,7 @@ def _structure(jlines: DataFrame) -> DataFrame:
     def count(pattern: str) -> Column:
         return F.length(stripped) - F.length(F.regexp_replace(stripped, pattern, ""))
 
-    rows = (jlines.withColumn("__chunk", (F.col("line_no") / 4096).cast("long"))
+    rows = (jlines.withColumn("__chunk", F.coalesce((F.col("line_no") / 4096).cast("long"), F.lit(-1)))
             .withColumn("ok", ~stripped.contains('"'))
             .withColumn("delta", count(r"[\[{]") - count(r"[\]}]")))
     rows = running_sum(rows, ["upload_id"], "__chunk", ["line_no"], F.col("delta"),
@@ -265,44 +236,9 @@ def _structure(jlines: DataFrame) -> DataFrame:
     return rows.withColumn("s", line_segments("line", "depth"))
 
 
-def _whole(jlines: DataFrame):
-    """(summary, records) of uploads parsed as one text each."""
-    text = F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n")
-    docs = (jlines.groupBy("upload_id").agg(text.alias("text"))
-            .select("upload_id", inspect_document("text").alias("d")))
-    summary = docs.select("upload_id", F.col("d.valid").alias("valid"),
-                          F.col("d.n_values").alias("n_values"))
-    recs = (docs.where("d.valid")
-            .select("upload_id", F.posexplode("d.records").alias("i", "r"))
-            .select("upload_id", (F.col("i") + 1).cast("bigint").alias("record_no"),
-                    F.col("r.keys").alias("keys"), F.col("r.record").alias("record")))
-    return summary, recs
-
-
-# Uploads up to this many bytes are parsed as one text in one task; larger
-# ones are cut into array elements first.
-WHOLE_DOCUMENT_BYTES = 32 * 1024 * 1024
-
-
-def _parse(jlines: DataFrame, whole_below: int | None = None):
-    """(summary, records) of every JSON upload as one document.  Uploads
-    below ``whole_below`` bytes (default :data:`WHOLE_DOCUMENT_BYTES`) are
-    parsed whole - a group of bounded size; larger ones take the parallel
-    element-splitting path."""
-    limit = WHOLE_DOCUMENT_BYTES if whole_below is None else whole_below
-    sizes = jlines.groupBy("upload_id").agg(
-        F.sum(F.octet_length("line") + 1).alias("__bytes"))
-    large = sizes.where(F.col("__bytes") >= limit).select("upload_id")
-    if large.limit(1).count() == 0:
-        return _whole(jlines)
-    small_s, small_r = _whole(jlines.join(large, "upload_id", "left_anti"))
-    big_s, big_r = _parse_split(jlines.join(large, "upload_id", "left_semi"))
-    return small_s.unionByName(big_s), small_r.unionByName(big_r)
-
-
-def _parse_split(jlines: DataFrame):
-    """(summary, records) of large JSON uploads.
+def parse_documents(jlines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(summary, records)`` of every JSON upload read as one document; see
+    :func:`documents` and :func:`document_records`.
 
     A document that is one top-level array is cut into its elements in
     parallel; each element is parsed on its own, so the upload is never
@@ -316,7 +252,7 @@ def _parse_split(jlines: DataFrame):
         F.sum("s.obj_opens").alias("obj_opens"), F.sum("s.closes").alias("closes"),
         F.max(F.col("s.junk").cast("int")).alias("junk"), F.min("s.min_depth").alias("min_depth"),
         F.min(F.col("ok").cast("int")).alias("ok"), F.sum("delta").alias("final"),
-        F.count_if(F.trim("line") != "").alias("non_blank"))
+        F.count_if(F.col("line").rlike(r"[^ \t\r\n]")).alias("non_blank"))
     array_doc = (F.col("arr_opens") == 1) & (F.col("obj_opens") == 0)
     shape_ok = ((F.col("closes") == 1) & (F.col("junk") == 0) & (F.col("min_depth") >= 0)
                 & (F.col("ok") == 1) & (F.col("final") == 0))
@@ -335,7 +271,7 @@ def _parse_split(jlines: DataFrame):
              .agg(F.array_sort(F.collect_list(F.struct("line_no", F.col("g.text").alias("t"))))
                   .alias("__p"))
              .select("upload_id", "elem",
-                     inspect_value(F.array_join(F.transform("__p", lambda x: x["t"]), "\n"))
+                     inspect_line(F.array_join(F.transform("__p", lambda x: x["t"]), "\n"))
                      .alias("v")))
     elems = materialize(elems, "json-elements")
     counts = elems.groupBy("upload_id").agg(
@@ -375,21 +311,15 @@ def _parse_split(jlines: DataFrame):
     return summary, arr_recs.unionByName(whole_recs)
 
 
-def parse_documents(jlines: DataFrame, whole_below: int | None = None):
-    """``(summary, records)`` of every JSON upload read as one document;
-    see :func:`documents` and :func:`document_records`."""
-    return _parse(jlines, whole_below)
-
-
-def documents(jlines: DataFrame, whole_below: int | None = None) -> DataFrame:
+def documents(jlines: DataFrame) -> DataFrame:
     """Each JSON upload as one document: ``upload_id, valid`` (the text is
     exactly one JSON value) and ``n_values`` (array elements, or 1)."""
-    return _parse(jlines, whole_below)[0]
+    return parse_documents(jlines)[0]
 
 
-def document_records(jlines: DataFrame, whole_below: int | None = None) -> DataFrame:
+def document_records(jlines: DataFrame) -> DataFrame:
     """Records of valid documents: ``upload_id, record_no, keys, record``."""
-    return _parse(jlines, whole_below)[1]
+    return parse_documents(jlines)[1]
 
 
 def lines_to_check(jlines: DataFrame, docs: DataFrame) -> DataFrame:

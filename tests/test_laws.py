@@ -230,16 +230,6 @@ def test_json_document_records_against_python(spark, small_dir):
     assert got == want
 
 
-def test_json_split_path_matches_whole_path(spark, small_dir):
-    from tabsight.sources import json_docs as J
-    jl = J.json_lines(U.intake(spark, small_dir), spark.read.parquet(f"{small_dir}/upload_lines.parquet"))
-    for whole_s, split_s in [(J.documents(jl), J.documents(jl, 0)),
-                             (J.document_records(jl), J.document_records(jl, 0))]:
-        a = {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in whole_s.collect()}
-        b = {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in split_s.collect()}
-        assert a == b
-
-
 def _kind_by_hand(v):
     import datetime as dt
     import re

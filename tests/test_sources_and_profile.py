@@ -114,8 +114,7 @@ def test_type_inference_joins_kinds(spark):
                    5: "timestamp", 6: "string", 7: "string", 8: "string"}
 
 
-@pytest.mark.parametrize("whole_below", [None, 0])
-def test_json_documents_lines_and_corrupt(spark, whole_below):
+def test_json_documents_lines_and_corrupt(spark):
     docs = {
         10: '[{"id": 1, "tags": ["a"], "geo": {"lat": 1.5}}, 3, {"id": 2.5, "tags": []}]',
         11: '{"a": 1}\n{"b": 2}',
@@ -125,22 +124,38 @@ def test_json_documents_lines_and_corrupt(spark, whole_below):
     rows = [(uid, i + 1, line) for uid, text in docs.items()
             for i, line in enumerate(text.split("\n"))]
     jl = spark.createDataFrame(rows, "upload_id long, line_no int, line string")
-    d = J.documents(jl, whole_below)
+    d = J.documents(jl)
     kinds = {r.upload_id: (r.kind, r.n_values)
              for r in J.classify(d, J.line_checks(jl)).collect()}
     assert kinds == {10: ("document", 3), 11: ("lines", 2), 12: ("corrupt", 0),
                      13: ("document", 1)}
     recs = {(r.upload_id, r.record_no): (r["keys"], json.loads(r.record))
-            for r in J.document_records(jl, whole_below).collect()}
+            for r in J.document_records(jl).collect()}
     assert recs[(10, 2)] == (["id", "tags"], {"id": 2.5, "tags": []})
     assert recs[(13, 1)][1]["ü"] == "é"
     schema = {(r.upload_id, r.path): r.data_type
-              for r in J.merged_schema(J.document_records(jl, whole_below)).collect()}
+              for r in J.merged_schema(J.document_records(jl)).collect()}
     assert schema[(10, "id")] == "double"
     assert schema[(10, "tags")] == "array" and schema[(10, "tags[]")] == "string"
     assert schema[(10, "geo")] == "struct" and schema[(10, "geo.lat")] == "double"
 
 
+def test_json_documents_match_a_strict_parser(spark):
+    texts = ["[1,2]", "\u00a0[1,2]", "[1,\u00a0]", "[\u00a0]", "[ \t]", "[]", "", " \n ", "12", "12\n13", '"a,[b"', '"a"\n\t',
+             "[1,]", "[,]", "[1}", "[[1,2],\n[3]]", '[{"a":\n"],"},\n7\n]', '[{"a":1}]\nx', '{"a":[1,\n2]}', '{"a":1}{',
+             '{}\n{}', "]", "[1]]", '["a\\"]"]', '["a', "null", "\ufeff[1]", '[NaN]', '[{"a":"' + "x" * 100_000 + '"}]']
+    rows = [(i, n, line) for i, text in enumerate(texts) for n, line in enumerate(text.split("\n"), 1)]
+    want = {}
+    for i, text in enumerate(texts):
+        try:
+            value = J.strict_loads(text)
+            want[i] = (True, len(value) if isinstance(value, list) else 1)
+        except ValueError:
+            want[i] = (False, 0)
+    jl = spark.createDataFrame(rows, "upload_id long, line_no int, line string")
+    assert {r.upload_id: (r.valid, r.n_values) for r in J.documents(jl).collect()} == want
+
+
 def test_pdf_pages_split_on_form_feeds(spark):
     df = spark.createDataFrame([(1, bytearray(b"a\x0c\x0cb")), (2, bytearray(b""))],
                                "upload_id long, content binary")
