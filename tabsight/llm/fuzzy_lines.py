@@ -3,11 +3,16 @@
 Lines are compared as sets of character runs.  MinHash signatures cut into
 bands bring similar lines together; exact Jaccard similarity confirms a pair;
 distributed union-find joins pairs to groups, of which one line stays.
+
+Only groups matter, so lines of a band that are linked already aren't compared
+again: first each band's lines are compared with a few of them, then all pairs
+between different groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +31,12 @@ BANDS, ROWS = 14, 5     # finds 99.6 % of the pairs with similarity 0.8
 _FACTORS = (mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 CELLS = 1 << 23
 
+# Lines of a band that all its others are compared with in one turn.
+COMPARED = 4
+
+# 64-bit words of a line's sketch.
+WORDS = 4
+
 
 def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all 8-byte runs of each line and where each line's begin; a
@@ -60,6 +71,27 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row += n
 
 
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line with the size of its set of runs and a sketch of it: bit k
+    tells whether an odd number of runs fall on k.  Two sketches never differ
+    in more bits than their sets in runs."""
+    bits = 64 * WORDS
+    for batch in batches:
+        row = 0
+        for data, offsets in text_slices(batch.column("line")):
+            runs, begins = _runs(data, offsets)
+            sets = [np.unique(x) for x in np.split(runs, begins[1:])]
+            n, sizes = len(sets), np.array([len(x) for x in sets])
+            cells = np.repeat(np.arange(n) * bits, sizes) + (np.concatenate(sets) % np.uint64(bits)).astype(np.int64)
+            odd = np.bincount(cells, minlength=n * bits).astype(np.uint8) & 1
+            words = np.packbits(odd).view(np.int64).reshape(n, WORDS)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("line_id").slice(row, n), pa.array(sizes.astype(np.int32)),
+                 *(pa.array(np.ascontiguousarray(words[:, k])) for k in range(WORDS))],
+                ["line_id", "size", *(f"w{k}" for k in range(WORDS))])
+            row += n
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sides = []
@@ -73,7 +105,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(*sides):
             both = len(np.intersect1d(a, b, assume_unique=True))
             keep.append(both >= SIMILAR * (len(a) + len(b) - both))
-        yield batch.select(["one", "other"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(["one_root", "other_root"]).filter(pa.array(keep, pa.bool_()))
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -88,11 +120,11 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
                          F.posexplode(F.split(text_column, "\n")).alias("line_no", "line"))
              .filter(r"line RLIKE '\\S'").withColumn("line_id", F.xxhash64("line")))
     bands = lines.select("line_id", "line").mapInArrow(_banded, "band long, line_id long")
-    first = F.min("line_id").over(Window.partitionBy("band"))
-    pairs = materialize(bands.withColumn("one", first).filter("one <> line_id")
-                        .select("one", F.col("line_id").alias("other")).distinct(), "pairs")
-    links = materialize(_confirm(pairs, lines), "links")
-    roots = components(links, "one", "other").withColumnRenamed("node", "line_id")
+    band = Window.partitionBy("band")
+    shared = materialize(
+        bands.withColumn("first", F.min("line_id").over(band)).withColumn("last", F.max("line_id").over(band))
+        .filter("first <> last").select("band", "line_id").distinct(), "bands")
+    roots = _roots(shared, _texts(shared.select("line_id").distinct(), lines))
 
     places = (lines.select("id", "line_no", "line_id").join(roots, "line_id", "left")
               .select("id", "line_no", F.coalesce("root", "line_id").alias("root")))
@@ -106,10 +138,9 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated")))
 
 
-def _confirm(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs whose lines are similar.  Their texts are found again in the
-    corpus; a bit table of fixed size holds back nearly all other lines."""
-    wanted = pairs.select(F.col("one").alias("line_id")).union(pairs.select("other")).distinct()
+def _texts(wanted: DataFrame, lines: DataFrame) -> DataFrame:
+    """(line_id, line) of the wanted lines, found again in the corpus; a bit
+    table of fixed size holds back nearly all other lines."""
     cells = wanted.select(F.pmod("line_id", F.lit(CELLS)).cast("int")).distinct().toArrow()
     bits = np.zeros(CELLS, bool)
     bits[cells.column(0).to_numpy()] = True
@@ -120,12 +151,71 @@ def _confirm(pairs: DataFrame, lines: DataFrame) -> DataFrame:
         byte = np.frombuffer(table, np.uint8)[cell >> 3]
         return pa.array((byte >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1)
 
-    texts = materialize(
+    return materialize(
         lines.select("line_id", "line").filter(F.arrow_udf(marked, T.BooleanType())("line_id"))
         .join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"]), "texts")
+
+
+def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The groups' roots for those pairs whose lines are similar."""
     return (pairs.join(texts.select(F.col("line_id").alias("other"), F.col("line").alias("b")), "other")
             .join(texts.select(F.col("line_id").alias("one"), F.col("line").alias("a")), "one")
-            .select("one", "other", "a", "b").mapInArrow(_confirmed, "one long, other long"))
+            .select("one_root", "other_root", "a", "b")
+            .mapInArrow(_confirmed, "one_root long, other_root long").distinct())
+
+
+def _roots(bands: DataFrame, texts: DataFrame) -> DataFrame:
+    """(line_id, root) of all lines in the bands: the smallest line that
+    similar lines of the same band lead to."""
+    words = [f"w{k}" for k in range(WORDS)]
+    sketches = texts.mapInArrow(_sketched, f"line_id long, size int, {', '.join(f'{w} long' for w in words)}")
+    bands = materialize(bands.join(sketches, "line_id"), "bands")
+    facts = ["line_id", "root", "size", *words]
+    # Sets with similarity 0.8 differ in at most a ninth of their sizes' sum.
+    differ = " + ".join(f"bit_count({w} ^ one_{w})" for w in words)
+    near = f"root <> one_root AND 9 * ({differ}) <= size + one_size AND 9 * abs(size - one_size) <= size + one_size"
+
+    def compared(some: DataFrame, rooted: DataFrame, which: str = "true") -> DataFrame:
+        pairs = (some.join(rooted, "band").filter(near).filter(which)
+                 .select(F.least("one_line_id", "line_id").alias("one"),
+                         F.greatest("one_line_id", "line_id").alias("other"),
+                         F.expr("if(one_line_id < line_id, one_root, root)").alias("one_root"),
+                         F.expr("if(one_line_id < line_id, root, one_root)").alias("other_root")).distinct())
+        return materialize(_confirm(pairs, texts), "links")
+
+    def joined(rooted: DataFrame, links: DataFrame) -> DataFrame:
+        """Only the roots take part in further links."""
+        found = components(links, "one_root", "other_root").select(F.col("node").alias("root"), F.col("root").alias("new"))
+        return materialize(rooted.join(found, "root", "left").withColumn("root", F.coalesce("new", "root")).drop("new"),
+                           "rooted")
+
+    most = 0
+    rooted = bands.withColumn("root", F.col("line_id"))
+    for turn in count():
+        # Other lines each turn, for as long as that links many.
+        picks = [F.min(F.struct(F.xxhash64("line_id", F.lit(turn * COMPARED + k)).alias("place"), *facts))
+                 for k in range(COMPARED)]
+        few = (rooted.groupBy("band").agg(F.array_distinct(F.transform(
+                   F.array(*picks), lambda p: F.struct(*(p[f].alias(f"one_{f}") for f in facts)))).alias("few"))
+               .select("band", F.inline("few")))
+        more = compared(few, rooted)
+        linked = more.count()
+        if linked:
+            rooted = joined(rooted, more)
+        most = max(most, linked)
+        if 10 * linked <= most:     # the rest is cheaper to find pair by pair
+            break
+
+    # All pairs between groups; a band's largest group is only compared with
+    # the others, never with itself.
+    largest = (rooted.groupBy("band", "root").agg(F.count(F.lit(1)).alias("lines"))
+               .groupBy("band").agg(F.max_by("root", F.struct("lines", "root")).alias("largest"),
+                                    F.count(F.lit(1)).alias("groups"))
+               .filter("groups > 1").drop("groups"))
+    split = rooted.join(largest, "band")
+    minor = split.filter("root <> largest").select("band", *(F.col(f).alias(f"one_{f}") for f in facts))
+    more = compared(minor, split, "root = largest OR line_id > one_line_id")
+    return (rooted if more.isEmpty() else joined(rooted, more)).select("line_id", "root").distinct()
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -119,6 +119,17 @@ def test_repeated_lines_keep_the_first(spark):
     assert got == {1: (2, []), 2: (2, [1]), 3: (0, []), 4: (1, [0])}
 
 
+def test_repeated_lines_are_found_among_variants_of_a_template(spark):
+    from tabsight.llm.fuzzy_lines import repeated_lines
+    letters = lambda n: "".join(random.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    template = letters(400)
+    lines = [template + letters(55) for _ in range(200)]    # similarity 0.78
+    twins = [line[:-12] + letters(12) for line in lines]    # similarity 0.95
+    df = spark.createDataFrame(list(enumerate(lines + twins)), "doc_id long, text string")
+    got = {r.doc_id for r in repeated_lines(df).collect() if r.repeated}
+    assert got == set(range(200, 400))
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     from tabsight.llm.surrogates import replace_personal_data
     # Invented addresses and numbers.
