@@ -4,7 +4,9 @@ A page becomes a tree of containers.  Every paragraph gives points for its
 length and commas to the containers above it, fewer with each level; links
 cost a container points.  The best container is the article; its siblings stay
 when they look like part of it.  Menus, headers, footers, side bars, notices,
-adverts, forms and reader comments are left out wherever they stand.
+adverts, forms and reader comments are left out wherever they stand.  They are
+known by their elements and by whole class names, ids and roles; names never
+leave out the page's article or what holds it.
 """
 
 from __future__ import annotations
@@ -41,17 +43,31 @@ _ASIDE_NAMES = frozenset(
     "navbar navigation newsletter notice notices notification pager pagination popup promo "
     "promotion related replies respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split())
+# Usual compounds of these names.  Those that also tell how a page is laid out,
+# like no-sidebar or right-sidebar, are not among them.
+_ASIDE_NAMES |= {f"{a}-{b}" for a, ends in {
+    "ad ads advert banner promo sponsor": "area banner block box container slot unit wrapper",
+    "comment comments": "area form list section thread wrapper",
+    "cookie cookies consent": "banner bar box consent message modal notice overlay popup",
+    "footer header": "area bottom inner links menu nav top widgets wrapper",
+    "main primary secondary site top mobile": "menu nav navbar navigation",
+    "site page main global": "footer header",
+    "menu nav navigation": "bar links list menu wrapper",
+    "post posts": "navigation pagination",
+    "related": "articles content links posts stories",
+    "newsletter subscribe signup search": "box form signup widget",
+    "share sharing social": "bar buttons icons links media share sharing",
+    "sidebar widget": "area inner primary secondary widget widgets",
+}.items() for a in a.split() for b in ends.split()}
 
 # Open elements that a new one closes without an end tag.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
            "td": {"td", "th"}, "th": {"td", "th"}}
 
 
-def _is_aside(tag: str, rest: str) -> bool:
-    if tag in _ASIDE_TAGS:
-        return True
+def _is_named_aside(rest: str) -> bool:
     return bool(rest) and any(
-        not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", m[1].lower()))
+        not _ASIDE_NAMES.isdisjoint(m[1].strip("\"'").lower().replace("_", "-").split())
         for m in _NAMES.finditer(rest))
 
 
@@ -59,7 +75,7 @@ class _Page:
     """Containers and blocks of text of one page."""
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.aside = ["body"], [-1], [False]
+        self.tags, self.parents, self.named = ["body"], [-1], [False]
         self.blocks: list[tuple[int, str, int]] = []    # container, text, characters in links
         self.open, self.parts, self.linked, self.links = [("body", 0)], [], 0, 0
         at = 0
@@ -71,6 +87,7 @@ class _Page:
                 (self._end if m["end"] else self._start)(m["tag"].lower(), m["rest"])
         self._text(source[at:])
         self._flush()
+        self.aside = self._asides()
 
     def _text(self, raw: str) -> None:
         text = html.unescape(raw) if "&" in raw else raw
@@ -109,7 +126,7 @@ class _Page:
         above = self.open[-1][1]
         self.tags.append(tag)
         self.parents.append(above)
-        self.aside.append(self.aside[above] or _is_aside(tag, rest))
+        self.named.append(_is_named_aside(rest))
         self.open.append((tag, len(self.tags) - 1))
 
     def _end(self, tag: str, rest: str) -> None:
@@ -123,6 +140,35 @@ class _Page:
                 del self.open[depth:]
                 return
 
+    def _asides(self) -> list[bool]:
+        """Which containers are, or are inside, something beside the article."""
+        n = len(self.tags)
+        by_tag, within, named = [False] * n, [False] * n, self.named
+        for node in range(1, n):
+            above = self.parents[node]
+            by_tag[node] = by_tag[above] or self.tags[node] in _ASIDE_TAGS
+            within[node] = within[above] or self.tags[above] == "article"
+            # Articles inside an article can be comments; others are never
+            # left out for their own names.
+            if self.tags[node] == "main" or self.tags[node] == "article" and not within[node]:
+                named[node] = False
+        # The article or main with the most text that isn't in a named aside
+        # of its own is the page's; it and all around it stay.
+        size = [0] * n
+        for node, text, _ in self.blocks:
+            size[node] += 0 if by_tag[node] else len(text)
+        for node in range(n - 1, 0, -1):
+            size[self.parents[node]] += 0 if named[node] else size[node]
+        node = max((i for i in range(n) if self.tags[i] in ("article", "main")),
+                   key=lambda i: (size[i], -i), default=0)
+        while node > 0:
+            named[node] = False
+            node = self.parents[node]
+        aside = by_tag
+        for node in range(1, n):
+            aside[node] = aside[node] or named[node] or aside[self.parents[node]]
+        return aside
+
     def _scores(self) -> list[float]:
         """Points of every container, less for a large share of link text."""
         n = len(self.tags)

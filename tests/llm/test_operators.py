@@ -101,6 +101,21 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert [page_text(x) for x in (None, "", "<p", "<nav>x</nav>")] == [""] * 4
 
 
+def test_main_text_is_not_lost_for_names():
+    from tabsight.llm.main_text import page_text
+    text = "A long text, with commas, and words." + " More text." * 9
+    comment = "<article class=comment><p>A comment, with, many, commas.</p></article>"
+    for page in (f"<article class='post category-social tag-search'><p>{text}</p></article>",
+                 f"<div class='content no-sidebar'><p>{text}</p></div>",
+                 f"<article class='post search'><p>{text}</p></article>",
+                 f"<div class='widget'><main id=content><p>{text}</p></main></div>",
+                 f"<main><div class=widget><article><p>{text}</p></article></div></main>",
+                 f"<main><p>{text}</p><div id=comments class=comments-area>{comment * 3}</div></main>",
+                 f"<article><p>{text}</p>{comment}</article>",
+                 f"<div><p>{text}</p><div class='cookie-notice'><p>{text}</p></div></div>"):
+        assert page_text(f"<body><div class=menu><p>Menu</p></div>{page}</body>") == text, page
+
+
 def test_quality_votes_drop_junk_and_keep_prose(spark, texts):
     from tabsight.llm.quality_votes import keep_good
     rows = [(i, "P" + prose(80) + ".") for i in range(40)]
