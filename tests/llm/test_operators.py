@@ -10,7 +10,7 @@ import pytest
 
 random.seed(5)
 VOCABULARY = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("a", "en", "ir", "oth", "ué")]
-ODD = [None, "", " \n ", "one", "One\ttwo", "日本 語", "a\x00b", "x" * 30_000]
+ODD = [None, "", " \n ", "a <|endoftext|> b<|endoftext|>\nc", "one", "One\ttwo", "日本 語", "a\x00b", "x" * 30_000]
 
 
 def prose(n: int) -> str:
