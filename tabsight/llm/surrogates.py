@@ -36,6 +36,9 @@ _NAMES = {
 _SYLLABLES = {"latin": ["bar", "den", "fol", "gar", "hol", "kar", "lin", "mer", "nor", "ros", "sten", "tor", "vel", "win"],
               "cyrillic": ["бар", "вел", "гор", "дан", "зор", "кар", "лен", "мир", "нор", "рос", "сол", "тар"]}
 
+_CYRILLIC = "абвгдежзиклмнопрстуфхцчшщэюя"
+_SYMBOLS = "!#$%&*+-./:;?@^_~"
+
 
 def _number(stream: Column, place, size: int) -> Column:
     """A number below ``size`` from two hex digits of the stream."""
@@ -47,14 +50,23 @@ def _pick(choices: list[str], number: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, choices)), number + 1)
 
 
-def _shaped(text: Column, stream: Column, hexadecimal: bool = False) -> Column:
+def _shaped(text: Column, stream: Column, hexadecimal: bool = False, whole: bool = False) -> Column:
     """Other digits for digits, letters for letters of the same case; the
-    n-th of them depends on n alone, whatever stands between them."""
+    n-th of them depends on n alone, whatever stands between them.  With
+    ``whole``, all other characters are replaced too."""
+    def any_of(characters: str, n: Column) -> Column:
+        return F.substr(F.lit(characters), _number(stream, n, len(characters)) + 1, F.lit(1))
+
     def one(done: Column, char: Column) -> Column:
         n = done["n"]
         new = (F.when(char.rlike("[0-9]"), _number(stream, n, 10).cast("string"))
                .when(char.rlike("[a-z]"), F.char(_number(stream, n, 6 if hexadecimal else 26) + 97))
                .when(char.rlike("[A-Z]"), F.char(_number(stream, n, 6 if hexadecimal else 26) + 65)))
+        if whole:
+            new = (new.when(char.rlike(r"(?=\p{IsCyrillic})\p{Lu}"), any_of(_CYRILLIC.upper(), n))
+                   .when(char.rlike(r"\p{IsCyrillic}"), any_of(_CYRILLIC, n))
+                   .when(char.rlike(r"\p{L}"), F.char(_number(stream, n, 26) + 97))
+                   .otherwise(any_of(_SYMBOLS, n)))
         return F.struct(F.concat(done["text"], F.coalesce(new, char)).alias("text"),
                         (n + new.isNotNull().cast("int")).alias("n"))
     return F.aggregate(F.split(text, ""), F.struct(F.lit("").alias("text"), F.lit(0).alias("n")),
@@ -77,17 +89,18 @@ def _identity(entity: Column, kind: Column) -> Column:
 
 
 def surrogate(entity: Column, key: str, turn: Column) -> Column:
-    """The entity's surrogate; each ``turn`` gives another one."""
+    """The entity's surrogate; each ``turn`` gives another one, of names and
+    phone numbers from a larger space, so that a free one is always found."""
     # Names bound in one-element arrays are computed once for each entity.
     kinds = F.array(F.struct(kind_of(entity).alias("kind"), entity.alias("entity"), turn.alias("turn")))
-    seeds = F.transform(kinds, lambda e: F.struct(e["kind"].alias("kind"), e["entity"].alias("entity"), F.concat_ws(
+    seeds = F.transform(kinds, lambda e: F.struct(e["kind"].alias("kind"), *(e[k].alias(k) for k in ("entity", "turn")), F.concat_ws(
         "|", F.lit(key), e["kind"], _identity(e["entity"], e["kind"]), e["turn"].cast("string")).alias("seed")))
-    bound = F.transform(seeds, lambda e: F.struct(e["kind"].alias("kind"), e["entity"].alias("entity"), F.concat(
+    bound = F.transform(seeds, lambda e: F.struct(e["kind"].alias("kind"), *(e[k].alias(k) for k in ("entity", "turn")), F.concat(
         F.sha2(e["seed"], 256), F.sha2(F.concat(e["seed"], F.lit("+")), 256)).alias("stream")))
-    return F.element_at(F.transform(bound, lambda e: _made(e["entity"], e["kind"], e["stream"])), 1)
+    return F.element_at(F.transform(bound, lambda e: _made(e["entity"], e["kind"], e["stream"], e["turn"])), 1)
 
 
-def _made(entity: Column, kind: Column, stream: Column) -> Column:
+def _made(entity: Column, kind: Column, stream: Column, turn: Column) -> Column:
     """An entity's surrogate from a stream of keyed hex digits."""
     label = F.regexp_extract(entity, r"""^\w+\s*[=:]\s*["']?""", 0)
     value = F.substr(entity, F.length(label) + 1)
@@ -96,7 +109,8 @@ def _made(entity: Column, kind: Column, stream: Column) -> Column:
         def named(script: str) -> Column:
             first = _pick(_NAMES[gender, script], _number(stream, 0, 8))
             parts = _SYLLABLES[script]
-            last = F.initcap(F.concat(*(_pick(parts, _number(stream, i, len(parts))) for i in range(1, 5))))
+            last = F.initcap(F.array_join(F.transform(
+                F.sequence(F.lit(1), turn + 4), lambda i: _pick(parts, _number(stream, i, len(parts)))), ""))
             several = entity.rlike(r"^\S+ \S+ \S+$")
             return F.concat(F.regexp_extract(entity, r"^\S+ ", 0), F.when(several, F.concat(first, F.lit(" ")))
                             .otherwise(F.lit("")), last)
@@ -109,10 +123,13 @@ def _made(entity: Column, kind: Column, stream: Column) -> Column:
                 (_number(stream, i, 254) + 1).cast("string") for i in range(4))))
             .when(kind == "cloud_key", F.concat(F.lit("AKIA"), _shaped(F.substr(entity, F.lit(5)), stream)))
             .when(kind == "secret", F.concat(label, F.when(value.rlike("^[0-9a-fA-F]+$"), _shaped(value, stream, True))
-                                             .otherwise(_shaped(value, stream))))
+                                             .otherwise(_shaped(value, stream, whole=True))))
             .when(kind == "phone", F.concat(     # the country and its format stay
                 F.regexp_extract(entity, r"^\+\d{1,3}", 0),
-                _shaped(F.regexp_replace(entity, r"^\+\d{1,3}", ""), stream)))
+                _shaped(F.regexp_replace(entity, r"^\+\d{1,3}", ""), stream),
+                F.when(turn > 3, F.array_join(F.transform(      # its numbers are nearly used up
+                    F.sequence(F.lit(50), F.greatest(turn, F.lit(4)) + 46),
+                    lambda i: _number(stream, i, 10).cast("string")), "")).otherwise(F.lit(""))))
             .when(kind == "man", person("man")).when(kind == "woman", person("woman"))
             .otherwise(_shaped(entity, stream)))
 

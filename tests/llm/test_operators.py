@@ -158,3 +158,16 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert re.search(r"Mrs [A-Z]\w+ [A-Z]\w+, \+1 \(\d{3}\) \d{3}-\d{4}\.$", rows[1].text)
     first, second = re.findall(r"\d+\.\d+\.\d+\.\d+", rows[2].text)
     assert first != second and rows[3].text is None and rows[4].text == "nothing"
+
+
+def test_every_entity_finds_a_free_surrogate(spark, monkeypatch):
+    from tabsight.llm import surrogates
+    monkeypatch.setitem(surrogates._SYLLABLES, "latin", ["bar", "den"])
+    # Invented passwords and names; there are more names than short surnames.
+    secrets = ["********", "парольпароль", "密码密码密码密码"]
+    names = [f"Mr {a}{b}" for a in "BCDFGH" for b in ("ax", "ex", "ix", "ox")]
+    df = spark.createDataFrame(list(enumerate([f"password: {s}" for s in secrets] + names)), "doc_id long, text string")
+    texts = [r.text for r in surrogates.replace_personal_data(df, "key").orderBy("doc_id").collect()]
+    assert len(set(texts)) == len(texts) and not set(texts) & set(names)
+    for secret, text in zip(secrets, texts):
+        assert re.fullmatch(rf"password: \S{{{len(secret)}}}", text) and secret not in text
