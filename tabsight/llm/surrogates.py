@@ -1,7 +1,9 @@
 """Replace personal data by invented data of the same kind and format.
 
 The same entity always gets the same surrogate, so a text still tells who is
-who; different entities never share one.  Surrogates follow from a secret key.
+who; different entities never share one.  A person named with a title is also
+replaced where the same text has the name alone.  Surrogates follow from a
+secret key.
 All steps are built-in Spark functions.
 """
 
@@ -15,16 +17,23 @@ from tabsight.session import materialize
 _MALE = "Mr|Herr|Señor|Monsieur|г-н"
 _FEMALE = "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|г-жа"
 
+# Phone numbers without a country: with an area code in brackets, 3-3-4 digits,
+# or a leading 0.
+_NATIONAL = (r"(?:1[ .-]?)?\(\d{2,5}\)[ .-]?(?:\d{3,4}[ .-]?\d{3,4}|\d{2}(?:[ .-]?\d{2}){2,3})"
+             r"|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}"
+             r"|0\d(?:[ .-]\d{2}){4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}|0[1-9]\d{8,9}")
+
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
-    "card": r"\b\d{4}(?:[ -]?\d{4}){3}\b",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}\b",
+    "card": r"\b\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})\b",
+    "phone": rf"(?:\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?\d{{2,4}}){{2,3}}|(?<![\w.+-])(?:{_NATIONAL}))\b",
     "address": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
     "cloud_key": r"\bAKIA[0-9A-Z]{16}\b",
-    "secret": r"""\b(?:password|passwd|token|secret|api_key)\s{0,3}[=:]\s{0,3}["']?[^\s"']{8,}""",
+    "secret": r"""(?<![A-Za-z0-9])(?i:password|passwd|token|secret|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?[^\s"']{8,}""",
     "man": rf"(?:{_MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
     "woman": rf"(?:{_FEMALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
+_LABEL = r"""^[\w-]+["']?\s*[=:]\s*["']?"""
 PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
 
 _NAMES = {
@@ -80,11 +89,16 @@ def kind_of(entity: Column) -> Column:
     return kinds
 
 
+def _untitled(person: Column) -> Column:
+    return F.regexp_replace(person, r"^\S+ ", "")
+
+
 def _identity(entity: Column, kind: Column) -> Column:
     """What makes two spellings the same entity."""
     return (F.when(kind.isin("card", "phone"), F.regexp_replace(entity, r"\D", ""))
             .when(kind == "email", F.lower(entity))
-            .when(kind.isin("man", "woman"), F.regexp_replace(entity, r"^\S+ ", ""))
+            .when(kind.isin("man", "woman"), _untitled(entity))
+            .when(kind == "secret", F.regexp_replace(entity, _LABEL, ""))
             .otherwise(entity))
 
 
@@ -102,7 +116,7 @@ def surrogate(entity: Column, key: str, turn: Column) -> Column:
 
 def _made(entity: Column, kind: Column, stream: Column, turn: Column) -> Column:
     """An entity's surrogate from a stream of keyed hex digits."""
-    label = F.regexp_extract(entity, r"""^\w+\s*[=:]\s*["']?""", 0)
+    label = F.regexp_extract(entity, _LABEL, 0)
     value = F.substr(entity, F.length(label) + 1)
 
     def person(gender: str) -> Column:
@@ -143,8 +157,8 @@ def _retried(docs: DataFrame, key: str) -> DataFrame:
         found.groupBy(_identity(F.col("entity"), kind).alias("same"), kind.alias("kind"))
         .agg(F.min("entity").alias("entity")).withColumn("turn", F.lit(0)), "entities")
     while True:
-        made = entities.withColumn("new", surrogate(F.col("entity"), key, F.col("turn")))
-        real = entities.select(F.col("entity").alias("new"), F.lit(True).alias("real")).distinct()
+        made = entities.withColumn("new", _identity(surrogate(F.col("entity"), key, F.col("turn")), F.col("kind")))
+        real = entities.select(F.col("same").alias("new"), F.lit(True).alias("real")).distinct()
         place = F.row_number().over(Window.partitionBy("new").orderBy("turn", "kind", "same"))
         taken = made.withColumn("place", place).join(real, "new", "left").withColumn(
             "taken", (F.col("place") > 1) | F.col("real").isNotNull())
@@ -154,26 +168,55 @@ def _retried(docs: DataFrame, key: str) -> DataFrame:
                                "entities")
 
 
+def _with_mentions(rows: DataFrame, text_column: str) -> DataFrame:
+    """Add to the entities ``_found`` the names of titled persons, or just
+    their surnames, where the text has them without a title.  ``_pattern``
+    finds all, ``_named`` has for each the entity that it stands for."""
+    persons = F.array_distinct(F.filter("_found", lambda e: e.rlike(rf"^(?:{_MALE}|{_FEMALE})\.? \p{{Lu}}")))
+    names = F.transform("_persons", _untitled)
+    surnames = F.transform("_persons", lambda p: F.regexp_extract(p, r"\S+$", 0))
+    # In descending order a longer name comes before its own beginning.
+    either = F.array_join(F.sort_array(F.array_distinct(F.concat(names, surnames)), asc=False), "|")
+    rows = rows.withColumn("_persons", persons).withColumn("_pattern", F.when(
+        F.size("_persons") > 0, F.concat(F.lit(PATTERN + r"|(?<!\p{L})(?:"), either, F.lit(r")(?!\p{L})")))
+        .otherwise(F.lit(PATTERN)))
+    rows = rows.withColumn("_found", F.when(
+        F.size("_persons") > 0, F.regexp_extract_all(text_column, F.col("_pattern"), F.lit(0))).otherwise(F.col("_found")))
+
+    def person(mention: Column) -> Column:
+        same = F.filter("_persons", lambda p: _untitled(p) == mention)
+        surname = F.filter("_persons", lambda p: F.endswith(p, F.concat(F.lit(" "), mention)))
+        return F.coalesce(F.get(same, F.lit(0)), F.get(surname, F.lit(0)), mention)
+    return rows.withColumn("_named", F.when(F.size("_persons") > 0, F.transform("_found", person))
+                           .otherwise(F.col("_found")))
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
-    """Replace every entity in the whole texts and add ``n_entities``.
+    """Replace every entity in the whole texts and add ``n_entities``, the
+    number of places replaced.
 
     A NULL text stays NULL with 0 entities.  Equal entities get equal
     surrogates in all rows.  An existing column ``n_entities`` is replaced.
     """
-    rows = docs.withColumn("_found", F.regexp_extract_all(text_column, F.lit(PATTERN), F.lit(0)))
+    rows = _with_mentions(docs.withColumn(
+        "_found", F.regexp_extract_all(text_column, F.lit(PATTERN), F.lit(0))), text_column)
     retried = _retried(docs.select(F.col(text_column).alias("text")), key)
     turn = lambda entity: F.lit(0)
     if not retried.isEmpty():
-        named = rows.select(id_column, F.explode("_found").alias("entity"))
+        named = rows.select(id_column, F.explode("_named").alias("entity"))
         kind = kind_of(F.col("entity"))
         turns = (named.withColumn("kind", kind).withColumn("same", _identity(F.col("entity"), kind))
                  .join(retried, ["same", "kind"]).groupBy(F.col(id_column).alias("_id"))
                  .agg(F.map_from_entries(F.collect_set(F.struct("entity", "turn"))).alias("_turns")))
         rows = rows.join(turns, F.col(id_column).eqNullSafe(F.col("_id")), "left")
         turn = lambda entity: F.coalesce(F.col("_turns")[entity], F.lit(0))
-    new = F.transform("_found", lambda entity: surrogate(entity, key, turn(entity)))
-    between = F.split(text_column, PATTERN, -1)
+    new = F.transform("_named", lambda entity: surrogate(entity, key, turn(entity)))
+    pairs = F.arrays_zip(F.col("_found").alias("found"), F.col("_named").alias("named"))
+    new = F.zip_with(pairs, new, lambda e, made: F.when(e["found"] == e["named"], made)
+                     .when(F.contains(e["found"], F.lit(" ")), _untitled(made))
+                     .otherwise(F.regexp_extract(made, r"\S+$", 0)))
+    between = F.split(text_column, F.col("_pattern"), -1)
     text = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     columns = [c for c in docs.columns if c.lower() != "n_entities"]
     return (rows.withColumn(text_column, F.when(F.size("_found") > 0, text).otherwise(F.col(text_column)))

@@ -171,3 +171,23 @@ def test_every_entity_finds_a_free_surrogate(spark, monkeypatch):
     assert len(set(texts)) == len(texts) and not set(texts) & set(names)
     for secret, text in zip(secrets, texts):
         assert re.fullmatch(rf"password: \S{{{len(secret)}}}", text) and secret not in text
+
+
+def test_surrogates_cover_usual_forms_and_later_mentions(spark):
+    from tabsight.llm.surrogates import replace_personal_data
+    # Invented numbers, passwords and names.
+    forms = ["(555) 555-1234", "555-555-1234", "030 1234567", "01 23 45 67 89", "Password: hunter2hunter2",
+             "API_KEY=abcd1234efgh", "3700 000000 00002", "370000000000002"]
+    kept = ["on 01-02-2024", "from 10:30 to 11:45", "1 234 567 items", "Anna Bell sings"]
+    story = "Mrs Anna Bell came. Anna Bell sat; Bell left. Bella stayed with Mr Bellman, and Bellman slept."
+    df = spark.createDataFrame(list(enumerate([f"See {x}, now" for x in forms] + kept + [story])),
+                               "doc_id long, text string")
+    rows = replace_personal_data(df, "key").orderBy("doc_id").collect()
+    for form, row in zip(forms, rows):
+        assert row.n_entities == 1 and form.split(":")[-1].split("=")[-1].strip() not in row.text, row
+    assert [r.text for r in rows[len(forms):-1]] == kept
+    found = re.fullmatch(r"Mrs (\w+) (\w+) came\. (\w+) (\w+) sat; (\w+) left\. "
+                         r"Bella stayed with Mr (\w+), and (\w+) slept\.", rows[-1].text)
+    first, last, again, surname, alone, other, later = found.groups()
+    assert (first, last, last, other) == (again, surname, alone, later)
+    assert rows[-1].n_entities == 5 and not {"Anna", "Bell", "Bellman"} & set(found.groups())
