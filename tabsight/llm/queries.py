@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsight.llm import (decontaminate, fuzzy_lines, main_text, mixing, ngram_join, quality_votes,
-                          shards, surrogates, token_files, toxicity)
+from tabsight.llm import (decontaminate, fuzzy_lines, main_text, mixing, ngram_join, pair_merging,
+                          quality_votes, shards, surrogates, token_files, toxicity)
 from tabsight.session import materialize, work_dir
 from tabsight.sources.tables import read_table
 
@@ -33,6 +33,18 @@ def token_file_digest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_files.token_starts(files).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def word_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document with the vocabulary of lower-cased words, decode
+    its ids, and return checksums of both."""
+    path = tokenizer_file("word_bpe_49k.json")
+    docs = read_table(spark, sf_dir, "documents").select(
+        "doc_id", pair_merging.encode_text("text", path).alias("ids"))
+    return docs.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(pair_merging.decode_tokens("ids", path), 256).alias("decoded_sha256"))
+
+
 def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document occurs in the benchmark, and in which items."""
     found = decontaminate.find_passages(read_table(spark, sf_dir, "documents"),
