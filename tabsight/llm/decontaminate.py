@@ -126,16 +126,16 @@ def _blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW,
                   text_column: str = "text", item_id: str = "item_id",
-                  item_text: str = "text") -> DataFrame:
+                  item_text: str = "text", into: str = "passages") -> DataFrame:
     """Search every whole text for every window of ``window`` consecutive
     words of an item; an item of fewer words is one window.
 
-    Adds a struct column ``passages``: ``n_words``; ``items``, the ids of
+    Adds a struct column ``into``: ``n_words``; ``items``, the ids of
     items with a window in the text, sorted as strings; ``spans``, the runs
     of words (first, end) that occurring windows cover; ``n_hit``, the words
     in them.  NULL and empty texts have no words; items without words match
     nothing; items with a NULL id cover words but aren't listed; an existing
-    column ``passages`` is replaced.
+    column of that name is replaced.
     """
     kind = T.StructType([
         T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()),
@@ -173,18 +173,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW
             return F.arrow_udf(lambda texts: search(texts), kind)
         return F.arrow_udf(lambda texts, before: search(texts, before), kind)
 
-    found = without(docs, "passages")
+    found = without(docs, into)
     first = True
     for block in _blocks(benchmark, item_id, item_text):
         text = F.col(text_column)
         if first:
-            found = found.withColumn("passages", searched(block, True).asNondeterministic()(text))
+            found = found.withColumn(into, searched(block, True).asNondeterministic()(text))
         else:
-            found = materialize(found, "passages").withColumn(
-                "passages", searched(block, False).asNondeterministic()(text, F.col("passages")))
+            found = materialize(found, into).withColumn(
+                into, searched(block, False).asNondeterministic()(text, F.col(into)))
         first = False
     if first:
-        found = found.withColumn("passages", searched([], True).asNondeterministic()(F.col(text_column)))
+        found = found.withColumn(into, searched([], True).asNondeterministic()(F.col(text_column)))
     return found
 
 
@@ -195,8 +195,8 @@ def is_contaminated(passages: str = "passages") -> Column:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **columns) -> DataFrame:
     """The documents that aren't contaminated, with their columns."""
-    return (find_passages(docs, benchmark, **columns).filter(~is_contaminated())
-            .select(*docs.columns))
+    return (find_passages(docs, benchmark, into="_passages", **columns)
+            .filter(~is_contaminated("_passages")).drop("_passages"))
 
 
 def items_digest(passages: str = "passages") -> Column:

@@ -219,9 +219,13 @@ def _roots(bands: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents with repeated lines taken out of their texts."""
-    found = repeated_lines(docs, id_column, text_column).select(id_column, "repeated").distinct()
-    kept = F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains("repeated", i))
-    return (docs.join(found, id_column, "left").withColumn(
-        text_column, F.when(F.size("repeated") > 0, F.array_join(kept, "\n")).otherwise(F.col(text_column)))
+    """The documents with repeated lines taken out of their texts.  Every row
+    counts as a document of its own, also if its id is NULL or not unique."""
+    rows = materialize(docs.withColumn("_row", F.struct(
+        F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("place"))), "documents")
+    found = repeated_lines(rows, "_row", text_column).filter("size(repeated) > 0").select("_row", "repeated")
+    found = materialize(found.withColumnRenamed("repeated", "_repeated"), "repeated")
+    kept = F.filter(F.split(text_column, "\n"), lambda line, i: ~F.array_contains("_repeated", i))
+    return (rows.join(found, "_row", "left").withColumn(
+        text_column, F.when(F.col("_repeated").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col(text_column)))
         .select(*docs.columns))

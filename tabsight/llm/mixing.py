@@ -24,8 +24,9 @@ SAMPLE = 4000
 
 
 def add_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], *,
-                most: int = SAMPLE, text_column: str = "text", **columns) -> DataFrame:
-    """Add the struct column ``membership``: ``tokens``, the words of the whole
+                most: int = SAMPLE, text_column: str = "text", into: str = "membership",
+                **columns) -> DataFrame:
+    """Add the struct column ``into``: ``tokens``, the words of the whole
     text, and ``domains``, the probability of each domain, which sum to 1.
 
     ``labelled`` has the document id and a column ``domain``.  NULL and empty
@@ -53,7 +54,7 @@ def add_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], *,
 
     kind = T.StructType([T.StructField("tokens", T.LongType()),
                          T.StructField("domains", T.ArrayType(T.DoubleType()))])
-    return docs.withColumn("membership", F.arrow_udf(judged, kind).asNondeterministic()(F.col(text_column)))
+    return docs.withColumn(into, F.arrow_udf(judged, kind).asNondeterministic()(F.col(text_column)))
 
 
 def _rates(domains: np.ndarray, steps: list[np.ndarray], least: float) -> np.ndarray:
@@ -70,7 +71,8 @@ def _matrix(lists: pa.Array, width: int) -> np.ndarray:
 
 
 def fit_rates(members: DataFrame, shares: list[float], *, total: float | None = None,
-              least: float = 0.0, tolerance: float = 1e-3) -> tuple[Column, np.ndarray]:
+              least: float = 0.0, tolerance: float = 1e-3,
+              membership: str = "membership") -> tuple[Column, np.ndarray]:
     """The rate of each row, as an expression over ``membership``, and the
     domains' expected tokens over their targets.
 
@@ -81,7 +83,7 @@ def fit_rates(members: DataFrame, shares: list[float], *, total: float | None =
     filled; the steps end when they no longer change anything.
     """
     width, goal = len(shares), np.array(shares)
-    table = members.select("membership.tokens", "membership.domains")
+    table = members.select(f"{membership}.tokens", f"{membership}.domains")
 
     def totals(steps: list[np.ndarray]) -> np.ndarray:
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +112,7 @@ def fit_rates(members: DataFrame, shares: list[float], *, total: float | None =
             break
 
     rate = F.arrow_udf(lambda lists: pa.array(_rates(_matrix(lists, width), steps, least)), T.DoubleType())
-    return rate(F.col("membership.domains")), off + 1
+    return rate(F.col(f"{membership}.domains")), off + 1
 
 
 def mix(docs: DataFrame, members: DataFrame, rate: Column, id_column: str = "doc_id") -> DataFrame:

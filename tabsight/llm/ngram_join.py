@@ -341,11 +341,22 @@ def _link_nodes(texts: DataFrame, marks: DataFrame, n: int, similar: int) -> Dat
     return components(links.union(more) if links else more, "one", "other")
 
 
-def one_per_group(docs: DataFrame, *, id_column: str = "doc_id", **options) -> DataFrame:
-    """Keep one document of each component, that with the smallest id, with
-    its columns.  Documents without words all stay; rows that share an id are
-    one document and stay or go together."""
-    linked = link_documents(docs, id_column=id_column, **options)
-    gone = (linked.filter("n_shingles > 0").filter(F.col(id_column) != F.col("component_id"))
-            .select(id_column).distinct())
-    return docs.join(gone, id_column, "left_anti")
+def one_per_group(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
+                  **options) -> DataFrame:
+    """Keep one row of each component, that with the smallest id, with its
+    columns.  Rows count by id and text: different texts that share an id are
+    told apart, and of rows equal in both any one stays.  Rows without words
+    all stay, as do rows with a NULL id that nothing links to."""
+    rows = docs.withColumn("_row", F.struct(F.col(id_column).alias("id"),
+                                            F.xxhash64(text_column).alias("text")))
+    linked = link_documents(rows, id_column="_row", text_column=text_column, **options)
+    # Written, so that Spark knows its size before it joins the texts with it.
+    copies = materialize(
+        linked.filter("n_shingles > 0").groupBy("_row")
+        .agg(F.first("component_id").alias("kept"), F.count(F.lit(1)).alias("rows"))
+        .filter("rows > 1 OR _row <> kept").select("_row", (F.col("_row") == F.col("kept")).alias("kept")), "copies")
+    single = rows.join(copies, "_row", "left_anti")
+    repeated = copies.filter("kept")
+    if not repeated.isEmpty():
+        single = single.unionByName(rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return single.drop("_row")

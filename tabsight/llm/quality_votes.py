@@ -76,10 +76,10 @@ def _measure(texts: pa.Array) -> pa.Array:
          for i in range(len(MEASURES))], MEASURES)
 
 
-def measure_texts(docs: DataFrame, text_column: str = "text") -> DataFrame:
+def measure_texts(docs: DataFrame, text_column: str = "text", into: str = "measures") -> DataFrame:
     """Add the counts in ``MEASURES`` for every whole text, in a struct column
-    called ``measures``; NULL has no words."""
-    return docs.withColumn("measures", _measure.asNondeterministic()(F.col(text_column)))
+    called ``into``; NULL has no words."""
+    return docs.withColumn(into, _measure.asNondeterministic()(F.col(text_column)))
 
 
 # Each rule's value, from where on it is bad, and the range in which it speaks
@@ -170,9 +170,9 @@ def base_failed(measures: str = "measures") -> Column:
                   f" OR 100 * {measures}.n_repeat_words > 50 * {measures}.n_words")
 
 
-def verdict(model: VoteModel, least: float = 0.5) -> Column:
+def verdict(model: VoteModel, least: float = 0.5, measures: str = "measures") -> Column:
     """Whether a row with ``measures`` stays."""
-    return ~base_failed() & (model.posterior(votes()) >= least)
+    return ~base_failed(measures) & (model.posterior(votes(measures)) >= least)
 
 
 def keep_good(docs: DataFrame, text_column: str = "text", least: float = 0.5) -> DataFrame:
@@ -184,5 +184,5 @@ def keep_good(docs: DataFrame, text_column: str = "text", least: float = 0.5) ->
     """
     model = fit_votes(measure_texts(docs.select(text_column), text_column)
                       .select(votes().alias("votes")))
-    return (measure_texts(docs, text_column).filter(verdict(model, least))
-            .select(*(docs[c] for c in docs.columns)))
+    return (measure_texts(docs, text_column, "_measures")
+            .filter(verdict(model, least, "_measures")).drop("_measures"))

@@ -113,13 +113,13 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", (F.col("toxicity.toxic") >= 0.5).alias("is_toxic"), "toxicity.*")
 
 
-def _domain_members(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def _domain_members(docs: DataFrame, labels: DataFrame, into: str = "membership") -> DataFrame:
     """Documents with their languages' probabilities, learnt from well-written
     labelled documents."""
     known = (docs.join(labels.filter("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
              .filter(F.col("lang").isin(list(LANGUAGES)))
              .select("doc_id", F.col("lang").alias("domain")))
-    return mixing.add_domains(docs, known, list(LANGUAGES))
+    return mixing.add_domains(docs, known, list(LANGUAGES), into=into)
 
 
 def language_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -135,8 +135,8 @@ def language_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents with scarce languages repeated; none is dropped."""
-    members = materialize(_domain_members(docs, labels), "members")
-    rate, _ = mixing.fit_rates(members, list(LANGUAGES.values()), least=1.0)
+    members = materialize(_domain_members(docs, labels, "_membership"), "members")
+    rate, _ = mixing.fit_rates(members, list(LANGUAGES.values()), least=1.0, membership="_membership")
     return mixing.mix(docs, members, rate)
 
 

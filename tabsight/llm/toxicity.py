@@ -41,7 +41,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], *,
     """Fit the chain in the order of ``categories``, boolean columns of
     ``labels`` beside the document id.  NULL labels count as false."""
     sets, rows = labelled_sample(docs, labels, most, **columns)
-    truth = np.array([[bool(r[c]) for c in categories] for r in rows]).reshape(len(sets), -1)
+    truth = np.array([[bool(r[c]) for c in categories] for r in rows], bool).reshape(len(sets), len(categories))
     words = telling_words(sets, truth)
     features, models = presence(sets, words), []
     fold = np.arange(len(sets)) % FOLDS
