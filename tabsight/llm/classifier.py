@@ -16,36 +16,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsight.llm.decontaminate import PLAIN
-from tabsight.llm.texts import find_words, text_slices
+from tabsight.llm.texts import find_words, span_hashes, text_slices
 
 FEATURES = 500
 
 
-def word_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, int]]:
-    """Distinct hashes of each text's words, and how many words it has."""
+def word_sets(texts: pa.Array, stems: tuple[int, ...] = ()) -> Iterator[tuple[np.ndarray, int]]:
+    """Distinct hashes of each text's words, and how many words it has.
+    ``stems`` are lengths in bytes: words of at least that length also count
+    by their beginnings, which compounds and inflected forms share."""
     for data, offsets in text_slices(texts):
-        words = find_words(PLAIN[data], offsets)
+        plain = PLAIN[data]
+        words = find_words(plain, offsets)
+        lengths, kinds = words.ends - words.starts, [words.hashes]
+        for n in stems:
+            # Words that are too short count by their whole selves again.
+            begun = words.hashes.copy()
+            long = lengths >= n
+            begun[long] = ~span_hashes(plain, words.starts[long], np.full(long.sum(), n))
+            kinds.append(begun)
         for a, b in zip(words.offsets[:-1], words.offsets[1:]):
-            yield np.unique(words.hashes[a:b]), int(b - a)
+            yield np.unique(np.concatenate([k[a:b] for k in kinds])), int(b - a)
 
 
 def labelled_sample(docs: DataFrame, labelled: DataFrame, most: int, text_column: str = "text",
-                    id_column: str = "doc_id") -> tuple[list[np.ndarray], list]:
+                    id_column: str = "doc_id", stems: tuple[int, ...] = ()) -> tuple[list[np.ndarray], list]:
     """Word sets and label rows of at most ``most`` labelled documents, drawn
-    by a hash of their ids.  Labels without a document are left out."""
-    chosen = labelled.orderBy(F.xxhash64(id_column), id_column).limit(most)
+    and ordered by a hash of their ids.  Labels without a document are left out."""
+    place = F.xxhash64(id_column)
+    chosen = labelled.withColumn("_place", place).orderBy("_place", id_column).limit(most)
     rows = docs.select(id_column, text_column).join(F.broadcast(chosen), id_column)
     names = [c for c in chosen.columns if c != id_column]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [w.view(np.int64) for w, _ in word_sets(batch.column(text_column))]
+            sets = [w.view(np.int64) for w, _ in word_sets(batch.column(text_column), stems)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(sets, pa.list_(pa.int64())), *(batch.column(n) for n in names)],
                 ["words", *names])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema if f.name in names)
-    table = rows.mapInArrow(counted, f"words array<long>, {kinds}").toArrow()
+    table = rows.mapInArrow(counted, f"words array<long>, {kinds}").toArrow().sort_by("_place")
     return ([w.values.to_numpy().view(np.uint64) for w in table.column("words")],
             table.select(names).to_pylist())
 

@@ -91,25 +91,17 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ngram_join.link_documents(read_table(spark, sf_dir, "documents"))
 
 
-# Terms by which toxic documents are told apart: attacks on a person's wits or
-# worth, and contempt for people as such.
-INSULTS = ["clown", "idiot", "loser", "moron", "stupid"]
-CONTEMPT = ["disgusting", "pathetic", "scum", "trash", "worthless"]
 LANGUAGES = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's toxicity categories, predicted from the labelled ones."""
-    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
-    labels = (labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.SAMPLE))
-    toxic = (docs.select("doc_id", "text").join(F.broadcast(labels.filter("toxic = 1")), "doc_id")
-             .select("doc_id", *(F.lower("text").rlike(rf"\b({'|'.join(terms)})\b").alias(name)
-                                 for name, terms in (("insult", INSULTS), ("contempt", CONTEMPT)))))
-    known = (labels.join(toxic, "doc_id", "left")
-             .select("doc_id", "insult", "contempt", (F.col("toxic") == 1).alias("toxic")))
-    chain = toxicity.fit_chain(docs, known, ["insult", "contempt", "toxic"])
-    return toxicity.score_toxicity(docs.select("doc_id", "text"), chain).select(
+    """How likely every document is toxic and severely so, learnt from the
+    labelled documents."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = (read_table(spark, sf_dir, "labels").filter("doc_id IS NOT NULL AND toxic IS NOT NULL")
+              .select("doc_id", (F.col("toxic") == 1).alias("toxic")))
+    chain = toxicity.fit_chain(docs, labels, ["toxic"], severe="severe")
+    return toxicity.score_toxicity(docs, chain).select(
         "doc_id", (F.col("toxicity.toxic") >= 0.5).alias("is_toxic"), "toxicity.*")
 
 

@@ -1,7 +1,7 @@
 """Toxicity categories predicted by a chain of linear classifiers.
 
 The categories are predicted one after the other.  Each model sees the text's
-words and the probabilities of the categories before it.  While fitting, those
+words, their beginnings and the probabilities of the categories before it.  While fitting, those
 come from models that haven't seen the document (out-of-fold predictions), so
 later models learn how far earlier ones can be trusted.
 """
@@ -22,6 +22,9 @@ from tabsight.llm.classifier import (Linear, fit_logistic, labelled_sample, pres
 # Labelled documents that a chain is fitted on at most.
 SAMPLE = 4000
 FOLDS = 4
+# Lengths in bytes of the beginnings of words that count as features.
+STEMS = (4, 5)
+PENALTY = 1e-4
 
 
 @dataclass
@@ -36,21 +39,36 @@ class Chain:
         return features[:, len(self.words):]
 
 
+def graver(sets: list[np.ndarray], found: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The toxic documents of which toxic terms make up more than of half of
+    the others.  ``found`` tells which telling words each set has; those more
+    frequent in toxic documents are toxic terms, so no language needs a list."""
+    if not 0 < toxic.sum() < len(toxic):
+        return np.zeros(len(toxic), bool)
+    terms = found[:, found[toxic].mean(0) > found[~toxic].mean(0)].sum(1)
+    share = terms / np.maximum([len(s) for s in sets], 1)
+    return toxic & (share > np.median(share[toxic]))
+
+
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], *,
-              most: int = SAMPLE, **columns) -> Chain:
+              severe: str | None = None, most: int = SAMPLE, **columns) -> Chain:
     """Fit the chain in the order of ``categories``, boolean columns of
-    ``labels`` beside the document id.  NULL labels count as false."""
-    sets, rows = labelled_sample(docs, labels, most, **columns)
+    ``labels`` beside the document id.  NULL labels count as false.  ``severe``
+    names one more category: the graver documents of the last one."""
+    sets, rows = labelled_sample(docs, labels, most, stems=STEMS, **columns)
     truth = np.array([[bool(r[c]) for c in categories] for r in rows], bool).reshape(len(sets), len(categories))
     words = telling_words(sets, truth)
     features, models = presence(sets, words), []
+    if severe:
+        truth = np.column_stack([truth, graver(sets, features, truth[:, -1])])
+        categories = [*categories, severe]
     fold = np.arange(len(sets)) % FOLDS
-    for k, category in enumerate(categories):
-        models.append(fit_logistic(features, truth[:, k]))
+    for k in range(len(categories)):
+        models.append(fit_logistic(features, truth[:, k], PENALTY))
         if k < len(categories) - 1:
             unseen = np.zeros(len(sets), np.float32)
             for f in range(FOLDS):
-                unseen[fold == f] = fit_logistic(features[fold != f], truth[fold != f, k])(
+                unseen[fold == f] = fit_logistic(features[fold != f], truth[fold != f, k], PENALTY)(
                     features[fold == f])
             features = np.column_stack([features, unseen])
     return Chain(categories, words, models)
@@ -63,7 +81,7 @@ def score_toxicity(docs: DataFrame, chain: Chain, text_column: str = "text") ->
     kind = T.StructType([T.StructField(c, T.DoubleType()) for c in chain.categories])
 
     def scored(texts: pa.Array) -> pa.Array:
-        sets = [s for s, _ in word_sets(texts)]
+        sets = [s for s, _ in word_sets(texts, STEMS)]
         found = np.concatenate([chain.probabilities(presence(sets[i:i + 1000], chain.words))
                                 for i in range(0, len(sets), 1000)] or
                                [np.zeros((0, len(chain.categories)))])
