@@ -37,3 +37,9 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def data_dir() -> str:
+    """The largest of the samples, for results that need many rows."""
+    return os.path.join(data_root(), "sf0.1")
