@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 KINDS = ["int", "bigint", "decimal", "double", "boolean", "date", "timestamp",
          "string"]
 
-_INTEGER = r"^[+-]?[0-9]+\z"
-_DOUBLE = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
+INTEGER = r"^[+-]?[0-9]+\z"
+DOUBLE = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
+DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def digits(v: Column) -> Column:
@@ -28,17 +28,17 @@ def digits(v: Column) -> Column:
 
 def field_kind(v: Column) -> Column:
     """The first type that parses the text ``v`` (NULL for NULL)."""
-    is_int = v.rlike(_INTEGER)
+    is_int = v.rlike(INTEGER)
     ts_ok = F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]"))
     date_ok = F.try_to_timestamp(v, F.lit("yyyy-MM-dd"))
     return (F.when(v.isNull(), F.lit(None))
             .when(is_int & v.try_cast("int").isNotNull(), F.lit("int"))
             .when(is_int & v.try_cast("bigint").isNotNull(), F.lit("bigint"))
             .when(is_int, F.lit("decimal"))
-            .when(v.rlike(_DOUBLE), F.lit("double"))
+            .when(v.rlike(DOUBLE), F.lit("double"))
             .when(F.lower(v).isin("true", "false"), F.lit("boolean"))
-            .when(v.rlike(_DATE) & date_ok.isNotNull(), F.lit("date"))
-            .when(v.rlike(_TIMESTAMP) & ts_ok.isNotNull(), F.lit("timestamp"))
+            .when(v.rlike(DATE) & date_ok.isNotNull(), F.lit("date"))
+            .when(v.rlike(TIMESTAMP) & ts_ok.isNotNull(), F.lit("timestamp"))
             .otherwise(F.lit("string")))
 
 
@@ -48,7 +48,7 @@ def column_kinds(values: DataFrame, keys: list[str], value: str = "value") -> Da
     # The kind is projected once per value, then only compared in the
     # aggregation (referenced from nine aggregates it would be re-evaluated).
     kinds = values.select(*keys, field_kind(F.col(value)).alias("__kind"),
-                          F.when(F.col(value).rlike(_INTEGER), digits(F.col(value)))
+                          F.when(F.col(value).rlike(INTEGER), digits(F.col(value)))
                           .alias("__digits"))
     kind = F.col("__kind")
     has = {k: F.max(F.when(kind == k, 1).otherwise(0)).alias(k) for k in KINDS}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabsight.functions.text import grouping_key
 from tabsight.operators import itemsets, models, prep, profile
+from tabsight.session import materialize
 from tabsight.sources.tables import read_table
 
 # Columns the listing analyses use.
@@ -223,6 +224,14 @@ def tree_predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
                                keep=["listing_id", "updated_at"])
 
 
+def price_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the linear model and the depth-3 tree predict held-out prices."""
+    columns = ["listing_id", REGRESSION_TARGET, *REGRESSION_FEATURES]
+    rows = materialize(prep.drop_incomplete(listings(spark, data_dir)).select(*columns), "complete-listings")
+    train, test = prep.keyed_split(rows, "listing_id")
+    return models.compare_regressions(train, test, REGRESSION_TARGET, REGRESSION_FEATURES)
+
+
 def listing_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every listing with its version count."""
     from tabsight.operators.versions import latest_versions

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabsight.functions.scan import running_sum
 from tabsight.operators import uploads as U
@@ -15,6 +16,14 @@ from tabsight.sources import delimited as D
 from tabsight.sources import json_docs as J
 from tabsight.sources import pdf as P
 from tabsight.sources.tables import read_table
+from tabsight.sources.typed import read_typed
+
+# Exports of electricity meters, and the texts they write for missing values.
+METER_SCHEMA = T.StructType([
+    T.StructField("meter_id", T.IntegerType()), T.StructField("read_at", T.TimestampType()),
+    T.StructField("kwh", T.DoubleType()), T.StructField("voltage", T.DoubleType()),
+    T.StructField("phase", T.StringType()), T.StructField("ok", T.BooleanType())])
+METER_NULLS = ("n/a", "NULL")
 
 
 def intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +147,25 @@ def summary_stats_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def load_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored meter exports as one table of typed readings.
+
+    Exports are the CSV and TSV uploads whose header is exactly the schema's.
+    Records with fields that don't fit also go, as read, to a table of their
+    own, so that their senders can be told."""
+    dl, heads = _delimited(spark, data_dir)
+    heads = heads.where(F.col("header") == F.array(*map(F.lit, METER_SCHEMA.names)))
+    # Only the exports' lines are parsed into records.
+    lines = dl.join(heads.select("upload_id"), "upload_id", "left_semi")
+    records = materialize(D.aligned_records(D.records(lines), heads).drop("file_type"), "meter-records")
+    out = output_dir(spark, "meter_readings")
+    read_typed(records, METER_SCHEMA, METER_NULLS).write.mode("overwrite").parquet(f"{out}/readings")
+    readings = spark.read.parquet(f"{out}/readings")
+    bad = readings.where(F.size("bad_fields") > 0).select("upload_id", "record_no", "bad_fields")
+    records.join(bad, ["upload_id", "record_no"]).write.mode("overwrite").parquet(f"{out}/bad_records")
+    return readings
+
+
 def quarantine_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose field count differs from the header's go to the
     quarantine table; the others go, aligned, to the parsed table."""
