@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from tabsight.operators import requested as R
 from tabsight.operators.params import validate_params
+from tabsight.operators.request_checks import request_outcomes
 from tabsight.plans.upload_reports import _column_types, _lines, intake
-from tabsight.session import materialize
+from tabsight.session import materialize, output_dir
+from tabsight.sinks import record_statuses
 from tabsight.sources import delimited as D
 from tabsight.sources import json_docs as J
 from tabsight.sources import pdf as P
@@ -57,6 +59,63 @@ def upload_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return materialize(cells, "upload-cells"), materialize(columns, "upload-columns")
 
 
+def upload_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per readable upload: ``upload_id``, ``columns`` (map of column
+    name to type; of columns with one name the first counts) and
+    ``complete_rows``, its records without a missing value or NaN."""
+    reg = intake(spark, data_dir).where("accepted")
+    lines = _lines(spark, data_dir)
+    dl = D.delimited_lines(reg, lines)
+    heads = D.headers(dl)
+    aligned = materialize(D.aligned_records(D.records(dl), heads), "aligned-records")
+    named = (_column_types(aligned, materialize(D.normalise_headers(heads), "header-names"))
+             .groupBy("upload_id").agg(F.array_sort(F.collect_list(
+                 F.struct("position", "column_name", "data_type"))).alias("named")))
+    named = materialize(named, "column-types")
+    whole = F.forall(F.arrays_zip("fields", "named"), lambda x: x["fields"].isNotNull() & ~(
+        (x["named"]["data_type"] == "double") & (x["fields"] == "NaN")))
+    complete = aligned.join(named, "upload_id").where(whole).groupBy("upload_id").count()
+    first_of_name = F.filter("named", lambda x, i: ~F.exists(
+        F.slice("named", F.lit(1), i), lambda y: y["column_name"] == x["column_name"]))
+    delimited = named.join(complete, "upload_id", "left").select(
+        "upload_id", F.map_from_entries(F.transform(first_of_name, lambda x: F.struct(
+            x["column_name"], x["data_type"]))).alias("columns"), "count")
+
+    docs, recs = J.parse_documents(J.json_lines(reg, lines))
+    docs, recs = materialize(docs, "json-documents"), materialize(recs, "json-records")
+    top = recs.select("upload_id", F.explode("keys").alias("path")).distinct()
+    columns = (J.merged_schema(recs).join(top, ["upload_id", "path"], "left_semi").groupBy("upload_id")
+               .agg(F.map_from_entries(F.collect_list(F.struct("path", "data_type"))).alias("columns")))
+    values = F.map_values(F.from_json("record", "map<string,string>"))
+    present = F.coalesce(F.size(F.array_compact(values)), F.lit(0))
+    complete = (recs.join(columns, "upload_id", "left")
+                .where(present == F.coalesce(F.size("columns"), F.lit(0))).groupBy("upload_id").count())
+    documents = (docs.where("valid").select("upload_id").join(columns, "upload_id", "left")
+                 .join(complete, "upload_id", "left").select("upload_id", "columns", "count"))
+
+    pages = P.pages(read_table(spark, data_dir, "pdf_files").join(reg, "upload_id", "left_semi"))
+    texts = pages.groupBy("upload_id").count().select(
+        "upload_id", F.create_map(F.lit("pdf_content"), F.lit("string")).alias("columns"), "count")
+    return (delimited.unionByName(documents).unionByName(texts)
+            .select("upload_id", F.coalesce("columns", F.create_map().cast("map<string,string>")).alias("columns"),
+                    F.coalesce("count", F.lit(0)).alias("complete_rows")))
+
+
+def run_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each requested analysis can run on its upload, with the complete
+    rows it gets or the reason why not.  FAILED is recorded, with the reason,
+    for the job of each request that can't."""
+    requests = read_table(spark, data_dir, "run_requests")
+    out = output_dir(spark, "request_outcomes")
+    request_outcomes(requests, upload_tables(spark, data_dir)).select(
+        "request_id", "upload_id", "job_name", "reason", "complete_rows").write.mode("overwrite").parquet(f"{out}/outcomes")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    jobs = intake(spark, data_dir).select("upload_id", "job_id")
+    record_statuses(outcomes.where("reason IS NOT NULL").join(jobs, "upload_id", "left"), f"{out}/status", "FAILED",
+                    F.to_json(F.struct("request_id", "job_name", F.col("reason").alias("error"))))
+    return outcomes
+
+
 def run_requested_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every requested analysis on its upload; one row per run with
     ``status``, ``error``, ``n_rows`` (rows the analysis used) and a JSON
