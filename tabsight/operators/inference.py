@@ -26,6 +26,12 @@ def digits(v: Column) -> Column:
     return F.length(F.regexp_replace(v, "^[+-]", ""))
 
 
+def number_value(v: Column) -> Column:
+    """The number that the text ``v`` reads as by the forms above, else NULL.
+    A plain cast would also take ``7d`` or ``0x1p3``."""
+    return F.when(v.rlike(DOUBLE), v.try_cast("double"))
+
+
 def field_kind(v: Column) -> Column:
     """The first type that parses the text ``v`` (NULL for NULL)."""
     is_int = v.rlike(INTEGER)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabsight.functions.columns import (
-    FLOATING_TYPES, c, complete_row, is_feature_type, is_number_type, type_name)
+    FLOATING_TYPES, c, is_feature_type, is_number_type, type_name)
+from tabsight.operators.inference import number_value
 
 
 def _rows_from_wide(wide: DataFrame, structs: list[Column]) -> DataFrame:
@@ -76,6 +77,15 @@ def _as_double(f: T.StructField) -> Column:
     return c(f.name).cast("double")
 
 
+def _mean(f: T.StructField) -> Column:
+    """The mean as a double.  Decimals are summed exactly; their own average
+    would be cut after a few places."""
+    col = c(f.name)
+    if isinstance(f.dataType, T.DecimalType):
+        return F.try_divide(F.sum(col).cast("double"), F.count(col))
+    return F.avg(col).cast("double")
+
+
 def summary_stats(df: DataFrame) -> DataFrame:
     """count, mean, sample stddev, min and max of every int, bigint, float,
     double and decimal column, as doubles, in table order.
@@ -91,7 +101,7 @@ def summary_stats(df: DataFrame) -> DataFrame:
     for i, f in enumerate(fields):
         col = c(f.name)
         aggs += [F.count(col).alias(f"c{i}"),
-                 F.avg(col).cast("double").alias(f"m{i}"),
+                 _mean(f).alias(f"m{i}"),
                  F.stddev_samp(_as_double(f)).alias(f"s{i}"),
                  F.min(col).cast("double").alias(f"lo{i}"),
                  F.max(col).cast("double").alias(f"hi{i}")]
@@ -123,12 +133,12 @@ def describe_columns(df: DataFrame) -> DataFrame:
         dt = f.dataType
         if is_number_type(dt):
             aggs += [F.count(col).alias(f"c{i}"),
-                     F.avg(col).cast("double").alias(f"m{i}"),
+                     _mean(f).alias(f"m{i}"),
                      F.stddev_samp(col.cast("double")).alias(f"s{i}"),
                      F.min(col).cast("string").alias(f"lo{i}"),
                      F.max(col).cast("string").alias(f"hi{i}")]
         elif isinstance(dt, T.StringType):
-            num = col.try_cast("double")
+            num = number_value(col)
             aggs += [F.count(col).alias(f"c{i}"),
                      F.avg(num).alias(f"m{i}"),
                      F.stddev_samp(num).alias(f"s{i}"),
@@ -220,12 +230,6 @@ def approx_quantiles(df: DataFrame, probabilities=(0.25, 0.5, 0.75),
     return _rows_from_wide(wide, structs)
 
 
-def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Keep rows with no NULL in any column of ``subset`` (default: all
-    columns) and no NaN in a floating-point column; repeats stay."""
-    return df.where(complete_row(df, subset))
-
-
 __all__ = ["table_shape", "column_types", "select_numeric", "null_percentages",
            "summary_stats", "describe_columns", "profile", "distinct_counts",
-           "approx_distinct_counts", "approx_quantiles", "drop_incomplete"]
+           "approx_distinct_counts", "approx_quantiles"]

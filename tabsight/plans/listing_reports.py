@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tabsight.functions.text import grouping_key
 from tabsight.operators import itemsets, models, prep, profile
-from tabsight.session import materialize
+from tabsight.operators.versions import latest_versions
+from tabsight.session import materialize, output_dir
+from tabsight.sinks.results import upsert_table
 from tabsight.sources.tables import read_table
 
 # Columns the listing analyses use.
@@ -233,6 +235,9 @@ def price_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of every listing with its version count."""
-    from tabsight.operators.versions import latest_versions
-    return latest_versions(listings(spark, data_dir), "listing_id", "updated_at")
+    """The newest version of every listing with its version count.  The newest
+    versions are merged into the kept table of listings, where the newer of two
+    versions wins."""
+    newest = materialize(latest_versions(listings(spark, data_dir), "listing_id", "updated_at"), "latest-versions")
+    upsert_table(spark, output_dir(spark, "listings"), newest.drop("versions"), ["listing_id"], ["updated_at"])
+    return newest

@@ -197,8 +197,7 @@ def json_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of every JSON upload that is one document."""
-    jl, _ = _json(spark, data_dir)
-    return J.document_records(jl)
+    return J.document_records(J.json_lines(intake(spark, data_dir), _lines(spark, data_dir)))
 
 
 def read_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,8 +220,7 @@ def read_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path of every JSON document upload with its merged type."""
-    jl, _ = _json(spark, data_dir)
-    return J.merged_schema(J.document_records(jl))
+    return J.merged_schema(read_json_documents(spark, data_dir))
 
 
 def _pdf_pages(spark, data_dir) -> DataFrame:
@@ -243,14 +241,16 @@ def pdf_descriptive_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics job on every PDF upload's page table; the stats table
     is written as CSV per upload with a JSON summary, and RUNNING then
     FINISHED is recorded for each upload's job."""
-    stats = P.page_table_profile(_pdf_pages(spark, data_dir))
     out = output_dir(spark, "pdf_statistics")
+    jobs = intake(spark, data_dir).select("upload_id", "job_id")
+    stored = read_table(spark, data_dir, "pdf_files").select("upload_id")
+    # Recorded before the work, so that a crash leaves a trace.
+    record_statuses(jobs.join(stored, "upload_id", "left_semi"), f"{out}/status", "RUNNING",
+                    F.lit('{"job": "Descriptive Statistics"}'))
+    stats = P.page_table_profile(_pdf_pages(spark, data_dir))
     stats.write.mode("overwrite").parquet(f"{out}/table")
     stats = spark.read.parquet(f"{out}/table")
-    jobs = intake(spark, data_dir).select("upload_id", "job_id")
     with_jobs = stats.join(jobs, "upload_id")
-    record_statuses(with_jobs, f"{out}/status", "RUNNING",
-                    F.lit('{"job": "Descriptive Statistics"}'))
     (stats.write.mode("overwrite").partitionBy("upload_id")
      .option("header", True).csv(f"{out}/stats_table"))
     summary = F.to_json(F.struct("rows", F.lit(1).alias("columns"),
@@ -270,6 +270,8 @@ def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     READY or FAILED with record and column counts; VALIDATING and the
     outcome (with the error text of failures) go to the status log."""
     reg = intake(spark, data_dir).where(F.col("accepted"))
+    out = output_dir(spark, "validation")
+    record_statuses(reg, f"{out}/status", "VALIDATING")
     lines = _lines(spark, data_dir)
     dl = D.delimited_lines(reg, lines)
     heads = D.headers(dl)
@@ -306,10 +308,8 @@ def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.when(F.col("file_type") == "pdf", "no stored PDF content")
                              .otherwise("no header line")).otherwise(F.col("error"))
                       .alias("error")))
-    out = output_dir(spark, "validation")
     result.write.mode("overwrite").parquet(f"{out}/result")
     result = spark.read.parquet(f"{out}/result")
-    record_statuses(result, f"{out}/status", "VALIDATING")
     for status in ("READY", "FAILED"):
         detail = F.to_json(F.struct("error")) if status == "FAILED" else None
         record_statuses(result.where(F.col("status") == status), f"{out}/status",

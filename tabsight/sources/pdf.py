@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsight.operators.inference import number_value
+
 
 def pages(pdf_files: DataFrame, key: str = "upload_id") -> DataFrame:
     """One row per page: ``<key>, page_no`` (from 1), ``pdf_content`` (the
@@ -48,7 +50,7 @@ def page_table_profile(page_rows: DataFrame, key: str = "upload_id") -> DataFram
         (F.lit(100.0) * F.count_if(text.isNull()) / F.count(F.lit(1))).alias("null_pct"),
         F.count(text).alias("count"),
         F.min(text).alias("min_text"), F.max(text).alias("max_text"),
-        F.avg(text.try_cast("double")).alias("mean_value"))
+        F.avg(number_value(text)).alias("mean_value"))
 
 
 def _default_extractor(data: bytes) -> list[str]:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
+import pytest
+
 from tabsight.plans import listing_reports, run_reports, upload_reports
 
 
@@ -44,3 +47,58 @@ def test_command_analyses_a_file(spark, tmp_path, capfd):
     file.write_text("a,b\n1,x\n2,\n")
     assert main(["analyse", str(file), "statistics", str(tmp_path / "out")]) == 0
     assert "null_pct" in capfd.readouterr().out
+
+
+def test_profiles_of_a_small_table(spark):
+    from decimal import Decimal
+    from tabsight.operators import profile
+    nan = float("nan")
+    df = spark.createDataFrame(
+        [(1, 2.0, "7", Decimal("10"), [1]), (2, nan, "7d", None, []), (3, None, "0x1p3", Decimal("20"), None),
+         (3, None, None, Decimal("20"), None)], "`a.b` int, x double, s string, d decimal(20,0), l array<int>")
+    assert [tuple(r) for r in profile.table_shape(df).collect()] == [(4, 5)]
+    assert [tuple(r) for r in profile.table_shape(df.limit(0)).collect()] == [(0, 5)]
+    numeric = profile.select_numeric(df)
+    assert numeric.columns == ["a.b", "x"] and sorted(r[0] for r in numeric.collect()) == [1, 2, 3, 3]
+    with pytest.raises(ValueError):
+        profile.select_numeric(df.select("s", "d"))
+    stats = {r["column"]: tuple(r)[1:] for r in profile.summary_stats(df).collect()}
+    assert stats["a.b"] == (4, 2.25, pytest.approx(0.957427107756338), 1.0, 3.0)
+    assert stats["d"] == (3, pytest.approx(50 / 3), pytest.approx(5.773502691896258), 10.0, 20.0)
+    count, mean, spread, low, high = stats["x"]
+    assert (count, low) == (2, 2.0) and all(map(math.isnan, (mean, spread, high))) and "s" not in stats
+    # Only "7" reads as a number.
+    described = {r["column"]: r for r in profile.profile(df).collect()}
+    assert (described["s"].mean, described["s"]["count"], described["s"]["min"], described["s"]["max"]) == (7.0, 3, "0x1p3", "7d")
+    assert (described["l"].null_pct, described["l"]["count"], described["x"].null_pct) == (50.0, None, 50.0)
+
+
+def test_complete_rows_and_features_keep_their_order(spark, tmp_path):
+    from tabsight.operators import prep
+    nan = float("nan")
+    rows = [(1, 2.5, "x", 3), (1, 2.5, "x", 3), (2, nan, "y", 4), (3, None, "z", 5), (4, 0.0, None, 6), (5, 0.0, "", 7)]
+    df = spark.createDataFrame(rows, "id int, `a.b` double, s string, n long")
+    kept = prep.drop_incomplete(df)
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[1], rows[5]]
+    assert sorted(r.id for r in prep.drop_incomplete(df, ["id", "s"]).collect()) == [1, 1, 2, 3, 5]
+    vectors = prep.assemble_features(kept, ["n", "a.b"], "v").orderBy("id").collect()
+    assert [r.v.toArray().tolist() for r in vectors] == [[3.0, 2.5], [3.0, 2.5], [7.0, 0.0]]
+    for cols in (["s"], ["missing"]):
+        with pytest.raises(ValueError):
+            prep.assemble_features(kept, cols)
+
+
+def test_newest_versions_are_merged_into_the_kept_table(spark, tmp_path):
+    schema = "listing_id long, price double, updated_at timestamp"
+    day = [datetime(2026, 1, d) for d in range(1, 5)]
+    spark.conf.set("tabsight.output.dir", str(tmp_path / "out"))
+    try:
+        save(spark, tmp_path / "one", "listings", [(1, 10.0, day[0]), (1, 12.0, day[2]), (2, 5.0, day[1])], schema)
+        save(spark, tmp_path / "two", "listings", [(1, 11.0, day[1]), (2, 6.0, day[3]), (3, 7.0, day[0])], schema)
+        first = listing_reports.listing_latest_versions(spark, str(tmp_path / "one")).collect()
+        assert sorted((r.listing_id, r.price, r.versions) for r in first) == [(1, 12.0, 2), (2, 5.0, 1)]
+        listing_reports.listing_latest_versions(spark, str(tmp_path / "two"))
+    finally:
+        spark.conf.unset("tabsight.output.dir")
+    kept = spark.read.parquet(str(tmp_path / "out/listings/v0000000002")).collect()
+    assert sorted((r.listing_id, r.price) for r in kept) == [(1, 12.0), (2, 6.0), (3, 7.0)]
