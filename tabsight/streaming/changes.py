@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 
 def write_batch(batch: DataFrame, batch_id: int, table: str,
-                partition_by: str | None = None) -> None:
+                partition_by: str | list[str] | None = None) -> None:
     """Write one micro-batch's changes; a replayed batch overwrites its own
     folder, which makes the sink idempotent.  ``partition_by`` lays the rows
-    out by that column so later reads can prune to the parts they need."""
+    out by those columns so later reads can prune to the parts they need."""
     writer = batch.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)

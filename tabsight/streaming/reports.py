@@ -9,16 +9,19 @@ below the session's checkpoint root.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsight.functions.columns import c
+from tabsight.functions.columns import c, utc_date
 from tabsight.operators import joblog, scaling
 from tabsight.session import work_dir
 from tabsight.sources import delimited as D
 from tabsight.sources.tables import read_table, stream_table
 from tabsight.streaming.changes import (
-    history_of, latest_by_key, latest_group, run_until_caught_up, write_batch)
+    changes, history_of, latest_by_key, latest_group, run_until_caught_up, write_batch)
 
 # Stored upload lines are laid out in this many buckets of upload_id, so a
 # batch re-reads only the buckets of the uploads it touched.
@@ -155,32 +158,43 @@ def status_counts_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- run records ------------------------------------------------------------------
 
 def run_metrics_upsert(source: DataFrame, root: str) -> None:
-    """Score runs as they arrive.  Every batch is appended to the run
-    history (``root/runs``, per batch and job, idempotent); a batch reads
-    back only the history of its own jobs.  For each job in the
-    batch only the runs from its earliest new run onwards are re-scored - a
-    late run can change the baseline of later runs - starting from the
-    baseline in force just before that point (one keyed aggregation over the
-    earlier history); the re-scored runs are written as changes keyed by
-    run_id."""
+    """Score runs as they arrive.
+
+    Each job's baselines are kept as state: for every month, its last one-node
+    run.  A new run changes scores only from its own place on up to the next
+    baseline.  So a batch reads, per job, the months from its first new run to
+    the first later month with a baseline, starts from the last baseline
+    before them and writes those months' scores anew, keyed by run_id.  Runs
+    (``root/runs``), scores (``root/table``) and state (``root/baselines``) are
+    written per batch, so a batch that is replayed replaces its own output."""
     spark = source.sparkSession
+    point = F.struct("started_at", "run_id")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, f"{root}/runs", partition_by="job_name")
-        jobs = [r[0] for r in batch.select("job_name").distinct().collect()]
-        history = history_of(spark, f"{root}/runs", "job_name", jobs)
-        first_new = (batch.groupBy("job_name")
-                     .agg(F.min(F.struct("started_at", "run_id")).alias("__from")))
-        point = F.struct("started_at", "run_id")
-        marked = history.join(first_new, "job_name")
-        tail = marked.where(point >= F.col("__from")).drop("__from")
-        prior = (marked.where((point < F.col("__from")) & (F.col("nodes") == 1)
-                              & F.col("seconds").isNotNull())
-                 .groupBy("job_name")
-                 .agg(F.max_by("seconds", point).alias("prior_baseline")))
-        scored = scaling.scaling_metrics(tail, prior=prior)
+        dated = batch.withColumn("month", F.trunc(utc_date(F.col("started_at")), "month"))
+        write_batch(dated, batch_id, f"{root}/runs", partition_by=["job_name", "month"])
+        spans = dated.groupBy("job_name").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+        state = latest_by_key(spark, f"{root}/baselines", ["job_name", "month"],
+                              "job_name string, month date, seconds double")
+        later, earlier = F.col("month") > F.col("last"), F.col("month") < F.col("first")
+        spans = spans.join(state, "job_name", "left").groupBy("job_name", "first").agg(
+            F.min(F.when(later, F.col("month"))).alias("until"),
+            F.max_by(F.when(earlier, F.col("seconds")), F.when(earlier, F.col("month"))).alias("prior_baseline")).collect()
+        if not spans:
+            return
+        # Literal conditions on the folders' columns, so that Spark lists and
+        # reads only these months.
+        wanted = reduce(or_, [
+            (F.col("job_name") == r["job_name"]) & (F.col("month") >= F.lit(r["first"]))
+            & (F.lit(True) if r["until"] is None else F.col("month") <= F.lit(r["until"])) for r in spans])
+        runs = changes(spark, f"{root}/runs").where(wanted).drop("batch_id")
+        prior = spark.createDataFrame([(r["job_name"], r["prior_baseline"]) for r in spans],
+                                      "job_name string, prior_baseline double")
+        scored = scaling.scaling_metrics(runs, prior=prior)
         write_batch(scored.select("run_id", "job_name", "nodes", "seconds", "speedup",
                                   "efficiency"), batch_id, f"{root}/table")
+        write_batch(runs.where("nodes = 1 AND seconds IS NOT NULL").groupBy("job_name", "month")
+                    .agg(F.max_by("seconds", point).alias("seconds")), batch_id, f"{root}/baselines")
 
     run_until_caught_up(_start(source, root, handler, mode="append"))
 

@@ -5,6 +5,7 @@ stopped and restarted in between."""
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +102,27 @@ def test_run_metrics_stream_equals_batch(spark, small_dir, tmp):
     assert not a and not b
 
 
+def test_late_runs_only_rescore_the_months_they_change(spark, tmp):
+    schema = "run_id long, job_name string, nodes int, started_at timestamp, seconds double"
+
+    def run(i, nodes, month, day, seconds, job="K-Means"):
+        return i, job, nodes, datetime(2026, month, day, 12), seconds
+
+    batches = [[run(1, 1, 1, 5, 100.0), run(2, 2, 1, 9, 50.0), run(3, 4, 2, 3, 20.0), run(4, 1, 3, 1, 60.0),
+                run(5, 2, 3, 2, 30.0), run(6, 2, 5, 1, 20.0), run(7, 2, 2, 3, 5.0, "Statistics")],
+               [run(8, 1, 2, 1, 80.0)],                         # late: a new baseline for February
+               [run(9, 2, 6, 1, 10.0), run(10, 2, 1, 2, 9.0, "Statistics")]]
+    source, root = tempfile.mkdtemp(dir=tmp), tempfile.mkdtemp(dir=tmp)
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{source}/job_runs-{i}.parquet")
+        S.run_metrics_upsert(stream_of(spark, source, "job_runs", schema), root)
+    scored = {b: {r.run_id: r.speedup for r in spark.read.parquet(f"{root}/table/batch_id={b}").collect()} for b in range(3)}
+    assert scored[0] == {1: 1.0, 2: 2.0, 3: 5.0, 4: 1.0, 5: 2.0, 6: 3.0, 7: 0.0}
+    # Up to March, which has the next baseline, and no other job.
+    assert scored[1] == {8: 1.0, 3: 4.0, 4: 1.0, 5: 2.0}
+    assert scored[2] == {9: 6.0, 10: 0.0, 7: 0.0}
+
+
 def test_upload_lines_ingest_equals_batch(spark, small_dir, tmp):
     from tabsight.plans import upload_reports as U
     from tabsight.streaming.changes import latest_group
