@@ -21,15 +21,20 @@ class PieceIds:
 
     def forget(self) -> None:
         self.keys = np.zeros(0, np.uint64)      # hashes, ascending
-        self.at = np.zeros(0, np.int64)         # where each piece's ids start
+        self.at = np.zeros(0, np.int32)         # where each piece's ids start
         self.sizes = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.int32)
 
     def _add(self, keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
-        where = np.searchsorted(self.keys, keys)
-        self.at = np.insert(self.at, where, len(self.ids) + np.cumsum(sizes) - sizes)
-        self.keys = np.insert(self.keys, where, keys)
-        self.sizes = np.insert(self.sizes, where, sizes)
+        """Merge new pieces into the ascending ones."""
+        new = np.zeros(len(self.keys) + len(keys), bool)
+        new[np.searchsorted(self.keys, keys) + np.arange(len(keys))] = True
+        at = (len(self.ids) + np.cumsum(sizes) - sizes).astype(np.int32)
+        for name, added in (("keys", keys), ("at", at), ("sizes", sizes)):
+            old = getattr(self, name)
+            merged = np.empty(len(new), old.dtype)
+            merged[new], merged[~new] = added, old
+            setattr(self, name, merged)
         self.ids = np.concatenate([self.ids, ids])
 
     def look_up(self, hashes: np.ndarray, learn: Learn) -> tuple[np.ndarray, np.ndarray]:
@@ -50,5 +55,8 @@ class PieceIds:
             self._add(keys[new], *(np.concatenate(part) for part in zip(*learnt)))
         found = np.searchsorted(self.keys, keys)
         sizes, at = self.sizes[found][which], self.at[found][which]
-        ends = np.cumsum(sizes, dtype=np.int64)
-        return sizes, self.ids[np.arange(ends[-1]) + np.repeat(at - ends + sizes, sizes)]
+        # Each id's place among the remembered ones.
+        ends = np.cumsum(sizes, dtype=np.int32)
+        places = np.repeat(at - ends + sizes, sizes)
+        places += np.arange(len(places), dtype=np.int32)
+        return sizes, self.ids[places]

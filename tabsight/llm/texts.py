@@ -7,6 +7,7 @@ batch of long texts needs little more memory than the batch itself.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -104,6 +105,15 @@ class Words:
         return h[at], at, before
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system at the end of a task.  Arrow and the C
+    library otherwise keep it in the worker, which waits for its next task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)     # only in glibc
+    if trim:
+        trim(0)
+
+
 def per_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum ``marks`` (one value per byte or word) over each text."""
     return np.diff(np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])[offsets])

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabsight.llm.ordering import in_global_order, starts_of_parts
-from tabsight.llm.texts import WHITE, span_hashes, text_slices
+from tabsight.llm.piece_ids import PieceIds
+from tabsight.llm.texts import WHITE, give_back_memory, span_hashes, text_slices
 
 ORC_OPTIONS = {"compression": "zstd", "orc.create.index": "true",
                "orc.row.index.stride": "1000", "orc.bloom.filter.fpp": "0.01"}
@@ -29,7 +32,10 @@ ORC_OPTIONS = {"compression": "zstd", "orc.create.index": "true",
 _WIDE_WHITE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 # Distinct pieces that a worker remembers the ids of.
-REMEMBERED = 1_500_000
+REMEMBERED = 700_000
+# Bytes of text encoded at once.
+SLICE = 1 << 20
+ROWS = 2000
 
 
 def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -64,56 +70,38 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.forget()
-
-    def forget(self) -> None:
-        self.keys = np.zeros(0, np.uint64)
-        self.at = np.zeros(0, np.int64)         # where each piece's ids start
-        self.sizes = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.int32)
-
-    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        if len(self.keys) + len(keys) > REMEMBERED:
-            self.forget()
-        found = [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        at = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, np.fromiter(
-            (i for ids in found for i in ids), np.int32, int(sizes.sum()))])
-        where = np.searchsorted(self.keys, keys)
-        self.keys = np.insert(self.keys, where, keys)
-        self.at = np.insert(self.at, where, at)
-        self.sizes = np.insert(self.sizes, where, sizes)
+        self.known = PieceIds(REMEMBERED)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int
                ) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and their offsets."""
         starts = _piece_starts(data, offsets)
-        lengths = np.diff(np.append(starts, len(data)))
-        keys, first, which = np.unique(span_hashes(data, starts, lengths),
-                                       return_index=True, return_inverse=True)
-        for again in (True, False):
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            new = self.keys[at] != keys if len(self.keys) else np.ones(len(keys), bool)
-            if not new.any():
-                break
-            if not again:
-                raise RuntimeError("a piece was forgotten while it was in use")
-            if len(self.keys) + new.sum() > REMEMBERED:
-                self.forget()
-                new[:] = True
-            raw = data.tobytes()
-            self._learn(keys[new], [raw[a:a + k].decode("utf-8", "replace")
-                                    for a, k in zip(starts[first[new]], lengths[first[new]])])
-        sizes, at = self.sizes[at][which], self.at[at][which]
-        # Ids of a text: those of its pieces, then the end id.
-        pieces = np.searchsorted(starts, offsets)
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        total = before[-1]
-        index = np.arange(total) + np.repeat(at - before[:-1], sizes)
-        bounds = before[pieces]
-        out = np.insert(self.ids[index], bounds[1:], end_id)
-        return out, bounds + np.arange(len(bounds))
+        lengths, raw = np.diff(np.append(starts, len(data))), data.tobytes()
+
+        def learn(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            found = [e.ids for e in self.tokenizer.encode_batch(
+                [raw[a:a + k].decode("utf-8", "replace") for a, k in zip(starts[places], lengths[places])],
+                add_special_tokens=False)]
+            sizes = np.fromiter(map(len, found), np.int32, len(found))
+            return sizes, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
+
+        sizes, ids = self.known.look_up(span_hashes(data, starts, lengths), learn)
+        before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        bounds = before[np.searchsorted(starts, offsets)]
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send tasks at most ``ROWS`` rows at once while a table is written.  Texts
+    and ids of a batch lie in memory on both sides, beside the sort's."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 _encoders: dict[str, Encoder] = {}
@@ -145,7 +133,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end_id: int
         code, part, before = encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             row = 0
-            for data, offsets in text_slices(batch.column("text")):
+            for data, offsets in text_slices(batch.column("text"), SLICE):
                 ids, bounds = code.encode(data, offsets, end_id)
                 n = len(bounds) - 1
                 yield pa.RecordBatch.from_arrays(
@@ -154,11 +142,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end_id: int
                      pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))],
                     ["id", "part", "before", "n_tokens", "tokens"])
                 row, before = row + n, before + int(bounds[-1])
+        give_back_memory()
 
-    (in_global_order(rows, ["id", "sum"])
-     .mapInArrow(encoded, f"id {kind}, part int, before long, n_tokens long, tokens array<int>")
-     .withColumnRenamed("id", id_column)
-     .write.options(**ORC_OPTIONS).option("orc.bloom.filter.columns", id_column).orc(path))
+    files = (in_global_order(rows, ["id", "sum"])
+             .mapInArrow(encoded, f"id {kind}, part int, before long, n_tokens long, tokens array<int>")
+             .withColumnRenamed("id", id_column))
+    with small_batches(docs.sparkSession):
+        files.write.options(**ORC_OPTIONS).option("orc.bloom.filter.columns", id_column).orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str,
