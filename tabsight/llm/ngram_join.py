@@ -3,10 +3,11 @@
 Two documents link when the Jaccard similarity of their n-gram sets reaches a
 threshold.  The join is exact:
 
-1. Documents with equal sets become one node.
-2. All grams are counted.  Linked sets share a gram among the rarest fifth or
-   so of either, so inverted lists over just those grams give the candidates;
-   a document with enough grams of its own is on no list.
+1. Documents with equal sets become one node.  The same pass counts all grams
+   in a table of fixed size, which gives every gram a place in one fixed order,
+   the rarest first.
+2. Linked sets share a gram among the first fifth or so of either in that
+   order, so inverted lists over just those grams give the candidates.
 3. Candidates are searched as a T-occurrence problem with DivideSkip: short
    inverted lists are merged, long ones are probed for what the merge left.
 
@@ -19,33 +20,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain, count
+from heapq import merge
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabsight.llm.components import components
-from tabsight.llm.texts import FOLDED, find_words, mixed, text_slices
+from tabsight.llm.texts import FOLDED, find_words, give_back_memory, mixed, text_slices
 from tabsight.session import materialize
 
 GRAM = 5
 SIMILAR = 80        # per cent
 
-# Postings (gram, document) that one task counts at a time.
-POSTINGS = 2_000_000
-
 # Grams are counted by this many leading bits of their hashes.
-GRAM_BITS = 48
-
-# Documents of a list that all its others are compared with in the first turn;
-# each later turn takes that many times more.
-COMPARED = 4
+CELL_BITS = 22
 
-# Cells of the bit table that tells which documents' sets are looked for.
-CELLS = 1 << 23
+# Tasks that add up the tables of counts before the last one does.
+ADDERS = 16
 
 
 def gram_sets(texts: pa.Array, n: int = GRAM) -> Iterator[np.ndarray]:
@@ -70,108 +65,85 @@ def _digest(grams: np.ndarray) -> int:
     return int((mixed(grams).sum() ^ np.uint64(len(grams))).view(np.int64))
 
 
-def _mark_sets(docs: DataFrame, n: int) -> DataFrame:
-    """Each document's id with size and digest (its node) of its set."""
-    def marked(texts: pa.Array) -> pa.Array:
-        found = [(len(g), _digest(g) if len(g) else None) for g in gram_sets(texts, n)]
-        return pa.StructArray.from_arrays(
-            [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["size", "node"])
+def _packed(counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"counts": pa.array([pa.compress(counts, codec="zstd", asbytes=True)])})
 
-    kind = T.StructType([T.StructField("size", T.LongType()), T.StructField("node", T.LongType())])
-    mark = F.arrow_udf(marked, kind).asNondeterministic()
-    return docs.select("id", mark("text").alias("m")).select("id", "m.*")
 
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 4 << CELL_BITS, codec="zstd", asbytes=True), np.uint32)
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """Ascending 64-bit numbers as compressed differences."""
-    steps = np.diff(numbers, prepend=np.uint64(0))
-    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
+def _cells(grams: np.ndarray) -> np.ndarray:
+    return grams >> np.uint64(64 - CELL_BITS)
 
-def _unpacked(raw: bytes, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(raw, count * 8, codec="zstd", asbytes=True), np.uint8)
-    return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64)[:, 0])
 
+def _mark_sets(docs: DataFrame, n: int) -> DataFrame:
+    """Each document's id with size and digest (its node) of its set, and one
+    row per task with the ``counts`` of the grams it has seen."""
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << CELL_BITS, np.uint32)
+        kind = None
+        for batch in batches:
+            kind = batch.column(0).type
+            found = []
+            for grams in gram_sets(batch.column(1), n):
+                found.append((len(grams), _digest(grams) if len(grams) else None))
+                counts[_cells(grams)] += np.uint32(1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)),
+                 pa.nulls(len(found), pa.binary())], names)
+        if kind:
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(1, kind), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
+                 _packed(counts).column(0)], names)
+        give_back_memory()
 
-_SHIFT = np.uint64(64 - GRAM_BITS)
+    names = ["id", "size", "node", "counts"]
+    return docs.select("id", "text").mapInArrow(marked, T.StructType([
+        T.StructField("id", docs.schema["id"].dataType), T.StructField("size", T.LongType()),
+        T.StructField("node", T.LongType()), T.StructField("counts", T.BinaryType())]))
 
 
-def _shared_grams(texts: DataFrame, n: int, parts: int) -> DataFrame:
-    """For every node, its grams that other nodes have too: rows of (node,
-    grams), an array of (documents with the gram, gram).
+def _gram_ranks(counts: DataFrame) -> np.ndarray:
+    """For every cell of the table, how frequent its grams are: 0 to 127, in
+    quarters of a power of two.  Tasks add the tables up one at a time."""
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << CELL_BITS, np.uint32)
+        for batch in batches:
+            for packed in batch.column(0):
+                total += _unpacked(packed.as_py())
+        yield _packed(total)
 
-    Postings travel in packed runs, one for each slice of texts and range of
-    hashes.  A range is counted by one task; a gram takes one posting for each
-    different set, so a frequent one outgrows its range only when there are
-    more different documents than a task can count.
-    """
-    width = -(-(1 << GRAM_BITS) // parts)
+    total = (counts.repartition(ADDERS).mapInArrow(added, "counts binary")
+             .repartition(1).mapInArrow(added, "counts binary").first())
+    return np.minimum(4 * np.log2(1 + _unpacked(total[0]).astype(np.float32)), 127).astype(np.uint8)
 
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def in_order(grams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The grams as ascending numbers, the rarest first: seven bits of rank,
+    then the gram's hash."""
+    rank = ranks[_cells(grams)].astype(np.uint64)
+    return np.sort((rank << np.uint64(56) | grams >> np.uint64(8)).view(np.int64))
+
+
+def _ordered_sets(texts: DataFrame, n: int, ranks: np.ndarray, similar: int | None = None) -> DataFrame:
+    """(node, size, grams) of every different set: all its grams in order, or
+    with ``similar`` only the first ones, of which a linked set has one too."""
+    def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets, size = [], 0
-            for grams in chain(gram_sets(batch.column(0), n), [None]):
-                if grams is not None and len(grams):
-                    sets.append(grams)
-                    size += len(grams)
-                if sets and (grams is None or size > POSTINGS // 4):
-                    yield run(sets)
-                    sets, size = [], 0
-
-    def run(sets: list[np.ndarray]) -> pa.RecordBatch:
-        nodes = np.array([_digest(g) for g in sets])
-        grams = np.concatenate(sets) >> _SHIFT
-        owner = np.repeat(np.arange(len(sets), dtype=np.uint32), [len(g) for g in sets])
-        order = np.argsort(grams, kind="stable")
-        grams, owner = grams[order], owner[order]
-        cuts = np.searchsorted(grams, np.arange(parts + 1, dtype=np.uint64) * np.uint64(width))
-        used = np.flatnonzero(np.diff(cuts))
-        rows = []
-        for part in used:
-            a, b = cuts[part], cuts[part + 1]
-            there, index = np.unique(owner[a:b], return_inverse=True)
-            planes = np.ascontiguousarray(index.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-            rows.append((int(part), int(b - a), _packed(grams[a:b]),
-                         pa.compress(planes.tobytes(), codec="zstd", asbytes=True),
-                         nodes[there].tobytes()))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows), (
-                pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
-            ["part", "count", "grams", "owners", "nodes"])
-
-    def counted(table: pa.Table) -> pa.Table:
-        grams, nodes = [], []
-        for row in table.to_pylist():
-            k = row["count"]
-            grams.append(_unpacked(row["grams"], k))
-            planes = np.frombuffer(pa.decompress(row["owners"], 4 * k, codec="zstd", asbytes=True), np.uint8)
-            owner = np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32)[:, 0]
-            nodes.append(np.frombuffer(row["nodes"], np.int64)[owner])
-        grams, nodes = np.concatenate(grams), np.concatenate(nodes)
-        order = np.lexsort((nodes, grams))
-        grams, nodes = grams[order], nodes[order]
-        new = np.ones(len(grams), bool)
-        new[1:] = (grams[1:] != grams[:-1]) | (nodes[1:] != nodes[:-1])
-        grams, nodes = grams[new], nodes[new]       # equal sets count once
-        first = np.flatnonzero(np.diff(grams, prepend=grams[:1] ^ np.uint64(1)) != 0)
-        docs = np.diff(np.append(first, len(grams)))
-        docs = np.repeat(docs, docs)
-        shared = docs > 1
-        grams, nodes, docs = grams[shared], nodes[shared], docs[shared]
-        order = np.argsort(nodes, kind="stable")
-        grams, nodes, docs = grams[order], nodes[order], docs[order]
-        first = np.flatnonzero(np.diff(nodes, prepend=nodes[:1] ^ 1) != 0)
-        return pa.Table.from_arrays(
-            [pa.array(nodes[first]), pa.ListArray.from_arrays(
-                pa.array(np.append(first, len(nodes)).astype(np.int32)),
-                pa.StructArray.from_arrays([pa.array(docs.astype(np.int64)),
-                                            pa.array(grams.view(np.int64))], ["docs", "gram"]))],
-            ["node", "grams"])
-
-    return (texts.mapInArrow(dealt, "part int, count long, grams binary, owners binary, nodes binary")
-            .groupBy("part").applyInArrow(
-                counted, "node long, grams array<struct<docs: long, gram: long>>"))
+            nodes, sizes, sets = [], [], []
+            for grams in gram_sets(batch.column(0), n):
+                if size := len(grams):
+                    nodes.append(_digest(grams))
+                    sizes.append(size)
+                    sets.append(in_order(grams, ranks)[:size - -(-similar * size // 100) + 1 if similar else size])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(sets, pa.list_(pa.int64()))], ["node", "size", "grams"])
+        give_back_memory()
+
+    return (texts.select("text").mapInArrow(ordered, "node long, size long, grams array<long>")
+            .dropDuplicates(["node"]))
 
 
 def least_overlap(a, b, similar: int = SIMILAR):
@@ -180,31 +152,29 @@ def least_overlap(a, b, similar: int = SIMILAR):
 
 
 def divide_skip(query: np.ndarray, sets: list[np.ndarray], similar: int = SIMILAR) -> np.ndarray:
-    """Which of the sorted ``sets`` share enough grams with the query."""
+    """Which of the ``sets`` share enough grams with the query.  All are in the
+    order of ``in_order``, so the query's last grams have the longest lists."""
     need = least_overlap(len(query), np.array([len(s) for s in sets]), similar)
-    grams = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    at = np.minimum(np.searchsorted(query, grams), len(query) - 1)
-    at, owner = at[query[at] == grams], owner[query[at] == grams]
-    # One inverted list of sets per query gram, the longest lists first.
-    size = np.bincount(at, minlength=len(query))
-    lists = np.argsort(-size, kind="stable")
-    least = int(need.min())
-    long = min(int(least / (0.0085 * math.log(max(size.max(), 2)) + 1)), max(least - 1, 0))
-    is_long = np.zeros(len(query), bool)
-    is_long[lists[:long]] = True
-    # Merge the short lists; who stays below this can't reach its total.
-    count = np.bincount(owner[~is_long[at]], minlength=len(sets))
-    left = np.flatnonzero(count >= need - long)
-    order = np.argsort(at, kind="stable")
-    ends = np.cumsum(size)
-    for g in lists[:long]:
-        if not size[g] or not len(left):
-            break
-        found = owner[order[ends[g] - size[g]:ends[g]]]
-        probe = np.minimum(np.searchsorted(found, left), len(found) - 1)
-        count[left] += found[probe] == left
-    return count >= need
+    least = min(int(need.min()), len(query))
+    long = min(int(least / (0.0085 * math.log(len(sets) + 1) + 1)), least - 1)
+    short = query[:len(query) - long]
+    # The short lists: for each of these grams, the sets that have it.
+    firsts = [s[:np.searchsorted(s, short[-1], "right")] for s in sets]
+    grams = np.concatenate(firsts)
+    owner = np.repeat(np.arange(len(sets)), [len(f) for f in firsts])
+    order = np.argsort(grams, kind="stable")
+    grams, owner = grams[order], owner[order]
+    lists = [owner[a:b].tolist() for a, b in zip(np.searchsorted(grams, short),
+                                                 np.searchsorted(grams, short, "right")) if a < b]
+    enough = np.zeros(len(sets), bool)
+    for i, found in groupby(merge(*lists)):
+        total = sum(1 for _ in found)
+        rest = sets[i][len(firsts[i]):]
+        if total >= need[i] - long and len(rest):       # else the long lists can't make up for it
+            at = np.searchsorted(rest, query[len(short):])
+            total += np.count_nonzero(rest[np.minimum(at, len(rest) - 1)] == query[len(short):])
+        enough[i] = total >= need[i]
+    return enough
 
 
 def _search(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
@@ -217,8 +187,7 @@ def _search(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
             bounds = np.flatnonzero(np.diff(one, prepend=one[:1] - 1, append=one[-1:] + 1))
             for a, b in zip(bounds[:-1], bounds[1:]):
                 keep[a:b] = divide_skip(
-                    mine[a].values.to_numpy().view(np.uint64),
-                    [theirs[i].values.to_numpy().view(np.uint64) for i in range(a, b)], similar)
+                    mine[a].values.to_numpy(), [theirs[i].values.to_numpy() for i in range(a, b)], similar)
             yield batch.select(["one", "other"]).filter(pa.array(keep))
 
     return (pairs.join(sets.select(F.col("node").alias("other"), F.col("grams").alias("theirs")), "other")
@@ -238,8 +207,10 @@ def link_documents(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     id unless all its ids are NULL.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    marks = materialize(_mark_sets(rows, n), "marks")
-    found = _link_nodes(rows.select("text"), marks, n, similar)
+    marked = materialize(_mark_sets(rows, n), "marks")
+    marks = marked.filter("counts IS NULL").drop("counts")
+    ranks = _gram_ranks(marked.filter("counts IS NOT NULL").select("counts"))
+    found = _link_nodes(rows, marks, ranks, n, similar)
     roots = (marks.filter("size > 0").groupBy("node").agg(F.min("id").alias("id"))
              .join(found, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root")))
     lowest = roots.groupBy("root").agg(F.min("id").alias("component_id"))
@@ -248,78 +219,53 @@ def link_documents(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
                     F.coalesce("component_id", "id").alias("component_id")))
 
 
-def _whole_sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """(node, grams) of the wanted nodes, found again in the texts.
+def _rows_of_nodes(rows: DataFrame, marks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A row for each of the nodes; rows that share its id come along."""
+    ids = marks.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("wanted"))
+    return rows.join(ids, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
 
-    A bit table of fixed size holds back nearly all other documents before
-    the exact join; with very many wanted nodes it only lets more through."""
-    cells = wanted.select(F.pmod("node", F.lit(CELLS)).cast("int").alias("cell")).distinct().toArrow()
-    bits = np.zeros(CELLS, bool)
-    bits[cells.column(0).to_numpy()] = True
-    table = np.packbits(bits).tobytes()
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(np.frombuffer(table, np.uint8))
-        for batch in batches:
-            found = [(_digest(g), g.view(np.int64)) for g in gram_sets(batch.column(0), n)
-                     if len(g) and bits[_digest(g) % CELLS]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([d for d, _ in found], pa.int64()),
-                 pa.array([g for _, g in found], pa.list_(pa.int64()))], ["node", "grams"])
-
-    return (texts.mapInArrow(whole, "node long, grams array<long>")
-            .join(wanted, "node", "left_semi").dropDuplicates(["node"]))
-
-
-def _link_nodes(texts: DataFrame, marks: DataFrame, n: int, similar: int) -> DataFrame:
-    """(node, root) for all nodes that link with another."""
-    sizes = marks.filter("size > 0").groupBy("node").agg(F.first("size").alias("size"))
-    postings = marks.agg(F.sum("size")).first()[0] or 0
-    shared = _shared_grams(texts, n, postings // POSTINGS + 1)
-    # A set's rarest grams come first; those that it has alone are on no list.
-    lists = materialize(
-        shared.groupBy("node").agg(F.flatten(F.collect_list("grams")).alias("grams"))
-        .join(sizes, "node")
-        .withColumn("keep", F.expr(
-            f"size - ceil({similar} * size / 100) + 1 - (size - size(grams))").cast("int"))
-        .filter("keep > 0")
-        .select("node", "size", "keep",
-                F.posexplode(F.slice(F.sort_array("grams"), F.lit(1), F.col("keep"))).alias("place", "g"))
-        .select("node", "size", (F.col("keep") - F.col("place")).alias("left"), "g.gram"), "lists")
-    sets = materialize(_whole_sets(texts, lists.select("node").distinct(), n), "sets")
+def _link_nodes(rows: DataFrame, marks: DataFrame, ranks: np.ndarray, n: int, similar: int) -> DataFrame:
+    """(node, root) for all nodes that share a list with another."""
+    first = materialize(_ordered_sets(rows, n, ranks, similar), "first_grams")
+    postings = first.select("node", "size", F.size("grams").alias("listed"),
+                            F.posexplode("grams").alias("place", "gram"))
+    shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1").select("gram")
+    lists = materialize(postings.join(shared, "gram"), "lists")
+    sets = materialize(_ordered_sets(_rows_of_nodes(rows, marks, lists.select("node").distinct()), n, ranks)
+                       .select("node", "grams"), "sets")
 
     def close(one: str, other: str):
         return F.expr(f"100 * least({one}, {other}) >= {similar} * greatest({one}, {other})")
 
+    # Every document on a list is compared with one of them.  At first that is
+    # the one with the fewest grams of its own: others may be copies of it.
+    weights = lists.groupBy("node").agg((F.count(F.lit(1)) / F.first("listed")).alias("weight"))
+    rooted = materialize(lists.join(weights, "node").withColumn("root", F.col("node")), "rooted")
     links = found = None
     most = 0
-    rooted = lists.withColumn("root", F.col("node"))
     for turn in count():
-        # Compare every document on a list with a few of the list's, other
-        # ones each turn, for as long as that links many documents.
-        order = Window.partitionBy("gram").orderBy(F.xxhash64("node", F.lit(turn)), "node")
-        few = (rooted.withColumn("place", F.row_number().over(order)).filter(f"place <= {COMPARED ** (turn + 1)}")
-               .select("gram", F.col("node").alias("one"), F.col("size").alias("one_size"),
-                       F.col("root").alias("one_root")))
-        pairs = (few.join(rooted, "gram").filter("root <> one_root").filter(close("size", "one_size"))
-                 .select(F.least("one", "node").alias("one"), F.greatest("one", "node").alias("other"))
-                 .distinct())
+        weight = F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
+        hubs = (rooted.groupBy("gram").agg(F.max(F.struct(weight.alias("weight"), "node", "size", "root")).alias("hub"))
+                .select("gram", F.col("hub.node").alias("one"), F.col("hub.size").alias("one_size"),
+                        F.col("hub.root").alias("one_root")))
+        pairs = (rooted.join(hubs, "gram").filter("root <> one_root").filter(close("size", "one_size"))
+                 .select("one", F.col("node").alias("other")).distinct())
         more = materialize(_search(pairs, sets, similar), "found")
         linked = more.count()
         if not linked:
             break
         links = links.union(more) if links else more
         found = components(links, "one", "other")
-        rooted = materialize(lists.join(found, "node", "left")
+        rooted = materialize(rooted.drop("root").join(found, "node", "left")
                              .withColumn("root", F.coalesce("root", "node")), "rooted")
         most = max(most, linked)
         if 10 * linked < most:      # the rest is cheaper to find pair by pair
             break
 
     # What is left are pairs between components.  Each list's largest
-    # component is only compared with the others, never with itself.  Grams
-    # off the lists can't make up a pair's total, so it must share several
-    # lists: on the first of these, both documents have that many left.
+    # component is only compared with the others, never with itself.  On the
+    # first list that a pair shares, both have enough grams left to link.
     counts = rooted.groupBy("gram", "root").agg(F.count(F.lit(1)).alias("docs"))
     largest = (counts.groupBy("gram").agg(F.max_by("root", F.struct("docs", "root")).alias("largest"),
                                           F.count(F.lit(1)).alias("parts"))
@@ -327,14 +273,13 @@ def _link_nodes(texts: DataFrame, marks: DataFrame, n: int, similar: int) -> Dat
     split = rooted.join(largest, "gram")
     minor = split.filter("root <> largest").select(
         "gram", F.col("node").alias("one"), F.col("size").alias("one_size"), F.col("root").alias("one_root"),
-        F.col("left").alias("one_left"))
+        F.col("place").alias("one_place"))
     pairs = (minor.join(split, "gram")
              .filter("root <> one_root AND (root = largest OR node > one)")
              .filter(close("size", "one_size"))
-             .filter(f"least(left, one_left) + ceil({similar} * greatest(size, one_size) / 100) - 1"
+             .filter(f"least(size - place, one_size - one_place)"
                      f" >= ceil({similar} * (size + one_size) / {100 + similar})")
-             .select(F.least("one", "node").alias("one"), F.greatest("one", "node").alias("other"))
-             .distinct())
+             .select("one", F.col("node").alias("other")).distinct())
     more = materialize(_search(pairs, sets, similar), "found")
     if more.isEmpty():
         return found if found else lists.select("node", F.col("node").alias("root")).distinct()
