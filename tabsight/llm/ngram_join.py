@@ -6,8 +6,8 @@ threshold.  The join is exact:
 1. Documents with equal sets become one node.  The same pass counts all grams
    in a table of fixed size, which gives every gram a place in one fixed order,
    the rarest first.
-2. Linked sets share a gram among the first fifth or so of either in that
-   order, so inverted lists over just those grams give the candidates.
+2. Linked sets share several grams among the first quarter or so of either in
+   that order, so inverted lists over just those grams give the candidates.
 3. Candidates are searched as a T-occurrence problem with DivideSkip: short
    inverted lists are merged, long ones are probed for what the merge left.
 
@@ -39,6 +39,10 @@ SIMILAR = 80        # per cent
 # Grams are counted by this many leading bits of their hashes.
 CELL_BITS = 22
 
+# Linked sets must share one gram on the lists, and one more for every so many
+# grams of the smaller set.  Each set has as many more grams on the lists.
+SPARE = 20
+
 # Tasks that add up the tables of counts before the last one does.
 ADDERS = 16
 
@@ -128,7 +132,8 @@ def in_order(grams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 
 def _ordered_sets(texts: DataFrame, n: int, ranks: np.ndarray, similar: int | None = None) -> DataFrame:
     """(node, size, grams) of every different set: all its grams in order, or
-    with ``similar`` only the first ones, of which a linked set has one too."""
+    with ``similar`` only the first ones, which go on the lists: a linked set
+    has one of them too, and one more for every ``SPARE`` of its grams."""
     def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, sizes, sets = [], [], []
@@ -136,7 +141,8 @@ def _ordered_sets(texts: DataFrame, n: int, ranks: np.ndarray, similar: int | No
                 if size := len(grams):
                     nodes.append(_digest(grams))
                     sizes.append(size)
-                    sets.append(in_order(grams, ranks)[:size - -(-similar * size // 100) + 1 if similar else size])
+                    listed = size - -(-similar * size // 100) + 1 + size // SPARE if similar else size
+                    sets.append(in_order(grams, ranks)[:listed])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(sets, pa.list_(pa.int64()))], ["node", "size", "grams"])
@@ -231,17 +237,29 @@ def _link_nodes(rows: DataFrame, marks: DataFrame, ranks: np.ndarray, n: int, si
     postings = first.select("node", "size", F.size("grams").alias("listed"),
                             F.posexplode("grams").alias("place", "gram"))
     shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1").select("gram")
-    lists = materialize(postings.join(shared, "gram"), "lists")
+    listed = materialize(postings.join(shared, "gram"), "listed")
+    # Sets that share too few grams with all others together link with none.
+    # Of the rest, those with the fewest grams of their own weigh the most.
+    weights = (listed.groupBy("node").agg(F.count(F.lit(1)).alias("shared"), F.first("size").alias("size"),
+                                          F.first("listed").alias("listed"))
+               .filter(f"shared > floor({similar} * size / {100 * SPARE})")
+               .select("node", (F.col("shared") / F.col("listed")).alias("weight")))
+    lists = materialize(listed.drop("listed").join(weights, "node").withColumn("root", F.col("node")), "lists")
     sets = materialize(_ordered_sets(_rows_of_nodes(rows, marks, lists.select("node").distinct()), n, ranks)
                        .select("node", "grams"), "sets")
 
     def close(one: str, other: str):
         return F.expr(f"100 * least({one}, {other}) >= {similar} * greatest({one}, {other})")
 
+    def merged(pairs: DataFrame) -> DataFrame:
+        """The pairs that share enough lists."""
+        return (pairs.groupBy("one", "other")
+                .agg(F.count(F.lit(1)).alias("shared"), F.first(F.least("size", "one_size")).alias("size"))
+                .filter(f"shared > floor(size / {SPARE})").select("one", "other"))
+
     # Every document on a list is compared with one of them.  At first that is
     # the one with the fewest grams of its own: others may be copies of it.
-    weights = lists.groupBy("node").agg((F.count(F.lit(1)) / F.first("listed")).alias("weight"))
-    rooted = materialize(lists.join(weights, "node").withColumn("root", F.col("node")), "rooted")
+    rooted = lists
     links = found = None
     most = 0
     for turn in count():
@@ -250,8 +268,8 @@ def _link_nodes(rows: DataFrame, marks: DataFrame, ranks: np.ndarray, n: int, si
                 .select("gram", F.col("hub.node").alias("one"), F.col("hub.size").alias("one_size"),
                         F.col("hub.root").alias("one_root")))
         pairs = (rooted.join(hubs, "gram").filter("root <> one_root").filter(close("size", "one_size"))
-                 .select("one", F.col("node").alias("other")).distinct())
-        more = materialize(_search(pairs, sets, similar), "found")
+                 .select("one", F.col("node").alias("other"), "size", "one_size"))
+        more = materialize(_search(merged(pairs), sets, similar), "found")
         linked = more.count()
         if not linked:
             break
@@ -265,7 +283,7 @@ def _link_nodes(rows: DataFrame, marks: DataFrame, ranks: np.ndarray, n: int, si
 
     # What is left are pairs between components.  Each list's largest
     # component is only compared with the others, never with itself.  On the
-    # first list that a pair shares, both have enough grams left to link.
+    # first lists that a pair shares, both have enough grams left to link.
     counts = rooted.groupBy("gram", "root").agg(F.count(F.lit(1)).alias("docs"))
     largest = (counts.groupBy("gram").agg(F.max_by("root", F.struct("docs", "root")).alias("largest"),
                                           F.count(F.lit(1)).alias("parts"))
@@ -278,9 +296,11 @@ def _link_nodes(rows: DataFrame, marks: DataFrame, ranks: np.ndarray, n: int, si
              .filter("root <> one_root AND (root = largest OR node > one)")
              .filter(close("size", "one_size"))
              .filter(f"least(size - place, one_size - one_place)"
-                     f" >= ceil({similar} * (size + one_size) / {100 + similar})")
-             .select("one", F.col("node").alias("other")).distinct())
-    more = materialize(_search(pairs, sets, similar), "found")
+                     f" >= ceil({similar} * (size + one_size) / {100 + similar})"
+                     f" - floor(least(size, one_size) / {SPARE})")
+             .select(F.least("one", "node").alias("one"), F.greatest("one", "node").alias("other"),
+                     "size", "one_size"))
+    more = materialize(_search(merged(pairs), sets, similar), "found")
     if more.isEmpty():
         return found if found else lists.select("node", F.col("node").alias("root")).distinct()
     return components(links.union(more) if links else more, "one", "other")
