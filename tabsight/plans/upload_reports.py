@@ -63,8 +63,8 @@ def _delimited(spark, data_dir, types=("csv", "txt")):
 
 
 def _aligned(spark, data_dir, types=("csv", "txt")) -> DataFrame:
-    dl, heads = _delimited(spark, data_dir, types)
-    return D.aligned_records(D.records(dl), heads)
+    dl = D.delimited_lines(intake(spark, data_dir), _lines(spark, data_dir), types)
+    return D.aligned_records(D.records(dl))
 
 
 def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:

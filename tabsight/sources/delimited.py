@@ -9,14 +9,15 @@ gathering a file in one place:
    without a double quote skip them): does it end inside a quoted field when
    it starts outside one, and when it starts inside one?  Each line is then
    a constant, an identity or a swap on the two-valued state.
-2. Lines are shuffled once by (upload_id, block of line numbers).  One
-   ordered pass per block gives each line's state - from the last constant
-   line before it and the parity of swaps since - and its running count of
-   record starts, for both possible states at the block's start.
+2. Lines are shuffled once by (upload_id, block of line numbers), into as many
+   partitions as their number needs.  One ordered pass per block gives each
+   line's state - from the last constant line before it and the parity of
+   swaps since - and its running count of record starts, for both possible
+   states at the block's start.  These lines are written once.
 3. One summary row per block (its exit state and record starts for either
    start state) is scanned per upload to fix each block's actual start state
-   and record offset; these small carries are joined back, so one huge
-   upload is still parsed by many tasks.
+   and record offset.  Only blocks that don't start like a first block are
+   joined back, so one huge upload is still parsed by many tasks.
 4. Single-line records are complete as they are; only the lines of
    multi-line records are gathered by (upload_id, record_no).
 
@@ -27,7 +28,6 @@ quotes elsewhere are plain characters.  Empty fields become NULL.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +36,8 @@ from tabsight.session import materialize
 
 SEPARATORS = {"csv": ",", "txt": "\t"}
 LINES_PER_CHUNK = 4096
+# Lines that one task sorts; more lines make more tasks, not larger ones.
+LINES_PER_TASK = 500_000
 
 
 def _esc(sep: str) -> str:
@@ -100,16 +102,34 @@ def clean_text(line_no: Column, line: Column) -> Column:
     return F.when(line_no == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
 
 
+def spread(lines: DataFrame, *keys: str | Column) -> DataFrame:
+    """Lines dealt out by ``keys`` to as many partitions as their number
+    needs, so that tasks don't grow with the input."""
+    parts = lines.sparkSession.sparkContext.defaultParallelism + lines.count() // LINES_PER_TASK
+    return lines.repartition(parts, *keys)
+
+
 def delimited_lines(intake: DataFrame, lines: DataFrame,
                     types: tuple[str, ...] = ("csv", "txt")) -> DataFrame:
-    """Cleaned lines of the uploads whose file type is one of ``types``,
-    with ``file_type``; repeated lines are still present (they are dropped
-    where the lines are partitioned anyway)."""
+    """Cleaned lines of the uploads whose file type is one of ``types`` and
+    which have a header line, with ``file_type`` and ``n_header``, the header's
+    field count; repeated lines are still present (they are dropped where the
+    lines are partitioned anyway).
+
+    What is known of an upload is joined to its blocks of lines, so the lines
+    themselves are only shuffled once, by block."""
     uploads = (intake.where(F.col("file_type").isin(*types))
                .select("upload_id", "file_type").distinct())
-    return lines.join(uploads, "upload_id").select(
-        "upload_id", "file_type", "line_no",
-        clean_text(F.col("line_no"), F.col("line")).alias("line"))
+    blocks = lines.select("upload_id", "line_no", "line",
+                          (F.col("line_no") / LINES_PER_CHUNK).cast("long").alias("__chunk"))
+    first = (lines.where(F.col("line_no") == 1).join(uploads, "upload_id")
+             .withColumn("line", clean_text(F.col("line_no"), F.col("line"))))
+    widths = headers(first).select("upload_id", "file_type", F.size("header").alias("n_header"))
+    known = blocks.select("upload_id", "__chunk").distinct().join(widths, "upload_id")
+    return (spread(blocks, "upload_id", "__chunk")
+            .join(known.hint("shuffle_hash"), ["upload_id", "__chunk"])
+            .select("upload_id", "__chunk", "file_type", "n_header", "line_no",
+                    clean_text(F.col("line_no"), F.col("line")).alias("line")))
 
 
 def headers(dlines: DataFrame) -> DataFrame:
@@ -153,13 +173,12 @@ def _exit_states(file_type: Column, line: Column) -> tuple[Column, Column]:
 
 def _chunk_carries(summary: DataFrame) -> DataFrame:
     """Per (upload_id, __chunk): the quote state entering the chunk
-    (``__entry``), entering the next chunk (``__next``) and the number of
-    records started before it (``__offset``), from one summary row per chunk
-    holding the chunk's exit state and record starts for either entry state
-    (``x0, x1, n0, n1``).  The chunks of an upload are scanned in order."""
+    (``__entry``) and the number of records started before it (``__offset``),
+    from one summary row per chunk holding the chunk's exit state and record
+    starts for either entry state (``x0, x1, n0, n1``).  The chunks of an
+    upload are scanned in order; those with both values 0 are left out."""
     w = (Window.partitionBy("upload_id").orderBy("__chunk")
          .rowsBetween(Window.unboundedPreceding, -1))
-    w_all = Window.partitionBy("upload_id").orderBy("__chunk")
     # A chunk maps the entry state to an exit state: constant, identity or
     # swap.  The entry state of a chunk is the value of the last constant
     # chunk before it, flipped once per swap chunk since then.
@@ -174,26 +193,22 @@ def _chunk_carries(summary: DataFrame) -> DataFrame:
               + F.col("__swaps") - F.coalesce(F.col("__const.s"), F.lit(0))) % 2)
     cur = cur.withColumn("__entry", entry.cast("int"))
     started = F.when(F.col("__entry") == 0, F.col("n0")).otherwise(F.col("n1"))
-    exit_state = F.when(F.col("__entry") == 0, F.col("x0")).otherwise(F.col("x1"))
     return (cur.withColumn("__offset", F.coalesce(F.sum(started).over(w), F.lit(0)))
-            .withColumn("__next", F.coalesce(F.lead("__entry").over(w_all), exit_state))
-            .select("upload_id", "__chunk", "__entry", "__next", "__offset"))
+            .where("__entry != 0 OR __offset != 0")
+            .select("upload_id", "__chunk", "__entry", "__offset"))
 
 
 def records(dlines: DataFrame) -> DataFrame:
     """One row per record after the header line of every delimited upload:
-    ``upload_id, file_type, record_no`` (from 1 in file order), ``raw`` (the
-    record's lines joined with newlines) and ``raw_fields`` (split, quotes
-    still on).  Lines that are empty outside quotes are skipped.
-
-    The lines are shuffled once, by (upload_id, line chunk).  One ordered
-    pass per chunk gives every line's quote state and running record count
-    for both possible states at the chunk's start; one summary row per chunk
-    then fixes the actual start states, so no file is gathered in one task.
-    Only the lines of multi-line records are shuffled again to be joined."""
-    body = (dlines.where(F.col("line_no") > 1)
-            .withColumn("__chunk", (F.col("line_no") / LINES_PER_CHUNK).cast("long"))
-            .repartition("upload_id", "__chunk"))
+    ``upload_id, file_type, n_header, record_no`` (from 1 in file order),
+    ``raw`` (the record's lines joined with newlines) and ``raw_fields``
+    (split, quotes still on).  Lines that are empty outside quotes are skipped.
+
+    One ordered pass per chunk gives every line's quote state and running
+    record count for both possible states at the chunk's start; one summary
+    row per chunk then fixes the actual start states, so no file is gathered
+    in one task.  Only the lines of multi-line records are shuffled again to
+    be joined."""
     w = Window.partitionBy("upload_id", "__chunk").orderBy("line_no")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -202,8 +217,8 @@ def records(dlines: DataFrame) -> DataFrame:
     # a separate deduplicating aggregation.
     copy = F.coalesce(F.lag("line_no").over(w) == F.col("line_no"), F.lit(False))
     e0, e1 = _exit_states(F.col("file_type"), F.col("line"))
-    steps = (body.withColumn("__copy", copy)
-             .select("upload_id", "__chunk", "line_no", "file_type", "line", "__copy",
+    steps = (dlines.where(F.col("line_no") > 1).withColumn("__copy", copy)
+             .select("upload_id", "__chunk", "line_no", "file_type", "n_header", "line", "__copy",
                      F.when(F.col("__copy"), 0).otherwise(e0).alias("e0"),
                      F.when(F.col("__copy"), 1).otherwise(e1).alias("e1"),
                      ((F.col("line") == "") | F.col("__copy")).alias("empty")))
@@ -216,66 +231,66 @@ def records(dlines: DataFrame) -> DataFrame:
                  ignorenulls=True).over(before)))
     since = F.col("__swaps") - F.coalesce(F.col("__const.s"), F.lit(0))
     for e in (0, 1):
+        # Of each line, if the chunk is entered in state e: the state before
+        # and after it, and the records started so far.
         state = ((F.coalesce(F.col("__const.v"), F.lit(e)) + since) % 2).cast("int")
         lines = lines.withColumn(f"st{e}", state)
         start = (F.col(f"st{e}") == 0) & ~F.col("empty")
         lines = (lines.withColumn(f"c{e}", F.sum(start.cast("long")).over(upto))
-                 .withColumn(f"nx{e}", F.lead(f"st{e}").over(w)))
-    # The per-line table feeds the chunk summary and the final pass; it is
-    # kept for the one job that writes the line table, then released.
-    lines = lines.drop("__swaps", "__const").persist(StorageLevel.MEMORY_AND_DISK)
-    last = F.max_by(F.struct("st0", "st1", "e0", "e1"), F.col("line_no"))
+                 .withColumn(f"x{e}", F.when(F.col(f"st{e}") == 0, F.col("e0")).otherwise(F.col("e1"))))
+    # Written once for the chunk summary and for all that reads the records.
+    lines = materialize(lines.where(~F.col("__copy")).drop("__copy", "__swaps", "__const", "e0", "e1"),
+                        "line-states")
+    # The last line's exit states, packed into one number behind its place.
+    last = F.max(F.col("line_no").cast("long") * 4 + F.col("x0") * 2 + F.col("x1"))
     summary = (lines.groupBy("upload_id", "__chunk")
                .agg(last.alias("l"), F.max("c0").alias("n0"), F.max("c1").alias("n1"))
-               .select("upload_id", "__chunk",
-                       F.when(F.col("l.st0") == 0, F.col("l.e0")).otherwise(F.col("l.e1"))
-                       .alias("x0"),
-                       F.when(F.col("l.st1") == 0, F.col("l.e0")).otherwise(F.col("l.e1"))
-                       .alias("x1"), "n0", "n1"))
-    carries = _chunk_carries(summary)
-    first = F.col("__entry") == 0
-    chosen = (lines.join(carries, ["upload_id", "__chunk"])
-              .select("upload_id", "file_type", "line_no", "line", "empty", "__copy",
+               .select("upload_id", "__chunk", F.expr("int(l div 2 % 2)").alias("x0"),
+                       F.expr("int(l % 2)").alias("x1"), "n0", "n1"))
+    # Written, as a small table of known size is sent to the lines.
+    carries = materialize(_chunk_carries(summary), "line-carries")
+    first = F.coalesce("__entry", F.lit(0)) == 0
+    chosen = (lines.join(carries, ["upload_id", "__chunk"], "left")
+              .select("upload_id", "file_type", "n_header", "line_no", "line", "empty",
                       F.when(first, F.col("st0")).otherwise(F.col("st1")).alias("state"),
-                      (F.col("__offset") + F.when(first, F.col("c0")).otherwise(F.col("c1")))
+                      (F.coalesce("__offset", F.lit(0)) + F.when(first, F.col("c0")).otherwise(F.col("c1")))
                       .alias("record_no"),
-                      F.coalesce(F.when(first, F.col("nx0")).otherwise(F.col("nx1")),
-                                 F.col("__next")).alias("__next_state")))
+                      F.when(first, F.col("x0")).otherwise(F.col("x1")).alias("__next_state")))
     start = (F.col("state") == 0) & ~F.col("empty")
-    chosen = chosen.where(~F.col("__copy") & (start | (F.col("state") == 1)))
-    # The line table feeds two branches; writing it once to the checkpoint
-    # folder keeps the scan and shuffle from running twice and cuts lineage.
-    chosen = materialize(chosen, "line-states")
-    lines.unpersist()
+    chosen = chosen.where(start | (F.col("state") == 1))
     single = chosen.where(start & (F.col("__next_state") == 0)).select(
-        "upload_id", "file_type", "record_no", F.col("line").alias("raw"))
+        "upload_id", "file_type", "n_header", "record_no", F.col("line").alias("raw"))
     multi = (chosen.where(~(start & (F.col("__next_state") == 0)))
-             .groupBy("upload_id", "file_type", "record_no")
+             .groupBy("upload_id", "file_type", "n_header", "record_no")
              .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__ls"))
-             .select("upload_id", "file_type", "record_no",
+             .select("upload_id", "file_type", "n_header", "record_no",
                      F.array_join(F.transform("__ls", lambda x: x["line"]), "\n")
                      .alias("raw")))
     return (single.unionByName(multi)
             .withColumn("raw_fields", fields_by_type(F.col("raw"), F.col("file_type"))))
 
 
-def aligned_records(recs: DataFrame, heads: DataFrame) -> DataFrame:
+def _with_width(recs: DataFrame, heads: DataFrame | None) -> DataFrame:
+    if heads is None:
+        return recs
+    return recs.drop("n_header").join(heads.select("upload_id", F.size("header").alias("n_header")), "upload_id")
+
+
+def aligned_records(recs: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Records padded with NULLs or cut to their header's field count, with
-    empty fields as NULL: ``upload_id, file_type, record_no, fields``."""
-    width = heads.select("upload_id", F.size("header").alias("__n"))
-    joined = recs.join(width, "upload_id")
+    empty fields as NULL: ``upload_id, file_type, record_no, fields``.  Other
+    headers than the uploads' own can be given as ``heads``."""
     values = F.transform("raw_fields", lambda x: unquote(x))
     padded = F.slice(F.concat(values, F.array_repeat(F.lit(None).cast("string"),
-                                                     F.col("__n"))), 1, F.col("__n"))
-    return joined.select("upload_id", "file_type", "record_no", padded.alias("fields"))
+                                                     F.col("n_header"))), F.lit(1), F.col("n_header"))
+    return _with_width(recs, heads).select("upload_id", "file_type", "record_no", padded.alias("fields"))
 
 
-def malformed_records(recs: DataFrame, heads: DataFrame) -> DataFrame:
-    """Records whose field count differs from the header's."""
-    width = heads.select("upload_id", F.size("header").alias("n_header"))
-    joined = recs.join(width, "upload_id").withColumn(
-        "n_fields", F.size("raw_fields"))
-    bad = joined.where(F.col("n_fields") != F.col("n_header"))
+def malformed_records(recs: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    """Records whose field count differs from the header's (or from that of
+    ``heads``)."""
+    bad = (_with_width(recs, heads).withColumn("n_fields", F.size("raw_fields"))
+           .where(F.col("n_fields") != F.col("n_header")))
     return bad.select("upload_id", "record_no",
                       F.when(F.col("n_fields") < F.col("n_header"), "short")
                       .otherwise("long").alias("reason"),
