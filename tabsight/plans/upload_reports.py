@@ -169,17 +169,11 @@ def load_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose field count differs from the header's go to the
     quarantine table; the others go, aligned, to the parsed table."""
-    dl, heads = _delimited(spark, data_dir)
-    recs = D.records(dl).persist()
-    try:
-        out = output_dir(spark, "quarantine")
-        bad = D.malformed_records(recs, heads)
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-        good = recs.join(bad.select("upload_id", "record_no"),
-                         ["upload_id", "record_no"], "left_anti")
-        D.aligned_records(good, heads).write.mode("overwrite").parquet(f"{out}/parsed")
-    finally:
-        recs.unpersist()
+    recs = D.records(D.delimited_lines(intake(spark, data_dir), _lines(spark, data_dir)))
+    out = output_dir(spark, "quarantine")
+    D.malformed_records(recs).write.mode("overwrite").parquet(f"{out}/quarantine")
+    good = recs.where(F.size("raw_fields") == F.col("n_header"))
+    D.aligned_records(good).write.mode("overwrite").parquet(f"{out}/parsed")
     return spark.read.parquet(f"{out}/quarantine")
 
 

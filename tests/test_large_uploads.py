@@ -24,3 +24,9 @@ def test_more_lines_make_more_tasks(spark, monkeypatch):
     assert lines.rdd.getNumPartitions() >= 20
     got = D.aligned_records(D.records(lines)).orderBy("record_no").collect()
     assert [r.fields for r in got] == [[str(i), None if i % 50 == 0 else "x"] for i in range(1, 201)]
+
+
+def test_records_know_the_width_of_their_header(spark):
+    recs = D.records(D.delimited_lines(*stored(spark)))
+    bad = D.malformed_records(recs).orderBy("record_no").collect()
+    assert [(r.record_no, r.reason, r.n_fields, r.n_header) for r in bad] == [(i, "short", 1, 2) for i in (50, 100, 150, 200)]
