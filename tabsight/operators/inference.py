@@ -48,18 +48,21 @@ def field_kind(v: Column) -> Column:
             .otherwise(F.lit("string")))
 
 
-def column_kinds(values: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+def column_kinds(values: DataFrame, keys: list[str], value: str = "value",
+                 also: dict[str, Column] | None = None) -> DataFrame:
     """Join the field kinds of ``value`` per ``keys`` into one type name
-    (``data_type``)."""
+    (``data_type``).  ``also`` names further aggregates over ``values``, taken
+    in the same pass."""
+    also = also or {}
     # The kind is projected once per value, then only compared in the
     # aggregation (referenced from nine aggregates it would be re-evaluated).
-    kinds = values.select(*keys, field_kind(F.col(value)).alias("__kind"),
+    kinds = values.select("*", field_kind(F.col(value)).alias("__kind"),
                           F.when(F.col(value).rlike(INTEGER), digits(F.col(value)))
                           .alias("__digits"))
     kind = F.col("__kind")
     has = {k: F.max(F.when(kind == k, 1).otherwise(0)).alias(k) for k in KINDS}
     prec = F.max(F.when(kind == "decimal", F.col("__digits"))).alias("__p")
-    g = kinds.groupBy(*keys).agg(*has.values(), prec)
+    g = kinds.groupBy(*keys).agg(*has.values(), prec, *(a.alias(f"__{n}") for n, a in also.items()))
     num = F.col("int") + F.col("bigint") + F.col("decimal") + F.col("double")
     other = F.col("boolean") + F.col("date") + F.col("timestamp")
     dtype = (F.when(F.col("string") > 0, "string")
@@ -75,4 +78,4 @@ def column_kinds(values: DataFrame, keys: list[str], value: str = "value") -> Da
              .when(F.col("timestamp") > 0, "timestamp")
              .when(F.col("date") > 0, "date")
              .otherwise("string"))
-    return g.select(*keys, dtype.alias("data_type"))
+    return g.select(*keys, dtype.alias("data_type"), *(F.col(f"__{n}").alias(n) for n in also))

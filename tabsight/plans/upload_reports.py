@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from tabsight.functions.scan import running_sum
 from tabsight.operators import uploads as U
-from tabsight.operators.inference import column_kinds
+from tabsight.operators.inference import column_kinds, number_value
 from tabsight.session import materialize, output_dir
 from tabsight.sinks import record_statuses
 from tabsight.sources import delimited as D
@@ -124,26 +124,18 @@ def summary_stats_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, stddev, min and max of every numeric column of every
     delimited upload."""
     dl, heads = _delimited(spark, data_dir)
-    aligned = D.aligned_records(D.records(dl), heads).persist()
-    try:
-        types = _column_types(aligned, D.normalise_headers(heads))
-        numeric = types.where(F.col("data_type").isin("int", "bigint", "double")
-                              | F.col("data_type").startswith("decimal"))
-        cells = _cells(aligned).where(F.col("value").isNotNull()) \
-            .join(numeric, ["upload_id", "position"], "left_semi")
-        x = F.col("value").cast("double")
-        stats = cells.groupBy("upload_id", "position").agg(
-            F.count(F.lit(1)).alias("count"), F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"),
-            F.max(x).alias("max"))
-        result = numeric.join(stats, ["upload_id", "position"], "left").select(
-            "upload_id", "position", "column_name",
-            F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-            "mean", "stddev", "min", "max")
-        path = output_dir(spark, "upload_summary")
-        result.write.mode("overwrite").parquet(path)
-    finally:
-        aligned.unpersist()
+    cells = _cells(D.aligned_records(D.records(dl))).withColumn("number", number_value(F.col("value")))
+    # Types and statistics come from one pass; only then is it known which
+    # columns hold nothing but numbers.
+    x = F.col("number")
+    stats = column_kinds(cells, ["upload_id", "position"], also={
+        "count": F.count(x), "mean": F.avg(x), "stddev": F.stddev_samp(x), "min": F.min(x), "max": F.max(x)})
+    numeric = stats.where(F.col("data_type").isin("int", "bigint", "double")
+                          | F.col("data_type").startswith("decimal"))
+    path = output_dir(spark, "upload_summary")
+    (D.normalise_headers(heads).join(numeric, ["upload_id", "position"])
+     .select("upload_id", "position", "column_name", "count", "mean", "stddev", "min", "max")
+     .write.mode("overwrite").parquet(path))
     return spark.read.parquet(path)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tabsight.operators.inference import column_kinds, number_value
 from tabsight.operators.uploads import upload_intake
 from tabsight.sources import delimited as D
 
@@ -30,3 +31,11 @@ def test_records_know_the_width_of_their_header(spark):
     recs = D.records(D.delimited_lines(*stored(spark)))
     bad = D.malformed_records(recs).orderBy("record_no").collect()
     assert [(r.record_no, r.reason, r.n_fields, r.n_header) for r in bad] == [(i, "short", 1, 2) for i in (50, 100, 150, 200)]
+
+
+def test_types_and_statistics_come_from_one_pass(spark):
+    cells = spark.createDataFrame([(0, "1"), (0, "2.5"), (0, None), (1, "7"), (1, "n/a")], "position int, value string")
+    x = F.col("number")
+    got = column_kinds(cells.withColumn("number", number_value(F.col("value"))), ["position"],
+                       also={"count": F.count(x), "max": F.max(x)}).orderBy("position").collect()
+    assert [tuple(r) for r in got] == [(0, "double", 2, 2.5), (1, "string", 1, 7.0)]
