@@ -105,8 +105,8 @@ def statistics_results(runs: DataFrame, cells: DataFrame, columns: DataFrame) ->
                            / F.col("rows")))
     summary = per_col.groupBy("upload_id", "rows").agg(
         F.count(F.lit(1)).alias("columns"),
-        F.collect_list(F.struct("column", "null_pct", "count", "mean", "stddev",
-                                "min", "max")).alias("stats"))
+        F.array_sort(F.collect_list(F.struct("column", "null_pct", "count", "mean", "stddev",
+                                             "min", "max"))).alias("stats"))
     return runs.join(summary, "upload_id").select(
         "run_id", F.col("rows").alias("n_rows"),
         F.to_json(F.struct("rows", "columns", "stats")).alias("result"))

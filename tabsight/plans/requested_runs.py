@@ -1,7 +1,7 @@
 """The service's entry point: run every requested analysis on its upload.
 
 Each upload is read with the reader its file type selects (CSV, tab-separated
-.txt, JSON document or PDF pages) into a long table of cells; every run
+.txt, JSON document or PDF pages) into rows of cells; every run
 request is validated against the parameter rules and against its dataset's
 columns, and then all runs of one job kind are computed together (see
 :mod:`tabsight.operators.requested`).  The result has one row per run:
@@ -25,38 +25,48 @@ from tabsight.sources import pdf as P
 from tabsight.sources.tables import read_table
 
 
-def upload_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """``cells (upload_id, record_no, column, value)`` and ``columns
-    (upload_id, column, data_type)`` of every readable upload."""
-    reg = intake(spark, data_dir)
+def upload_rows(spark: SparkSession, data_dir: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows (upload_id, record_no, cells)`` with each record's cells as
+    structs of ``column`` and ``value``, and ``columns (upload_id, column,
+    data_type)``, of every readable upload whose id is in ``wanted``."""
+    reg = intake(spark, data_dir).join(wanted, "upload_id", "left_semi")
     lines = _lines(spark, data_dir)
     dl = D.delimited_lines(reg, lines)
-    heads = D.headers(dl)
-    aligned = materialize(D.aligned_records(D.records(dl), heads), "aligned-records")
-    names = materialize(D.normalise_headers(heads), "header-names")
+    aligned = D.aligned_records(D.records(dl))
+    names = materialize(D.normalise_headers(D.headers(dl)), "header-names")
     dtypes = _column_types(aligned, names)
-    dcells = (aligned.select("upload_id", "record_no",
-                             F.posexplode("fields").alias("position", "value"))
-              .join(names.select("upload_id", "position", "column_name"),
-                    ["upload_id", "position"])
-              .select("upload_id", "record_no", F.col("column_name").alias("column"), "value"))
+    named = names.groupBy("upload_id").agg(
+        F.array_sort(F.collect_list(F.struct("position", "column_name"))).alias("named"))
+    # A hash join: the records needn't be sorted to find their header.
+    drows = aligned.join(named.hint("shuffle_hash"), "upload_id").select(
+        "upload_id", "record_no", F.zip_with("named", "fields", lambda n, v: F.struct(
+            n["column_name"].alias("column"), v.alias("value"))).alias("cells"))
     recs = materialize(J.document_records(J.json_lines(reg, lines)),
                        "json-records")
-    jcells = recs.select("upload_id", "record_no", F.explode(
-        F.from_json("record", "map<string,string>")).alias("column", "value"))
+    jrows = recs.select("upload_id", "record_no", F.transform(
+        F.map_entries(F.from_json("record", "map<string,string>")),
+        lambda e: F.struct(e["key"].alias("column"), e["value"].alias("value"))).alias("cells"))
     top = recs.select("upload_id", F.explode("keys").alias("path")).distinct()
     jtypes = J.merged_schema(recs).join(top, ["upload_id", "path"], "left_semi") \
         .select("upload_id", F.col("path").alias("column"), "data_type")
-    pages = P.pages(read_table(spark, data_dir, "pdf_files"))
-    pcells = pages.select("upload_id", F.col("page_no").cast("bigint").alias("record_no"),
-                          F.lit("pdf_content").alias("column"),
-                          F.col("pdf_content").alias("value"))
+    pages = P.pages(read_table(spark, data_dir, "pdf_files").join(wanted, "upload_id", "left_semi"))
+    prows = pages.select("upload_id", F.col("page_no").cast("bigint").alias("record_no"), F.array(F.struct(
+        F.lit("pdf_content").alias("column"), F.col("pdf_content").alias("value"))).alias("cells"))
     ptypes = pages.select("upload_id").distinct().select(
         "upload_id", F.lit("pdf_content").alias("column"), F.lit("string").alias("data_type"))
-    cells = dcells.unionByName(jcells).unionByName(pcells)
     columns = (dtypes.select("upload_id", F.col("column_name").alias("column"), "data_type")
                .unionByName(jtypes).unionByName(ptypes))
-    return materialize(cells, "upload-cells"), materialize(columns, "upload-columns")
+    return (materialize(drows.unionByName(jrows).unionByName(prows), "upload-rows"),
+            materialize(columns, "upload-columns"))
+
+
+def cells_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """``upload_id, record_no, column, value`` of the uploads that ``runs``
+    analyse, in as many partitions as their records need."""
+    uploads = materialize(runs.select("upload_id").distinct(), "analysed-uploads")
+    block = (F.col("record_no") / D.LINES_PER_CHUNK).cast("long")
+    return (D.spread(rows.join(uploads, "upload_id", "left_semi"), "upload_id", block)
+            .select("upload_id", "record_no", F.inline("cells")))
 
 
 def upload_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +77,14 @@ def upload_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     dl = D.delimited_lines(reg, lines)
     heads = D.headers(dl)
-    aligned = materialize(D.aligned_records(D.records(dl), heads), "aligned-records")
+    aligned = materialize(D.aligned_records(D.records(dl)), "aligned-records")
     named = (_column_types(aligned, materialize(D.normalise_headers(heads), "header-names"))
              .groupBy("upload_id").agg(F.array_sort(F.collect_list(
                  F.struct("position", "column_name", "data_type"))).alias("named")))
     named = materialize(named, "column-types")
     whole = F.forall(F.arrays_zip("fields", "named"), lambda x: x["fields"].isNotNull() & ~(
         (x["named"]["data_type"] == "double") & (x["fields"] == "NaN")))
-    complete = aligned.join(named, "upload_id").where(whole).groupBy("upload_id").count()
+    complete = aligned.join(named.hint("shuffle_hash"), "upload_id").where(whole).groupBy("upload_id").count()
     first_of_name = F.filter("named", lambda x, i: ~F.exists(
         F.slice("named", F.lit(1), i), lambda y: y["column_name"] == x["column_name"]))
     delimited = named.join(complete, "upload_id", "left").select(
@@ -121,8 +131,7 @@ def run_requested_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     ``status``, ``error``, ``n_rows`` (rows the analysis used) and a JSON
     ``result``."""
     runs = read_table(spark, data_dir, "job_runs")
-    cells, columns = upload_cells(spark, data_dir)
-    complete = materialize(R.complete_records(cells, columns), "complete-records")
+    rows, columns = upload_rows(spark, data_dir, runs.select("upload_id").distinct())
     req = R.check_runs(R.requested_columns(runs), columns)
     rules = validate_params(runs).select("run_id", "reason")
     req = req.join(rules, "run_id").withColumn(
@@ -133,9 +142,14 @@ def run_requested_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     def of(job: str) -> DataFrame:
         return ok.where(F.col("job_name") == job)
 
+    # Cells take far more room than records: they are only made of uploads with
+    # a run that can proceed, and only models ask for complete records.
+    cells = materialize(cells_of(rows, ok.where("job_name != 'Statistics'")), "model-cells")
+    complete = materialize(R.complete_records(cells, columns), "complete-records")
     present = {r[0] for r in ok.select("job_name").distinct().collect()}
     branches = {
-        "Statistics": lambda: R.statistics_results(of("Statistics"), cells, columns),
+        "Statistics": lambda: R.statistics_results(
+            of("Statistics"), cells_of(rows, of("Statistics")), columns),
         "Linear Regression": lambda: R.regression_results(of("Linear Regression"),
                                                           cells, complete),
         "FPGrowth": lambda: R.itemset_results(of("FPGrowth"), cells, complete),

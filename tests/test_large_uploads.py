@@ -39,3 +39,11 @@ def test_types_and_statistics_come_from_one_pass(spark):
     got = column_kinds(cells.withColumn("number", number_value(F.col("value"))), ["position"],
                        also={"count": F.count(x), "max": F.max(x)}).orderBy("position").collect()
     assert [tuple(r) for r in got] == [(0, "double", 2, 2.5), (1, "string", 1, 7.0)]
+
+
+def test_cells_are_made_of_analysed_uploads_only(spark):
+    from tabsight.plans.requested_runs import cells_of
+    rows = spark.createDataFrame([(u, 1, [("a", "x"), ("b", None)]) for u in (1, 2, 3)],
+                                 "upload_id long, record_no long, cells array<struct<column: string, value: string>>")
+    runs = spark.createDataFrame([(7, 2), (8, 2)], "run_id long, upload_id long")
+    assert sorted(map(tuple, cells_of(rows, runs).collect())) == [(2, 1, "a", "x"), (2, 1, "b", None)]
