@@ -107,13 +107,10 @@ def profile_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record count and NULL share of every column of every delimited
     upload."""
     dl, heads = _delimited(spark, data_dir)
-    aligned = D.aligned_records(D.records(dl), heads)
-    names = D.normalise_headers(heads)
-    rows = aligned.groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows"))
-    nulls = (_cells(aligned).groupBy("upload_id", "position")
-             .agg(F.count_if(F.col("value").isNull()).alias("nulls")))
-    out = (names.join(rows, "upload_id", "left")
-           .join(nulls, ["upload_id", "position"], "left"))
+    # Every record has a field for each column of its header.
+    counts = (_cells(D.aligned_records(D.records(dl))).groupBy("upload_id", "position")
+              .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("nulls")))
+    out = D.normalise_headers(heads).join(counts, ["upload_id", "position"], "left")
     n = F.coalesce(F.col("rows"), F.lit(0))
     return out.select("upload_id", "position", "column_name", n.alias("rows"),
                       F.try_divide(F.lit(100.0) * F.coalesce("nulls", F.lit(0)), n)
