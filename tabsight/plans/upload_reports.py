@@ -142,17 +142,18 @@ def load_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     Exports are the CSV and TSV uploads whose header is exactly the schema's.
     Records with fields that don't fit also go, as read, to a table of their
     own, so that their senders can be told."""
-    dl, heads = _delimited(spark, data_dir)
-    heads = heads.where(F.col("header") == F.array(*map(F.lit, METER_SCHEMA.names)))
+    _, heads = _delimited(spark, data_dir)
+    exports = heads.where(F.col("header") == F.array(*map(F.lit, METER_SCHEMA.names)))
     # Only the exports' lines are parsed into records.
-    lines = dl.join(heads.select("upload_id"), "upload_id", "left_semi")
-    records = materialize(D.aligned_records(D.records(lines), heads).drop("file_type"), "meter-records")
+    lines = D.delimited_lines(intake(spark, data_dir).join(exports, "upload_id", "left_semi"), _lines(spark, data_dir))
+    records = D.aligned_records(D.records(lines)).drop("file_type").withColumn("as_read", F.col("fields"))
+    typed = read_typed(records, METER_SCHEMA, METER_NULLS)
     out = output_dir(spark, "meter_readings")
-    read_typed(records, METER_SCHEMA, METER_NULLS).write.mode("overwrite").parquet(f"{out}/readings")
-    readings = spark.read.parquet(f"{out}/readings")
-    bad = readings.where(F.size("bad_fields") > 0).select("upload_id", "record_no", "bad_fields")
-    records.join(bad, ["upload_id", "record_no"]).write.mode("overwrite").parquet(f"{out}/bad_records")
-    return readings
+    typed.drop("as_read").write.mode("overwrite").parquet(f"{out}/readings")
+    (typed.where(F.size("bad_fields") > 0)
+     .select("upload_id", "record_no", F.col("as_read").alias("fields"), "bad_fields")
+     .write.mode("overwrite").parquet(f"{out}/bad_records"))
+    return spark.read.parquet(f"{out}/readings")
 
 
 def quarantine_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
