@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -51,10 +51,10 @@ def latest_group(spark: SparkSession, table: str, group: list[str],
     df = changes(spark, table)
     if df is None:
         return spark.createDataFrame([], schema)
-    w = Window.partitionBy(*group)
-    return (df.withColumn("__last", F.max("batch_id").over(w))
-            .where(F.col("batch_id") == F.col("__last"))
-            .drop("__last", "batch_id"))
+    # A hash join, as sorting whole groups would take memory with their size.
+    last = df.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
+    return df.join(last.hint("shuffle_hash"), [*group, "batch_id"]).select(
+        *(c for c in df.columns if c != "batch_id"))
 
 
 def run_until_caught_up(query) -> None:

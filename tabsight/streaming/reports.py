@@ -221,15 +221,15 @@ def upload_lines_ingest(source: DataFrame, uploads: DataFrame, root: str) -> Non
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         bucketed = batch.withColumn("bucket", F.pmod(F.col("upload_id"), F.lit(UPLOAD_BUCKETS)))
-        write_batch(bucketed, batch_id, f"{root}/lines", partition_by="bucket")
+        # Each task sorts its lines by bucket: it gets few buckets, and of a
+        # huge upload only some blocks.
+        block = (F.col("line_no") / D.LINES_PER_CHUNK).cast("long")
+        write_batch(D.spread(bucketed, "bucket", block), batch_id, f"{root}/lines", partition_by="bucket")
         buckets = [r[0] for r in bucketed.select("bucket").distinct().collect()]
         history = history_of(spark, f"{root}/lines", "bucket", buckets).drop("bucket")
         touched = batch.select("upload_id").distinct()
-        lines = history.join(touched, "upload_id", "left_semi")
-        dl = D.delimited_lines(intake, lines)
-        heads = D.headers(dl)
-        recs = D.records(dl)
-        aligned = D.aligned_records(recs, heads)
+        recs = D.records(D.delimited_lines(intake.join(touched, "upload_id", "left_semi"), history))
+        aligned = D.aligned_records(recs)
         # One marker row per touched upload (record_no NULL): the batch then
         # replaces the upload's earlier output even when no record remains.
         markers = touched.select("upload_id", F.lit(None).cast("string").alias("file_type"),
@@ -237,7 +237,7 @@ def upload_lines_ingest(source: DataFrame, uploads: DataFrame, root: str) -> Non
                                  F.lit(None).cast("array<string>").alias("fields"))
         write_batch(aligned.select("upload_id", "file_type", "record_no", "fields")
                     .unionByName(markers), batch_id, f"{root}/records")
-        bad = D.malformed_records(recs, heads)
+        bad = D.malformed_records(recs)
         write_batch(bad.unionByName(touched.select(
             "upload_id", *[F.lit(None).cast(t).alias(n) for n, t in
                            [("record_no", "bigint"), ("reason", "string"),

@@ -47,3 +47,13 @@ def test_cells_are_made_of_analysed_uploads_only(spark):
                                  "upload_id long, record_no long, cells array<struct<column: string, value: string>>")
     runs = spark.createDataFrame([(7, 2), (8, 2)], "run_id long, upload_id long")
     assert sorted(map(tuple, cells_of(rows, runs).collect())) == [(2, 1, "a", "x"), (2, 1, "b", None)]
+
+
+def test_latest_groups_are_found_without_sorting_them(spark, tmp_path):
+    from tabsight.streaming.changes import latest_group, write_batch
+    for batch, rows in enumerate([[(1, "a"), (1, "b"), (2, "c")], [(1, "d")]]):
+        write_batch(spark.createDataFrame(rows, "k long, v string"), batch, f"{tmp_path}/t")
+    latest = latest_group(spark, f"{tmp_path}/t", ["k"])
+    assert sorted(map(tuple, latest.collect())) == [(1, "d"), (2, "c")]
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Sort " not in plan
