@@ -13,7 +13,8 @@ threshold.  The join is exact:
 
 Only components matter, so a list whose documents are linked already yields no
 further pairs: first each list's documents are compared with one of them, then
-only pairs between different components remain.
+only pairs between different components remain.  As such a pair shares several
+lists, each document can leave its longest lists out.
 """
 
 from __future__ import annotations
@@ -25,13 +26,13 @@ from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabsight.llm.components import components
 from tabsight.llm.texts import FOLDED, find_words, give_back_memory, mixed, text_slices
-from tabsight.session import materialize
+from tabsight.session import materialize, materialize_alone
 
 GRAM = 5
 SIMILAR = 80        # per cent
@@ -43,6 +44,10 @@ CELL_BITS = 22
 # grams of the smaller set.  Each set has as many more grams on the lists.
 SPARE = 20
 
+# One in so many documents is compared with other components before the rest:
+# what that links needs no comparison with the others.
+EARLY = 8
+
 # Tasks that add up the tables of counts before the last one does.
 ADDERS = 16
 
@@ -213,6 +218,12 @@ def link_documents(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     id unless all its ids are NULL.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return materialize_alone(docs.sparkSession, lambda: _linked(rows, n, similar), "linked").select(
+        F.col("id").alias(id_column), "n_shingles", "component_id")
+
+
+def _linked(rows: DataFrame, n: int, similar: int) -> DataFrame:
+    """(id, n_shingles, component_id) of each row."""
     marked = materialize(_mark_sets(rows, n), "marks")
     marks = marked.filter("counts IS NULL").drop("counts")
     ranks = _gram_ranks(marked.filter("counts IS NOT NULL").select("counts"))
@@ -221,7 +232,7 @@ def link_documents(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
              .join(found, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root")))
     lowest = roots.groupBy("root").agg(F.min("id").alias("component_id"))
     return (marks.join(roots.join(lowest, "root").select("node", "component_id"), "node", "left")
-            .select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
+            .select("id", F.col("size").alias("n_shingles"),
                     F.coalesce("component_id", "id").alias("component_id")))
 
 
@@ -231,8 +242,9 @@ def _rows_of_nodes(rows: DataFrame, marks: DataFrame, nodes: DataFrame) -> DataF
     return rows.join(ids, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
 
 
-def _link_nodes(rows: DataFrame, marks: DataFrame, ranks: np.ndarray, n: int, similar: int) -> DataFrame:
-    """(node, root) for all nodes that share a list with another."""
+def _lists(rows: DataFrame, ranks: np.ndarray, n: int, similar: int) -> DataFrame:
+    """(gram, node, size, place, weight, root) for the first grams of sets that
+    share enough of them with others; each node is its own root."""
     first = materialize(_ordered_sets(rows, n, ranks, similar), "first_grams")
     postings = first.select("node", "size", F.size("grams").alias("listed"),
                             F.posexplode("grams").alias("place", "gram"))
@@ -244,66 +256,111 @@ def _link_nodes(rows: DataFrame, marks: DataFrame, ranks: np.ndarray, n: int, si
                                           F.first("listed").alias("listed"))
                .filter(f"shared > floor({similar} * size / {100 * SPARE})")
                .select("node", (F.col("shared") / F.col("listed")).alias("weight")))
-    lists = materialize(listed.drop("listed").join(weights, "node").withColumn("root", F.col("node")), "lists")
+    return listed.drop("listed").join(weights, "node").withColumn("root", F.col("node"))
+
+
+def _close(one: str, other: str, similar: int):
+    """Whether sets of these sizes can link."""
+    return F.expr(f"100 * least({one}, {other}) >= {similar} * greatest({one}, {other})")
+
+
+def without_longest(rooted: DataFrame, similar: int = SIMILAR) -> DataFrame:
+    """The lists on which nodes of different roots meet, where each node has
+    left out as many of its longest ones as it can spare.
+
+    Sets that link share more than ``size / SPARE`` lists, for the size of the
+    smaller one.  So each can leave out that many and they still meet: if the
+    shortest list that they share were left out by either, so would all the
+    others be.
+    """
+    lists = (rooted.groupBy("gram").agg(F.count(F.lit(1)).alias("docs"), F.min("root").alias("low"),
+                                        F.max("root").alias("high"))
+             .filter("low <> high").select("gram", "docs"))
+    longest = Window.partitionBy("node").orderBy(F.desc("docs"), "gram")
+    return (rooted.select("gram", "node", "size", "place", "root").join(lists, "gram")
+            .withColumn("spared", F.expr(f"floor(ceil({similar} * size / 100) / {SPARE})"))
+            .withColumn("nth", F.row_number().over(longest)).filter("nth > spared").drop("nth", "docs"))
+
+
+def _pairs_between(short: DataFrame, similar: int, early: int) -> DataFrame:
+    """The pairs (one, other) of nodes with different roots that may link, from
+    lists ``without_longest``; with ``early`` over 1, only those with one in so
+    many nodes."""
+    # Each list's largest component is only compared with the others, never
+    # with itself.  On the first lists that a pair shares, both have enough
+    # grams left to link.
+    largest = (short.groupBy("gram", "root").agg(F.count(F.lit(1)).alias("docs"))
+               .groupBy("gram").agg(F.max_by("root", F.struct("docs", "root")).alias("largest"),
+                                    F.count(F.lit(1)).alias("parts"))
+               .filter("parts > 1").drop("parts"))
+    split = short.join(largest, "gram")
+    minor = split.filter("root <> largest").select(
+        "gram", *(F.col(c).alias(f"one_{c}") for c in ("node", "size", "root", "place", "spared")))
+    if early > 1:
+        split = split.filter(F.pmod(F.xxhash64("node"), F.lit(early)) == 0)
+        which = "true"
+    else:
+        which = "root = largest OR node > one_node"
+    return (minor.join(split, "gram").filter("root <> one_root").filter(which)
+            .filter(_close("size", "one_size", similar))
+            .filter(f"least(size - place, one_size - one_place)"
+                    f" >= ceil({similar} * (size + one_size) / {100 + similar})"
+                    f" - floor(least(size, one_size) / {SPARE})")
+            .groupBy(F.least("one_node", "node").alias("one"), F.greatest("one_node", "node").alias("other"))
+            .agg(F.count(F.lit(1)).alias("shared"),
+                 F.first(F.expr(f"floor(least(size, one_size) / {SPARE}) - greatest(spared, one_spared)")).alias("least"))
+            .filter("shared > least").select("one", "other"))
+
+
+def _link_nodes(rows: DataFrame, marks: DataFrame, ranks: np.ndarray, n: int, similar: int) -> DataFrame:
+    """(node, root) for all nodes that share a list with another."""
+    lists = materialize_alone(rows.sparkSession, lambda: _lists(rows, ranks, n, similar), "lists")
     sets = materialize(_ordered_sets(_rows_of_nodes(rows, marks, lists.select("node").distinct()), n, ranks)
                        .select("node", "grams"), "sets")
+    found = None
+    rooted = lists
 
-    def close(one: str, other: str):
-        return F.expr(f"100 * least({one}, {other}) >= {similar} * greatest({one}, {other})")
+    def search(pairs: DataFrame) -> int:
+        """Link those of the pairs that are similar and tell how many are."""
+        nonlocal found
+        more = materialize(_search(pairs, sets, similar), "found")
+        linked = more.count()
+        if linked:
+            links = found.union(more) if found else more
+            found = components(links, *links.columns)
+        return linked
 
-    def merged(pairs: DataFrame) -> DataFrame:
-        """The pairs that share enough lists."""
-        return (pairs.groupBy("one", "other")
-                .agg(F.count(F.lit(1)).alias("shared"), F.first(F.least("size", "one_size")).alias("size"))
-                .filter(f"shared > floor(size / {SPARE})").select("one", "other"))
+    def with_roots(some: DataFrame) -> DataFrame:
+        return materialize(some.drop("root", "single").join(found, "node", "left")
+                           .withColumn("single", F.isnull("root"))
+                           .withColumn("root", F.coalesce("root", "node")), "rooted")
 
     # Every document on a list is compared with one of them.  At first that is
     # the one with the fewest grams of its own: others may be copies of it.
-    rooted = lists
-    links = found = None
+    # Later it is one that nothing links to yet, if there is any.
     most = 0
     for turn in count():
-        weight = F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
+        weight = F.col("weight") if turn == 0 else F.struct(F.col("single"), F.xxhash64("node", F.lit(turn)))
         hubs = (rooted.groupBy("gram").agg(F.max(F.struct(weight.alias("weight"), "node", "size", "root")).alias("hub"))
                 .select("gram", F.col("hub.node").alias("one"), F.col("hub.size").alias("one_size"),
                         F.col("hub.root").alias("one_root")))
-        pairs = (rooted.join(hubs, "gram").filter("root <> one_root").filter(close("size", "one_size"))
-                 .select("one", F.col("node").alias("other"), "size", "one_size"))
-        more = materialize(_search(merged(pairs), sets, similar), "found")
-        linked = more.count()
-        if not linked:
-            break
-        links = links.union(more) if links else more
-        found = components(links, "one", "other")
-        rooted = materialize(rooted.drop("root").join(found, "node", "left")
-                             .withColumn("root", F.coalesce("root", "node")), "rooted")
+        pairs = (rooted.join(hubs, "gram").filter("root <> one_root").filter(_close("size", "one_size", similar))
+                 .groupBy("one", F.col("node").alias("other"))
+                 .agg(F.count(F.lit(1)).alias("shared"), F.first(F.least("size", "one_size")).alias("size"))
+                 .filter(f"shared > floor(size / {SPARE})").select("one", "other"))
+        linked = search(pairs)
+        if linked:
+            rooted = with_roots(rooted)
         most = max(most, linked)
-        if 10 * linked < most:      # the rest is cheaper to find pair by pair
+        if 10 * linked <= most:     # the rest is cheaper to find pair by pair
             break
 
-    # What is left are pairs between components.  Each list's largest
-    # component is only compared with the others, never with itself.  On the
-    # first lists that a pair shares, both have enough grams left to link.
-    counts = rooted.groupBy("gram", "root").agg(F.count(F.lit(1)).alias("docs"))
-    largest = (counts.groupBy("gram").agg(F.max_by("root", F.struct("docs", "root")).alias("largest"),
-                                          F.count(F.lit(1)).alias("parts"))
-               .filter("parts > 1").drop("parts"))
-    split = rooted.join(largest, "gram")
-    minor = split.filter("root <> largest").select(
-        "gram", F.col("node").alias("one"), F.col("size").alias("one_size"), F.col("root").alias("one_root"),
-        F.col("place").alias("one_place"))
-    pairs = (minor.join(split, "gram")
-             .filter("root <> one_root AND (root = largest OR node > one)")
-             .filter(close("size", "one_size"))
-             .filter(f"least(size - place, one_size - one_place)"
-                     f" >= ceil({similar} * (size + one_size) / {100 + similar})"
-                     f" - floor(least(size, one_size) / {SPARE})")
-             .select(F.least("one", "node").alias("one"), F.greatest("one", "node").alias("other"),
-                     "size", "one_size"))
-    more = materialize(_search(merged(pairs), sets, similar), "found")
-    if more.isEmpty():
-        return found if found else lists.select("node", F.col("node").alias("root")).distinct()
-    return components(links.union(more) if links else more, "one", "other")
+    # What is left are pairs between components.
+    short = materialize(without_longest(rooted, similar), "short_lists")
+    if search(_pairs_between(short, similar, EARLY)):
+        short = with_roots(short)
+    search(_pairs_between(short, similar, 1))
+    return found if found else lists.select("node", F.col("node").alias("root")).distinct()
 
 
 def one_per_group(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",

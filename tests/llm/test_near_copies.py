@@ -46,3 +46,14 @@ def test_search_finds_the_sets_that_share_enough():
         sets += [query, np.array([10 * size])]
         want = [100 * len(np.intersect1d(query, s)) >= 80 * len(np.union1d(query, s)) for s in sets]
         assert divide_skip(query, sets).tolist() == want
+
+
+def test_a_passage_in_many_documents_makes_no_long_lists(spark):
+    """400 sets of 200 grams: each shares eight with all others and four with
+    one other.  Sets that link share more than ten."""
+    from tabsight.llm.ngram_join import without_longest
+    rows = [(gram, node, 200, place, node) for node in range(400)
+            for place, gram in enumerate([*range(8), *range(1000 + node // 2, 5000, 1000)])]
+    lists = spark.createDataFrame(rows, "gram long, node long, size long, place int, root long")
+    short = {r.gram: r["count"] for r in without_longest(lists).groupBy("gram").count().collect()}
+    assert short == {1000 * k + pair: 2 for k in range(1, 5) for pair in range(200)}
