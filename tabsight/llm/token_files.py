@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -31,19 +32,26 @@ ORC_OPTIONS = {"compression": "zstd", "orc.create.index": "true",
 # First bytes of the UTF-8 characters beyond ASCII that are white space.
 _WIDE_WHITE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
+# ASCII letters, and the second bytes of Latin-1 letters, whose first is 0xC3.
+_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_WIDE_LETTER = np.array([128 <= b < 192 and chr(b + 64).isalpha() for b in range(256)])
+
 # Distinct pieces that a worker remembers the ids of.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
+# New words that are encoded as one text.
+LINES = 50
 # Bytes of text encoded at once.
 SLICE = 1 << 20
 ROWS = 2000
 
 
-def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _piece_starts(data: np.ndarray, offsets: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """Where texts can be cut so that the pieces' ids join to the text's ids.
 
     Byte-level tokenizers cut words before they merge bytes: a single space
     belongs to the word after it, a single line break stands alone.  Longer
-    white space stays inside a piece.
+    white space stays inside a piece.  The ``marks`` are the bytes before which
+    a word ends, so a word is one piece whatever punctuation follows it.
     """
     n = len(data)
     cut = np.zeros(n + 1, bool)
@@ -58,6 +66,10 @@ def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     ends = ends[(ends > 0) & (ends < n)]
     for near in (ends - 1, ends, ends + 1):
         cut[near[near < n]] = False
+    if n:
+        letter = _LETTER[data]
+        letter[1:] |= (data[:-1] == 0xC3) & _WIDE_LETTER[data[1:]]
+        cut[1:-1] |= letter[:-1] & marks[data[1:]]
     cut[offsets] = True
     cut[n] = False
     return np.flatnonzero(cut)
@@ -71,19 +83,47 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known = PieceIds(REMEMBERED)
+        # Added tokens are found before words are, so none may be cut; an
+        # apostrophe can belong to the word before it.
+        inside = "".join(t.content[1:] for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = np.array([chr(b) in punctuation and chr(b) not in inside + "'" for b in range(256)])
+        line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.line_break = line_break[0] if len(line_break) == 1 else None
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each piece has, and all ids in a row.  Words are encoded
+        many at once, one a line: a line break next to them is always a token
+        of its own.  Pieces with other white space are encoded alone."""
+        words = [piece.removeprefix(" ") for piece in pieces]
+        joined = np.array([word.split() == [word] for word in words]) & (self.line_break is not None)
+        sizes = np.empty(len(pieces), np.int32)
+
+        lines = [pieces[i] for i in np.flatnonzero(joined)]
+        found = self._ids(["\n".join(lines[i:i + LINES]) + "\n" for i in range(0, len(lines), LINES)])
+        of_lines = np.fromiter(chain.from_iterable(found), np.int32)
+        breaks = of_lines == self.line_break
+        sizes[joined] = np.diff(np.flatnonzero(breaks), prepend=-1) - 1
+        found = self._ids([pieces[i] for i in np.flatnonzero(~joined)])
+        sizes[~joined] = [len(ids) for ids in found]
+
+        ids = np.empty(sizes.sum(), np.int32)
+        from_lines = np.repeat(joined, sizes)
+        ids[from_lines] = of_lines[~breaks]
+        ids[~from_lines] = list(chain.from_iterable(found))
+        return sizes, ids
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int
                ) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and their offsets."""
-        starts = _piece_starts(data, offsets)
+        starts = _piece_starts(data, offsets, self.marks)
         lengths, raw = np.diff(np.append(starts, len(data))), data.tobytes()
 
         def learn(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            found = [e.ids for e in self.tokenizer.encode_batch(
-                [raw[a:a + k].decode("utf-8", "replace") for a, k in zip(starts[places], lengths[places])],
-                add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int32, len(found))
-            return sizes, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
+            return self._learn([raw[a:a + k].decode("utf-8", "replace")
+                                for a, k in zip(starts[places].tolist(), lengths[places].tolist())])
 
         sizes, ids = self.known.look_up(span_hashes(data, starts, lengths), learn)
         before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
