@@ -6,13 +6,15 @@ written before the next one starts.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabsight.llm import queries, token_files
 from tabsight.llm.decontaminate import without_benchmark
 from tabsight.llm.ngram_join import one_per_group
 from tabsight.llm.quality_votes import keep_good
-from tabsight.session import materialize, work_dir
+from tabsight.session import materialize_alone, work_dir
 from tabsight.sources.tables import read_table
 
 
@@ -52,5 +54,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name.replace(" ", "_"))
     return STAGES[-1][1](spark, docs, sf_dir)

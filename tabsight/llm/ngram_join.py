@@ -201,8 +201,12 @@ def _search(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
                     mine[a].values.to_numpy(), [theirs[i].values.to_numpy() for i in range(a, b)], similar)
             yield batch.select(["one", "other"]).filter(pa.array(keep))
 
+    # Written, so that Spark knows how few they are and leaves the other sets
+    # where they are.
+    pairs = materialize(pairs, "pairs")
+    first = sets.join(pairs.select(F.col("one").alias("node")), "node", "left_semi")
     return (pairs.join(sets.select(F.col("node").alias("other"), F.col("grams").alias("theirs")), "other")
-            .join(sets.select(F.col("node").alias("one"), F.col("grams").alias("mine")), "one")
+            .join(first.select(F.col("node").alias("one"), F.col("grams").alias("mine")), "one")
             .select("one", "other", "mine", "theirs")
             .mapInArrow(searched, "one long, other long"))
 
@@ -248,8 +252,9 @@ def _lists(rows: DataFrame, ranks: np.ndarray, n: int, similar: int) -> DataFram
     first = materialize(_ordered_sets(rows, n, ranks, similar), "first_grams")
     postings = first.select("node", "size", F.size("grams").alias("listed"),
                             F.posexplode("grams").alias("place", "gram"))
-    shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1").select("gram")
-    listed = materialize(postings.join(shared, "gram"), "listed")
+    gram = Window.partitionBy("gram")
+    listed = materialize(postings.withColumn("low", F.min("node").over(gram)).withColumn("high", F.max("node").over(gram))
+                         .filter("low <> high").drop("low", "high"), "listed")
     # Sets that share too few grams with all others together link with none.
     # Of the rest, those with the fewest grams of their own weigh the most.
     weights = (listed.groupBy("node").agg(F.count(F.lit(1)).alias("shared"), F.first("size").alias("size"),
