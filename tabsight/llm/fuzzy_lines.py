@@ -35,7 +35,11 @@ CELLS = 1 << 23
 COMPARED = 4
 
 # 64-bit words of a line's sketch.
-WORDS = 4
+WORDS = 8
+
+# One in so many lines is compared with other groups before the rest: what that
+# links needs no comparison with the others.
+EARLY = 8
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -208,14 +212,20 @@ def _roots(bands: DataFrame, texts: DataFrame) -> DataFrame:
 
     # All pairs between groups; a band's largest group is only compared with
     # the others, never with itself.
-    largest = (rooted.groupBy("band", "root").agg(F.count(F.lit(1)).alias("lines"))
-               .groupBy("band").agg(F.max_by("root", F.struct("lines", "root")).alias("largest"),
-                                    F.count(F.lit(1)).alias("groups"))
-               .filter("groups > 1").drop("groups"))
-    split = rooted.join(largest, "band")
-    minor = split.filter("root <> largest").select("band", *(F.col(f).alias(f"one_{f}") for f in facts))
-    more = compared(minor, split, "root = largest OR line_id > one_line_id")
-    return (rooted if more.isEmpty() else joined(rooted, more)).select("line_id", "root").distinct()
+    for early in (EARLY, 1):
+        largest = (rooted.groupBy("band", "root").agg(F.count(F.lit(1)).alias("lines"))
+                   .groupBy("band").agg(F.max_by("root", F.struct("lines", "root")).alias("largest"),
+                                        F.count(F.lit(1)).alias("groups"))
+                   .filter("groups > 1").drop("groups"))
+        split = rooted.join(largest, "band")
+        minor = split.filter("root <> largest").select("band", *(F.col(f).alias(f"one_{f}") for f in facts))
+        if early > 1:
+            more = compared(minor, split.filter(F.pmod(F.xxhash64("line_id"), F.lit(early)) == 0))
+        else:
+            more = compared(minor, split, "root = largest OR line_id > one_line_id")
+        if not more.isEmpty():
+            rooted = joined(rooted, more)
+    return rooted.select("line_id", "root").distinct()
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
