@@ -48,6 +48,9 @@ SPARE = 20
 # what that links needs no comparison with the others.
 EARLY = 8
 
+# Rows are picked by this many leading bits of their ids' hashes.
+PICK_BITS = 25
+
 # Tasks that add up the tables of counts before the last one does.
 ADDERS = 16
 
@@ -135,26 +138,57 @@ def in_order(grams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return np.sort((rank << np.uint64(56) | grams >> np.uint64(8)).view(np.int64))
 
 
-def _ordered_sets(texts: DataFrame, n: int, ranks: np.ndarray, similar: int | None = None) -> DataFrame:
-    """(node, size, grams) of every different set: all its grams in order, or
-    with ``similar`` only the first ones, which go on the lists: a linked set
-    has one of them too, and one more for every ``SPARE`` of its grams."""
+def _place(column: str):
+    """Where a value has its bit in a table of ``picked_places``."""
+    return F.shiftrightunsigned(F.xxhash64(column), 64 - PICK_BITS)
+
+
+def picked_places(values: DataFrame) -> np.ndarray:
+    """A table of fixed size with a bit set for each of the ``values``, in
+    words of 64.  Rows are picked by it where they are read; a few others may
+    share a bit with them."""
+    (column,) = values.columns
+    words = (values.select(_place(column).alias("place"))
+             .groupBy(F.shiftright("place", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 AS int))")).alias("bits")).toArrow())
+    table = np.zeros(1 << PICK_BITS - 6, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table
+
+
+def ordered_sets(rows: DataFrame, n: int, ranks: np.ndarray, similar: int | None = None,
+                 picked: np.ndarray | None = None) -> DataFrame:
+    """(node, size, grams) of the rows' sets: all grams in order, or with
+    ``similar`` only the first ones, which go on the lists: a linked set has
+    one of them too, and one more for every ``SPARE`` of its grams.  With
+    ``picked``, only of rows whose ids are in that table.  Each task leaves
+    out sets that it has seen before; other tasks may have them too."""
     def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
+            if picked is not None:
+                place = batch.column("place").to_numpy()
+                batch = batch.filter(pa.array((picked[place >> 6] >> (place & 63) & 1).astype(bool)))
             nodes, sizes, sets = [], [], []
-            for grams in gram_sets(batch.column(0), n):
-                if size := len(grams):
-                    nodes.append(_digest(grams))
+            for grams in gram_sets(batch.column("text"), n):
+                size, node = len(grams), _digest(grams)
+                if size and node not in seen:
+                    seen.add(node)
+                    nodes.append(node)
                     sizes.append(size)
-                    listed = size - -(-similar * size // 100) + 1 + size // SPARE if similar else size
-                    sets.append(in_order(grams, ranks)[:listed])
+                    sets.append(in_order(grams, ranks)[:size - unlisted(size, similar) if similar else size])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(sets, pa.list_(pa.int64()))], ["node", "size", "grams"])
         give_back_memory()
 
-    return (texts.select("text").mapInArrow(ordered, "node long, size long, grams array<long>")
-            .dropDuplicates(["node"]))
+    return (rows.select("text", *([] if picked is None else [_place("id").alias("place")]))
+            .mapInArrow(ordered, "node long, size long, grams array<long>"))
+
+
+def unlisted(size: int, similar: int = SIMILAR) -> int:
+    """How many grams of a set aren't on the lists."""
+    return -(-similar * size // 100) - 1 - size // SPARE
 
 
 def least_overlap(a, b, similar: int = SIMILAR):
@@ -240,28 +274,29 @@ def _linked(rows: DataFrame, n: int, similar: int) -> DataFrame:
                     F.coalesce("component_id", "id").alias("component_id")))
 
 
-def _rows_of_nodes(rows: DataFrame, marks: DataFrame, nodes: DataFrame) -> DataFrame:
-    """A row for each of the nodes; rows that share its id come along."""
-    ids = marks.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("wanted"))
-    return rows.join(ids, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-
-
 def _lists(rows: DataFrame, ranks: np.ndarray, n: int, similar: int) -> DataFrame:
-    """(gram, node, size, place, weight, root) for the first grams of sets that
-    share enough of them with others; each node is its own root."""
-    first = materialize(_ordered_sets(rows, n, ranks, similar), "first_grams")
-    postings = first.select("node", "size", F.size("grams").alias("listed"),
-                            F.posexplode("grams").alias("place", "gram"))
-    gram = Window.partitionBy("gram")
-    listed = materialize(postings.withColumn("low", F.min("node").over(gram)).withColumn("high", F.max("node").over(gram))
-                         .filter("low <> high").drop("low", "high"), "listed")
+    """(gram, node, size, place, weight, root, single) for the first grams of
+    sets that share enough of them with others; each node is its own root."""
+    postings = ordered_sets(rows, n, ranks, similar).select(
+        "node", "size", F.size("grams").alias("listed"), F.posexplode("grams").alias("place", "gram"))
+    gram, node = Window.partitionBy("gram"), Window.partitionBy("node")
+    # Copies are dropped where their lists are: that needs no shuffle of its own.
+    listed = (postings.withColumn("low", F.min("node").over(gram)).withColumn("high", F.max("node").over(gram))
+              .filter("low <> high").drop("low", "high").dropDuplicates(["gram", "node"]))
     # Sets that share too few grams with all others together link with none.
     # Of the rest, those with the fewest grams of their own weigh the most.
-    weights = (listed.groupBy("node").agg(F.count(F.lit(1)).alias("shared"), F.first("size").alias("size"),
-                                          F.first("listed").alias("listed"))
-               .filter(f"shared > floor({similar} * size / {100 * SPARE})")
-               .select("node", (F.col("shared") / F.col("listed")).alias("weight")))
-    return listed.drop("listed").join(weights, "node").withColumn("root", F.col("node"))
+    return (listed.withColumn("shared", F.count(F.lit(1)).over(node))
+            .filter(f"shared > floor({similar} * size / {100 * SPARE})")
+            .select("gram", "node", "size", "place", (F.col("shared") / F.col("listed")).alias("weight"),
+                    F.col("node").alias("root"), F.lit(True).alias("single")))
+
+
+def _full_sets(rows: DataFrame, marks: DataFrame, nodes: DataFrame, ranks: np.ndarray, n: int) -> DataFrame:
+    """(node, grams) of the nodes, from one row each, and of the few other rows
+    that are picked with them."""
+    ids = marks.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
+    return (ordered_sets(rows, n, ranks, picked=picked_places(ids.select("id")))
+            .select("node", "grams").dropDuplicates(["node"]))
 
 
 def _close(one: str, other: str, similar: int):
@@ -269,6 +304,13 @@ def _close(one: str, other: str, similar: int):
     return F.expr(f"100 * least({one}, {other}) >= {similar} * greatest({one}, {other})")
 
 
+def least_shared(one: str, other: str, similar: int = SIMILAR) -> str:
+    """How many lists sets of these sizes share at least if they link.  What
+    they share beyond the lists is, for one of them, among its unlisted grams."""
+    off = (f"ceil({similar} * {x} / 100) - 1 - floor({x} / {SPARE})" for x in (one, other))
+    return f"(ceil({similar} * ({one} + {other}) / {100 + similar}) - greatest({', '.join(off)}))"
+
+
 def without_longest(rooted: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """The lists on which nodes of different roots meet, where each node has
     left out as many of its longest ones as it can spare.
@@ -278,11 +320,12 @@ def without_longest(rooted: DataFrame, similar: int = SIMILAR) -> DataFrame:
     shortest list that they share were left out by either, so would all the
     others be.
     """
-    lists = (rooted.groupBy("gram").agg(F.count(F.lit(1)).alias("docs"), F.min("root").alias("low"),
-                                        F.max("root").alias("high"))
-             .filter("low <> high").select("gram", "docs"))
+    gram = Window.partitionBy("gram")
     longest = Window.partitionBy("node").orderBy(F.desc("docs"), "gram")
-    return (rooted.select("gram", "node", "size", "place", "root").join(lists, "gram")
+    return (rooted.drop("weight").select("*", F.count(F.lit(1)).over(gram).alias("docs"),
+                                         F.min("root").over(gram).alias("low"),
+                                         F.max("root").over(gram).alias("high"))
+            .filter("low <> high").drop("low", "high")
             .withColumn("spared", F.expr(f"floor(ceil({similar} * size / 100) / {SPARE})"))
             .withColumn("nth", F.row_number().over(longest)).filter("nth > spared").drop("nth", "docs"))
 
@@ -320,9 +363,9 @@ def _pairs_between(short: DataFrame, similar: int, early: int) -> DataFrame:
 def _link_nodes(rows: DataFrame, marks: DataFrame, ranks: np.ndarray, n: int, similar: int) -> DataFrame:
     """(node, root) for all nodes that share a list with another."""
     lists = materialize_alone(rows.sparkSession, lambda: _lists(rows, ranks, n, similar), "lists")
-    sets = materialize(_ordered_sets(_rows_of_nodes(rows, marks, lists.select("node").distinct()), n, ranks)
-                       .select("node", "grams"), "sets")
-    found = None
+    sets = materialize_alone(
+        rows.sparkSession, lambda: _full_sets(rows, marks, lists.select("node").distinct(), ranks, n), "sets")
+    found = applied = None
     rooted = lists
 
     def search(pairs: DataFrame) -> int:
@@ -336,9 +379,14 @@ def _link_nodes(rows: DataFrame, marks: DataFrame, ranks: np.ndarray, n: int, si
         return linked
 
     def with_roots(some: DataFrame) -> DataFrame:
-        return materialize(some.drop("root", "single").join(found, "node", "left")
-                           .withColumn("single", F.isnull("root"))
-                           .withColumn("root", F.coalesce("root", "node")), "rooted")
+        """The lists with the roots found since the last call.  Those are
+        written first, so that Spark can leave the lists in place if few."""
+        nonlocal applied
+        new = materialize(found.join(applied, ["node", "root"], "left_anti") if applied else found, "new_roots")
+        applied = found
+        return materialize(some.join(new.withColumnRenamed("root", "new"), "node", "left")
+                           .withColumn("single", F.expr("single AND new IS NULL"))
+                           .withColumn("root", F.coalesce("new", "root")).drop("new"), "rooted")
 
     # Every document on a list is compared with one of them.  At first that is
     # the one with the fewest grams of its own: others may be copies of it.
@@ -346,13 +394,15 @@ def _link_nodes(rows: DataFrame, marks: DataFrame, ranks: np.ndarray, n: int, si
     most = 0
     for turn in count():
         weight = F.col("weight") if turn == 0 else F.struct(F.col("single"), F.xxhash64("node", F.lit(turn)))
-        hubs = (rooted.groupBy("gram").agg(F.max(F.struct(weight.alias("weight"), "node", "size", "root")).alias("hub"))
-                .select("gram", F.col("hub.node").alias("one"), F.col("hub.size").alias("one_size"),
-                        F.col("hub.root").alias("one_root")))
-        pairs = (rooted.join(hubs, "gram").filter("root <> one_root").filter(_close("size", "one_size", similar))
+        hub = F.max(F.struct(weight.alias("weight"), "node", "size", "root")).over(Window.partitionBy("gram"))
+        pairs = (rooted.withColumn("hub", hub)
+                 .select("node", "size", "root", F.col("hub.node").alias("one"), F.col("hub.size").alias("one_size"),
+                         F.col("hub.root").alias("one_root"))
+                 .filter("root <> one_root").filter(_close("size", "one_size", similar))
                  .groupBy("one", F.col("node").alias("other"))
-                 .agg(F.count(F.lit(1)).alias("shared"), F.first(F.least("size", "one_size")).alias("size"))
-                 .filter(f"shared > floor(size / {SPARE})").select("one", "other"))
+                 .agg(F.count(F.lit(1)).alias("shared"),
+                      F.first(F.expr(least_shared("size", "one_size", similar))).alias("least"))
+                 .filter("shared >= least").select("one", "other"))
         linked = search(pairs)
         if linked:
             rooted = with_roots(rooted)

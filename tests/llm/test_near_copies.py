@@ -57,3 +57,32 @@ def test_a_passage_in_many_documents_makes_no_long_lists(spark):
     lists = spark.createDataFrame(rows, "gram long, node long, size long, place int, root long")
     short = {r.gram: r["count"] for r in without_longest(lists).groupBy("gram").count().collect()}
     assert short == {1000 * k + pair: 2 for k in range(1, 5) for pair in range(200)}
+
+
+def test_linked_sets_share_enough_lists(spark):
+    from tabsight.llm.ngram_join import least_shared, unlisted
+    draw = np.random.default_rng(5)
+    rows = []
+    for _ in range(3000):
+        one = draw.choice(2000, draw.integers(1, 400), replace=False)
+        kept = draw.permutation(one)[:max(round(len(one) * draw.uniform(0.8, 1)), 1)]
+        other = np.union1d(kept, draw.integers(0, 2000, draw.integers(0, len(one) // 5 + 1)))
+        one = np.sort(one)
+        if 100 * len(np.intersect1d(one, other)) >= 80 * len(np.union1d(one, other)):
+            lists = [s[:len(s) - unlisted(len(s))] for s in (one, other)]
+            rows.append((len(one), len(other), len(np.intersect1d(*lists))))
+    assert len(rows) > 1000
+    pairs = spark.createDataFrame([tuple(map(int, r)) for r in rows], "one long, other long, shared long")
+    assert pairs.filter(f"shared < {least_shared('one', 'other')}").count() == 0
+
+
+def test_only_picked_texts_are_read_again_and_none_is_shuffled(spark):
+    from tabsight.llm.ngram_join import CELL_BITS, ordered_sets, picked_places
+    docs = spark.createDataFrame([(i, f"one two three four five {i % 50}") for i in range(100)],
+                                 "id long, text string").coalesce(1)
+    ranks = np.zeros(1 << CELL_BITS, np.uint8)
+    picked = picked_places(docs.filter("id % 10 = 0").select("id"))
+    sets = ordered_sets(docs, 5, ranks, picked=picked)
+    assert "Exchange" not in sets._jdf.queryExecution().executedPlan().toString()
+    # 0 to 40 are picked, and 50 to 90, which are copies of them.
+    assert [r["size"] for r in sets.collect()] == [2] * 5
