@@ -126,9 +126,12 @@ def language_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with scarce languages repeated; none is dropped."""
-    members = materialize(_domain_members(docs, labels, "_membership"), "members")
-    rate, _ = mixing.fit_rates(members, list(LANGUAGES.values()), least=1.0, membership="_membership")
+    """Documents with scarce languages repeated; none is dropped.  Only the
+    languages' probabilities are stored for the fit, not the texts: the result
+    finds them again."""
+    members = _domain_members(docs, labels, "_membership")
+    rate, _ = mixing.fit_rates(materialize(members.select("_membership"), "members"),
+                               list(LANGUAGES.values()), least=1.0, membership="_membership")
     return mixing.mix(docs, members, rate)
 
 
